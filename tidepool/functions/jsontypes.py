@@ -59,12 +59,12 @@ def is_array(v: Column) -> Column:
 
 def elements(v: Column) -> Column:
     """The elements of a JSON array as ``array<variant>`` (null when not an array)."""
-    return F.when(is_array(v), F.variant_get(v, "$", "array<variant>"))
+    return F.when(is_array(v), F.try_variant_get(v, "$", "array<variant>"))
 
 
 def member_names(v: Column) -> Column:
     """Member names of a JSON object (null when not an object)."""
-    return F.when(is_object(v), F.map_keys(F.variant_get(v, "$", "map<string,variant>")))
+    return F.when(is_object(v), F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")))
 
 
 def all_elements(arr: Column, predicate) -> Column:

@@ -51,15 +51,15 @@ def post_checks(text: Column) -> dict[str, Column]:
         .when(~J.is_absent_or_null(id_v) & ~J.is_integer(id_v), F.lit("id_not_integer"))
         .when(~J.is_absent_or_null(lang_v) & ~J.is_string(lang_v), F.lit("lang_not_string"))
     )
-    ts_text = F.variant_get(ts_v, "$", "string")
+    ts_text = F.try_variant_get(ts_v, "$", "string")
     return {
         "reason": reason,
         "v": v,
-        "id": F.variant_get(id_v, "$", "bigint"),
-        "text": F.variant_get(text_v, "$", "string"),
-        "lang": F.variant_get(lang_v, "$", "string"),
-        "author": F.variant_get(author_v, "$", "string"),
-        "hashtags": F.transform(tag_elems, lambda x: F.variant_get(x, "$.text", "string")),
+        "id": F.try_variant_get(id_v, "$", "bigint"),
+        "text": F.try_variant_get(text_v, "$", "string"),
+        "lang": F.try_variant_get(lang_v, "$", "string"),
+        "author": F.try_variant_get(author_v, "$", "string"),
+        "hashtags": F.transform(tag_elems, lambda x: F.try_variant_get(x, "$.text", "string")),
         "timestamp_ms": F.when(J.is_string(ts_v) & ts_text.rlike("^[0-9]+$"), ts_text),
     }
 

@@ -74,3 +74,37 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Steps that run Python on executors (Arrow-batch decoders) need the
+    package there. When it is not installed in site-packages, its sources are
+    zipped once per session and added with ``SparkContext.addPyFile``.
+    """
+    import zipfile
+
+    import tidepool
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    if conf.get("spark.tidepool.shipped", "false") == "true" or getattr(sc, "_tidepool_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(tidepool.__file__))
+    if "site-packages" in pkg_dir or "dist-packages" in pkg_dir:
+        sc._tidepool_shipped = True
+        return
+    parent = os.path.dirname(pkg_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="tidepool-pyfiles-"), "tidepool.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    sc._tidepool_shipped = True
