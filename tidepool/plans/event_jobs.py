@@ -249,3 +249,15 @@ def feed_ingest_job(spark: SparkSession, base_dir: str, terms: Iterable[str] = (
                          "line_no").observe(published, F.count(F.lit(1)).alias("messages"))
     write_topic_folder(msgs, out_dir, order_within_partition=["seq"])
     return spark.read.parquet(out_dir).select(F.col("seq").cast(T.IntegerType()), "stream_id", "line_no", "value")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# schema_id_usage; the test suite compares it with the query.
+SCHEMA_ID_USAGE = """
+SELECT topic, "partition",
+       CASE WHEN octet_length("value") >= 5 AND substring(hex("value"), 1, 2) = '00'
+            THEN CAST(('0x' || substring(hex("value"), 3, 8))::BIGINT AS INTEGER) END AS schema_id,
+       count(*) AS messages, timezone('UTC', min("timestamp")) AS first_timestamp,
+       timezone('UTC', max("timestamp")) AS last_timestamp
+FROM (SELECT DISTINCT * FROM event_log) GROUP BY ALL
+"""

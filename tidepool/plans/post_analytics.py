@@ -150,3 +150,13 @@ def approx_distinct_authors_per_window(spark: SparkSession, base_dir: str) -> Da
 
 def sliding_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.sliding_hashtag_counts(ok_posts(spark, base_dir))
+
+
+def format_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report lines of the top words, both window counts and the per-batch offset ranges."""
+    from tidepool.operators import offsets, report
+    from tidepool.sources.log import read_log
+    top = top_words(spark, base_dir)
+    union = union_counts(spark, base_dir)
+    ranges = offsets.offset_ranges(read_log(spark, base_dir, ("post_log",)))
+    return report.format_lines(top, union, ranges)
