@@ -11,7 +11,7 @@ integer that fits 64 bits), ``DECIMAL(p,s)`` / ``DOUBLE`` (other numbers),
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -37,24 +37,44 @@ def is_absent_or_null(v: Column) -> Column:
     return t.isNull() | (t == "VOID")
 
 
+def type_is_string(t: Column) -> Column:
+    return F.coalesce(t == "STRING", F.lit(False))
+
+
+def type_is_boolean(t: Column) -> Column:
+    return F.coalesce(t == "BOOLEAN", F.lit(False))
+
+
+def type_is_integer(t: Column) -> Column:
+    return F.coalesce(t.isin(*INTEGER_TYPES), F.lit(False))
+
+
+def type_is_object(t: Column) -> Column:
+    return F.coalesce(t.startswith("OBJECT"), F.lit(False))
+
+
+def type_is_array(t: Column) -> Column:
+    return F.coalesce(t.startswith("ARRAY"), F.lit(False))
+
+
 def is_string(v: Column) -> Column:
-    return F.coalesce(type_of(v) == "STRING", F.lit(False))
+    return type_is_string(type_of(v))
 
 
 def is_boolean(v: Column) -> Column:
-    return F.coalesce(type_of(v) == "BOOLEAN", F.lit(False))
+    return type_is_boolean(type_of(v))
 
 
 def is_integer(v: Column) -> Column:
-    return F.coalesce(type_of(v).isin(*INTEGER_TYPES), F.lit(False))
+    return type_is_integer(type_of(v))
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(type_of(v).startswith("OBJECT"), F.lit(False))
+    return type_is_object(type_of(v))
 
 
 def is_array(v: Column) -> Column:
-    return F.coalesce(type_of(v).startswith("ARRAY"), F.lit(False))
+    return type_is_array(type_of(v))
 
 
 def elements(v: Column) -> Column:
@@ -75,3 +95,15 @@ def all_elements(arr: Column, predicate) -> Column:
 def looks_like_object(text: Column) -> Column:
     """Cheap test that JSON text is an object (first non-blank character is a brace)."""
     return F.ltrim(text).startswith("{")
+
+
+def bind(df: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:
+    """Evaluate ``columns`` exactly once per row and expose them as plain columns beside ``keep``.
+
+    A projection would be inlined wherever its output is used (and copied
+    into pushed-down filters); a one-row ``inline`` generator is evaluated
+    once and later filters stay above it. Used to parse each document once
+    and look up each member once.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select(*keep, F.inline(F.array(packed)))

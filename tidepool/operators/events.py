@@ -45,9 +45,8 @@ def _strings_ok(arr: Column) -> Column:
     return J.all_elements(arr, lambda x: J.is_string(x))
 
 
-def event_json_reason(text: Column) -> tuple[Column, Column]:
-    """Validate plain JSON text as an event; returns (reason or null, parsed VARIANT)."""
-    v = J.parse(text)
+def event_json_reason(text: Column, v: Column) -> Column:
+    """Why JSON text (parsed as ``v``) is not a valid event; null when it is."""
     eid, rec = J.member(v, "$.event_id"), J.member(v, "$.event_record")
     awesome = J.member(v, "$.event_record.is_awesome")
     children, parent = J.member(v, "$.children"), J.member(v, "$.event_parent_id")
@@ -69,14 +68,16 @@ def event_json_reason(text: Column) -> tuple[Column, Column]:
         .when(~optional(arr) & ~_strings_ok(J.elements(arr)), F.lit("some_array_bad_element"))
         .when(~optional(created) & ~J.is_integer(created), F.lit("created_not_integer"))
     )
-    return reason, v
+    return reason
 
 
 def conform_events(files: DataFrame) -> DataFrame:
     """Read landed JSON records as typed events, strictly. Keeps ``record`` for quarantine."""
-    reason, v = event_json_reason(F.col("record"))
+    parsed = J.bind(files, ["file_name", "line_no", "record"], {"v": J.parse(F.col("record"))})
+    v = F.col("v")
+    reason = event_json_reason(F.col("record"), v)
     fields = _typed_event_fields(v)
-    staged = files.select("file_name", "line_no", "record", reason.alias("reason"),
+    staged = parsed.select("file_name", "line_no", "record", reason.alias("reason"),
                           *[fields[c].alias(c) for c in EVENT_COLUMNS])
     ok = F.col("reason").isNull()
     return staged.select("file_name", "line_no", "record",
@@ -161,12 +162,13 @@ def proxy_records(requests: DataFrame) -> DataFrame:
     Columns: request_id, record_index, status, reason, key (the record's key
     when it is a string), the event fields, and the parsed ``body`` VARIANT.
     """
-    body = J.parse(F.col("body"))
+    requests = J.bind(requests, ["request_id", "content_type", "body"], {"body_v": J.parse(F.col("body"))})
+    body = F.col("body_v")
     records = J.member(body, "$.records")
     body_reason = (F.when(body.isNull(), F.lit("invalid_body"))
                    .when(~J.looks_like_object(F.col("body")), F.lit("body_not_object"))
                    .when(~J.is_array(records), F.lit("missing_records")))
-    staged = requests.select("request_id", "content_type", body.alias("body_v"), body_reason.alias("body_reason"),
+    staged = requests.select("request_id", "content_type", "body_v", body_reason.alias("body_reason"),
                              J.elements(records).alias("records"))
     exploded = staged.select("request_id", "content_type", "body_v", "body_reason",
                              F.posexplode_outer(F.when(F.col("body_reason").isNull(), F.col("records")))

@@ -20,93 +20,96 @@ from tidepool.schemas import COORDINATES
 NOTICE_FIELDS = ("limit", "delete", "scrub_geo", "warning", "disconnect")
 
 
-def post_checks(text: Column) -> dict[str, Column]:
+POST_PATHS = {"text": "$.text", "author": "$.user.screen_name", "tags": "$.entities.hashtags",
+              "id": "$.id", "lang": "$.lang", "ts": "$.timestamp_ms"}
+POST_FIELDS = ["id", "text", "lang", "author", "hashtags"]
+
+
+def classify_posts(df: DataFrame, text_col: str, keep: list[str],
+                   extra_paths: dict[str, str] | None = None) -> DataFrame:
     """Validate JSON text as a post and extract its fields.
 
-    Returns columns: ``reason`` (null when the text is a valid post), ``v`` (the
-    parsed VARIANT), and the fields ``id``, ``text``, ``lang``, ``author``,
-    ``hashtags`` and ``timestamp_ms`` (the creation time in epoch ms, when the
-    post carries it as a string of digits).
+    Adds ``reason`` (null when the text is a valid post), the fields ``id``,
+    ``text``, ``lang``, ``author``, ``hashtags`` and ``timestamp_ms`` (creation
+    time in epoch ms when the post carries it as a string of digits), and
+    ``m_<name>`` member VARIANTs for ``extra_paths``. The text is parsed once
+    and every member is looked up once.
     """
-    v = J.parse(text)
-    text_v = J.member(v, "$.text")
-    author_v = J.member(v, "$.user.screen_name")
-    tags_v = J.member(v, "$.entities.hashtags")
-    id_v = J.member(v, "$.id")
-    lang_v = J.member(v, "$.lang")
-    ts_v = J.member(v, "$.timestamp_ms")
-    tag_elems = J.elements(tags_v)
-    tags_ok = J.all_elements(tag_elems, lambda x: J.is_object(x) & J.is_string(J.member(x, "$.text")))
+    paths = dict(POST_PATHS, **(extra_paths or {}))
+    parsed = J.bind(df, [*keep, text_col], {"v": J.parse(F.col(text_col))})
+    members = J.bind(parsed, [*keep, text_col, "v"], {f"m_{k}": J.member(F.col("v"), p) for k, p in paths.items()})
+    member_cols = [f"m_{k}" for k in paths]
+    typed = J.bind(members, [*keep, text_col, "v", *member_cols],
+                   {f"t_{k}": J.type_of(F.col(f"m_{k}")) for k in POST_PATHS})
+
+    def t(name: str) -> Column:
+        return F.col(f"t_{name}")
 
+    def absent(name: str) -> Column:
+        return t(name).isNull() | (t(name) == "VOID")
+
+    tag_elems = F.when(J.type_is_array(t("tags")), F.try_variant_get(F.col("m_tags"), "$", "array<variant>"))
+    tags_ok = J.all_elements(tag_elems, lambda x: J.is_object(x) & J.is_string(J.member(x, "$.text")))
     reason = (
-        F.when(v.isNull(), F.lit("invalid_json"))
-        .when(~J.looks_like_object(text), F.lit("not_object"))
-        .when(J.is_absent_or_null(text_v), F.lit("missing_text"))
-        .when(~J.is_string(text_v), F.lit("text_not_string"))
-        .when(J.is_absent_or_null(author_v), F.lit("missing_screen_name"))
-        .when(~J.is_string(author_v), F.lit("screen_name_not_string"))
-        .when(J.is_absent_or_null(tags_v), F.lit("missing_hashtags"))
-        .when(~J.is_array(tags_v), F.lit("hashtags_not_array"))
+        F.when(F.col("v").isNull(), F.lit("invalid_json"))
+        .when(~J.looks_like_object(F.col(text_col)), F.lit("not_object"))
+        .when(absent("text"), F.lit("missing_text"))
+        .when(~J.type_is_string(t("text")), F.lit("text_not_string"))
+        .when(absent("author"), F.lit("missing_screen_name"))
+        .when(~J.type_is_string(t("author")), F.lit("screen_name_not_string"))
+        .when(absent("tags"), F.lit("missing_hashtags"))
+        .when(~J.type_is_array(t("tags")), F.lit("hashtags_not_array"))
         .when(~tags_ok, F.lit("bad_hashtag"))
-        .when(~J.is_absent_or_null(id_v) & ~J.is_integer(id_v), F.lit("id_not_integer"))
-        .when(~J.is_absent_or_null(lang_v) & ~J.is_string(lang_v), F.lit("lang_not_string"))
+        .when(~absent("id") & ~J.type_is_integer(t("id")), F.lit("id_not_integer"))
+        .when(~absent("lang") & ~J.type_is_string(t("lang")), F.lit("lang_not_string"))
     )
-    ts_text = F.try_variant_get(ts_v, "$", "string")
-    return {
-        "reason": reason,
-        "v": v,
-        "id": F.try_variant_get(id_v, "$", "bigint"),
-        "text": F.try_variant_get(text_v, "$", "string"),
-        "lang": F.try_variant_get(lang_v, "$", "string"),
-        "author": F.try_variant_get(author_v, "$", "string"),
-        "hashtags": F.transform(tag_elems, lambda x: F.try_variant_get(x, "$.text", "string")),
-        "timestamp_ms": F.when(J.is_string(ts_v) & ts_text.rlike("^[0-9]+$"), ts_text),
-    }
-
-
-POST_FIELDS = ["id", "text", "lang", "author", "hashtags"]
+    ts_text = F.try_variant_get(F.col("m_ts"), "$", "string")
+    extra = [f"m_{k}" for k in (extra_paths or {})]
+    return typed.select(
+        *keep, text_col, reason.alias("reason"),
+        F.try_variant_get(F.col("m_id"), "$", "bigint").alias("id"),
+        F.try_variant_get(F.col("m_text"), "$", "string").alias("text"),
+        F.try_variant_get(F.col("m_lang"), "$", "string").alias("lang"),
+        F.try_variant_get(F.col("m_author"), "$", "string").alias("author"),
+        F.transform(tag_elems, lambda x: F.try_variant_get(x, "$.text", "string")).alias("hashtags"),
+        F.when(J.type_is_string(t("ts")) & ts_text.rlike("^[0-9]+$"), ts_text).alias("timestamp_ms"),
+        F.col("v").isNotNull().alias("is_json"), *extra)
 
 
 def parse_posts(messages: DataFrame, mode: str = "keep", keep_value: bool = False,
                 extras: Iterable[str] = ()) -> DataFrame:
-    """Classify each message of the post topic and extract the post fields.
+    """Classify each landed message of the post topic and extract the post fields.
 
-    ``messages`` must hold one row per message (see ``distinct_messages``).
     ``status`` is ``empty`` for a null or zero-length value, ``error`` for a
     value that is not UTF-8, not a JSON object or not a post, else ``ok``.
-    Fields are null on non-ok rows. ``mode="fail"`` makes the query raise at
-    the first non-ok row instead of keeping it. ``extras`` may ask for
+    Fields are null on non-ok rows. Rows are not de-duplicated here: landed
+    copies parse identically, so callers reduce to distinct messages after
+    projecting the few fields they need. ``mode="fail"`` makes the query raise
+    at the first non-ok row instead of keeping it. ``extras`` may ask for
     ``timestamp_ms``.
     """
     if mode not in ("keep", "fail"):
         raise ValueError(f"mode must be 'keep' or 'fail', not {mode!r}")
     raw = F.col("value")
-    as_text = raw.cast("string")
     empty = raw.isNull() | (F.length(raw) == 0)
-    utf8 = F.coalesce(F.is_valid_utf8(as_text), F.lit(False))
-    checks = post_checks(F.when(~empty & utf8, as_text))
-    reason = (F.when(empty, F.lit("empty"))
-              .when(~utf8, F.lit("not_utf8"))
-              .otherwise(checks["reason"]))
-
-    staged = messages.select(*COORDINATES, "timestamp", "value", reason.alias("reason"),
-                             *[checks[c].alias(c) for c in POST_FIELDS],
-                             *[checks[c].alias(c) for c in extras])
-    staged = staged.withColumn("status", F.when(F.col("reason") == "empty", F.lit("empty"))
-                               .when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("error")))
+    utf8 = F.coalesce(F.is_valid_utf8(raw.cast("string")), F.lit(False))
+    base = [*COORDINATES, "timestamp"] + (["value"] if keep_value else [])
+    staged = messages.select(*base, F.when(empty, F.lit("empty")).when(~utf8, F.lit("not_utf8")).alias("pre"),
+                             F.when(~empty & utf8, raw.cast("string")).alias("json_text"))
+    checked = classify_posts(staged, "json_text", [*base, "pre"])
+    reason = F.coalesce(F.col("pre"), F.col("reason"))
+    status = F.when(F.col("pre") == "empty", F.lit("empty")).when(reason.isNull(), F.lit("ok")).otherwise(
+        F.lit("error"))
     if mode == "fail":
-        staged = staged.withColumn("status", F.when(
-            F.col("status") != "ok",
-            F.raise_error(F.concat(F.lit("non-ok post at "), F.col("topic"), F.lit("/"),
-                                   F.col("partition").cast("string"), F.lit("/"),
-                                   F.col("offset").cast("string"), F.lit(": "), F.col("reason"))),
-        ).otherwise(F.col("status")))
-    ok = F.col("status") == "ok"
+        status = F.when(status != "ok", F.raise_error(F.concat(
+            F.lit("non-ok post at "), F.col("topic"), F.lit("/"), F.col("partition").cast("string"), F.lit("/"),
+            F.col("offset").cast("string"), F.lit(": "), reason))).otherwise(status)
+    ok = reason.isNull()
     fields = [F.when(ok, F.col(c)).alias(c) for c in POST_FIELDS + list(extras)]
-    cols = [*COORDINATES, "timestamp", "status", "reason", *fields]
+    cols = [*COORDINATES, "timestamp", status.alias("status"), reason.alias("reason"), *fields]
     if keep_value:
         cols.append("value")
-    return staged.select(*cols)
+    return checked.select(*cols)
 
 
 def ok_posts(parsed: DataFrame) -> DataFrame:
@@ -172,20 +175,19 @@ def author_post_counts(posts: DataFrame) -> DataFrame:
 
 def feed_line_status(lines: DataFrame) -> DataFrame:
     """Classify raw feed lines: ``keepalive``, ``post``, ``notice`` or ``error``."""
-    payload = F.col("payload")
-    checks = post_checks(payload)
-    v = checks["v"]
-    keepalive = payload.rlike("^[ \\r\\n]*$")
-    is_post = v.isNotNull() & checks["reason"].isNull()
-    has_post_fields = (J.member(v, "$.text").isNotNull() | J.member(v, "$.user").isNotNull()
-                       | J.member(v, "$.entities").isNotNull())
+    paths = {"text": "$.text", "user": "$.user", "entities": "$.entities",
+             **{f"n_{n}": f"$.{n}" for n in NOTICE_FIELDS}}
+    checked = classify_posts(lines, "payload", ["stream_id", "line_no"], extra_paths=paths)
+    has_post_fields = (F.col("m_text").isNotNull() | F.col("m_user").isNotNull() | F.col("m_entities").isNotNull())
     has_notice_field = F.lit(False)
     for name in NOTICE_FIELDS:
-        has_notice_field = has_notice_field | J.member(v, f"$.{name}").isNotNull()
-    notice = v.isNotNull() & J.looks_like_object(payload) & ~has_post_fields & has_notice_field
-    status = (F.when(keepalive, F.lit("keepalive")).when(is_post, F.lit("post"))
-              .when(notice, F.lit("notice")).otherwise(F.lit("error")))
-    return lines.select("stream_id", "line_no", status.alias("status"))
+        has_notice_field = has_notice_field | F.col(f"m_n_{name}").isNotNull()
+    is_object = F.col("is_json") & J.looks_like_object(F.col("payload"))
+    status = (F.when(F.col("payload").rlike("^[ \\r\\n]*$"), F.lit("keepalive"))
+              .when(F.col("reason").isNull(), F.lit("post"))
+              .when(is_object & ~has_post_fields & has_notice_field, F.lit("notice"))
+              .otherwise(F.lit("error")))
+    return checked.select("stream_id", "line_no", status.alias("status"))
 
 
 def _positive_int(value, name: str) -> int:

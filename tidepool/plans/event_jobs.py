@@ -18,7 +18,7 @@ from tidepool.functions import jsontext
 from tidepool.functions.text import mentions_any
 from tidepool.operators import eventgraph as G
 from tidepool.operators import events as E
-from tidepool.operators.posts import post_checks
+from tidepool.operators.posts import classify_posts
 from tidepool.schemas import COORDINATES, EVENT_COLUMNS, VALUE_SCHEMA_ID
 from tidepool.session import fresh_folder
 from tidepool.sources.log import distinct_messages, read_table
@@ -235,10 +235,10 @@ def feed_ingest_job(spark: SparkSession, base_dir: str, terms: Iterable[str] = (
         raise ValueError(f"n must be a positive integer, not {n!r}")
     out_dir = out_dir or fresh_folder(spark, "feed_ingest_job")
     lines = read_table(spark, base_dir, "feed_lines")
-    checks = post_checks(F.col("payload"))
-    qualifies = (checks["reason"].isNull() & checks["lang"].isin(list(languages))
-                 & mentions_any(checks["text"], list(terms)))
-    head = (lines.filter(qualifies).select("received_at", "stream_id", "line_no", "payload")
+    checked = classify_posts(lines, "payload", ["received_at", "stream_id", "line_no"])
+    qualifies = (F.col("reason").isNull() & F.col("lang").isin(list(languages))
+                 & mentions_any(F.col("text"), list(terms)))
+    head = (checked.filter(qualifies).select("received_at", "stream_id", "line_no", "payload")
             .orderBy("received_at", "stream_id", "line_no").limit(n))
     from pyspark.sql import Window
     seq = F.row_number().over(Window.orderBy("received_at", "stream_id", "line_no")).cast(T.IntegerType())

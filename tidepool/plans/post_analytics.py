@@ -14,20 +14,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators import counts, posts, windows
-from tidepool.sources.log import distinct_messages, read_table
+from tidepool.sources.log import read_table
 from tidepool.schemas import COORDINATES
 
 POST_LOG = "post_log"
 
 
+def landed_posts(spark: SparkSession, base_dir: str, mode: str = "keep", extras: Iterable[str] = ()) -> DataFrame:
+    """Every landed row of the post topic, classified (copies included)."""
+    log = read_table(spark, base_dir, POST_LOG).select(*COORDINATES, "timestamp", "value")
+    return posts.parse_posts(log, mode=mode, extras=list(extras))
+
+
 def parsed_posts(spark: SparkSession, base_dir: str, mode: str = "keep", extras: Iterable[str] = ()) -> DataFrame:
-    log = read_table(spark, base_dir, POST_LOG)
-    msgs = distinct_messages(log, ["topic", "partition", "offset", "timestamp", "value"])
-    return posts.parse_posts(msgs, mode=mode, extras=list(extras))
+    """One classified row per message."""
+    return landed_posts(spark, base_dir, mode, extras).distinct()
+
 
+def ok_posts(spark: SparkSession, base_dir: str, fields: Iterable[str] = posts.POST_FIELDS,
+             extras: Iterable[str] = ()) -> DataFrame:
+    """One row per ok post with its coordinates, timestamp and the requested fields.
 
-def ok_posts(spark: SparkSession, base_dir: str, extras: Iterable[str] = ()) -> DataFrame:
-    return posts.ok_posts(parsed_posts(spark, base_dir, extras=extras))
+    Posts are parsed where they landed and only the requested fields travel
+    through the de-duplicating shuffle, not the raw JSON.
+    """
+    ok = posts.ok_posts(landed_posts(spark, base_dir, extras=extras))
+    return ok.select(*COORDINATES, "timestamp", *fields, *extras).distinct()
 
 
 def parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,41 +48,41 @@ def parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def track_keywords(spark: SparkSession, base_dir: str, terms: Iterable[str] = ("python",)) -> DataFrame:
-    return posts.track_keywords(ok_posts(spark, base_dir), terms).select(*COORDINATES, "id", "text")
+    return posts.track_keywords(ok_posts(spark, base_dir, ["id", "text"]), terms).select(*COORDINATES, "id", "text")
 
 
 def filter_languages(spark: SparkSession, base_dir: str, codes: Iterable[str] = ("en",)) -> DataFrame:
-    return posts.filter_languages(ok_posts(spark, base_dir), codes).select(*COORDINATES, "id", "lang")
+    return posts.filter_languages(ok_posts(spark, base_dir, ["id", "lang"]), codes).select(*COORDINATES, "id", "lang")
 
 
 def post_authors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return posts.post_authors(ok_posts(spark, base_dir))
+    return posts.post_authors(ok_posts(spark, base_dir, ["author"]))
 
 
 def post_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return posts.post_hashtags(ok_posts(spark, base_dir))
+    return posts.post_hashtags(ok_posts(spark, base_dir, ["hashtags"]))
 
 
 def split_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = posts.split_words(ok_posts(spark, base_dir))
+    out = posts.split_words(ok_posts(spark, base_dir, ["text"]))
     return out.select(*COORDINATES, F.col("position").cast(T.IntegerType()), "word")
 
 
 def explode_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = posts.explode_hashtags(ok_posts(spark, base_dir))
+    out = posts.explode_hashtags(ok_posts(spark, base_dir, ["hashtags"]))
     return out.select(*COORDINATES, F.col("position").cast(T.IntegerType()), "hashtag")
 
 
 def capped_ingest(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
-    return posts.capped_ingest(ok_posts(spark, base_dir), n)
+    return posts.capped_ingest(ok_posts(spark, base_dir, ["id", "text", "lang"]), n)
 
 
 def dedupe_posts_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
-    return posts.dedupe_posts_by_id(ok_posts(spark, base_dir))
+    return posts.dedupe_posts_by_id(ok_posts(spark, base_dir, ["id"]))
 
 
 def author_post_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return posts.author_post_counts(ok_posts(spark, base_dir))
+    return posts.author_post_counts(ok_posts(spark, base_dir, ["author"]))
 
 
 def feed_line_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,19 +90,19 @@ def feed_line_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def micro_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return counts.micro_batches(ok_posts(spark, base_dir))
+    return counts.micro_batches(ok_posts(spark, base_dir, []))
 
 
 def batch_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return counts.batch_word_counts(ok_posts(spark, base_dir))
+    return counts.batch_word_counts(ok_posts(spark, base_dir, ["text"]))
 
 
 def batch_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return counts.batch_hashtag_counts(ok_posts(spark, base_dir))
+    return counts.batch_hashtag_counts(ok_posts(spark, base_dir, ["hashtags"]))
 
 
 def word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return counts.word_totals(ok_posts(spark, base_dir))
+    return counts.word_totals(ok_posts(spark, base_dir, ["text"]))
 
 
 def ranked_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,54 +114,54 @@ def top_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 
 
 def top_words_per_language(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    return counts.top_words_per_language(ok_posts(spark, base_dir), k)
+    return counts.top_words_per_language(ok_posts(spark, base_dir, ["text", "lang"]), k)
 
 
 def top_words_per_minute(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    return counts.top_words_per_minute(ok_posts(spark, base_dir), k)
+    return counts.top_words_per_minute(ok_posts(spark, base_dir, ["text"]), k)
 
 
 def approx_vocabulary_size(spark: SparkSession, base_dir: str) -> DataFrame:
-    return counts.approx_vocabulary_size(ok_posts(spark, base_dir))
+    return counts.approx_vocabulary_size(ok_posts(spark, base_dir, ["text"]))
 
 
 def post_delivery_lag_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return counts.post_delivery_lag_percentiles(ok_posts(spark, base_dir, extras=["timestamp_ms"]))
+    return counts.post_delivery_lag_percentiles(ok_posts(spark, base_dir, [], extras=["timestamp_ms"]))
 
 
 def approx_top_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return counts.approx_top_hashtags(ok_posts(spark, base_dir))
+    return counts.approx_top_hashtags(ok_posts(spark, base_dir, ["hashtags"]))
 
 
 def sliding_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return windows.sliding_count(ok_posts(spark, base_dir))
+    return windows.sliding_count(ok_posts(spark, base_dir, []))
 
 
 def rolling_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return windows.rolling_count(ok_posts(spark, base_dir))
+    return windows.rolling_count(ok_posts(spark, base_dir, []))
 
 
 def union_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    ok = ok_posts(spark, base_dir)
+    ok = ok_posts(spark, base_dir, [])
     return windows.union_counts(windows.sliding_count(ok), windows.rolling_count(ok))
 
 
 def keyword_sliding_count(spark: SparkSession, base_dir: str, terms: Iterable[str] = ("python",),
                           codes: Iterable[str] = ("en",)) -> DataFrame:
-    kept = posts.filter_languages(posts.track_keywords(ok_posts(spark, base_dir), terms), codes)
+    kept = posts.filter_languages(posts.track_keywords(ok_posts(spark, base_dir, ["text", "lang"]), terms), codes)
     return windows.sliding_count(kept)
 
 
 def distinct_authors_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
-    return windows.distinct_authors_per_window(ok_posts(spark, base_dir))
+    return windows.distinct_authors_per_window(ok_posts(spark, base_dir, ["author"]))
 
 
 def approx_distinct_authors_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
-    return windows.approx_distinct_authors_per_window(ok_posts(spark, base_dir))
+    return windows.approx_distinct_authors_per_window(ok_posts(spark, base_dir, ["author"]))
 
 
 def sliding_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return windows.sliding_hashtag_counts(ok_posts(spark, base_dir))
+    return windows.sliding_hashtag_counts(ok_posts(spark, base_dir, ["hashtags"]))
 
 
 def format_lines(spark: SparkSession, base_dir: str) -> DataFrame:

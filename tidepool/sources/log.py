@@ -74,14 +74,17 @@ def kafka_stream_options(bootstrap_servers: str, topics: str | None = None,
 def distinct_messages(log: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per message (topic, partition, offset).
 
-    Project to the needed columns first so that the de-duplicating shuffle
+    Landed copies of a message are identical rows, so a plain ``distinct`` over
+    the projected columns is exact; it plans as a hash aggregate with a
+    map-side partial step (a key-only ``dropDuplicates`` would keep binary
+    columns through a sort-based aggregate). Project first so the shuffle
     carries only what the caller uses.
     """
     cols = list(columns) if columns is not None else list(log.columns)
     for c in COORDINATES:
         if c not in cols:
             cols.append(c)
-    return log.select(*cols).dropDuplicates(COORDINATES)
+    return log.select(*cols).distinct()
 
 
 def _topic_filter(topics: Iterable[str]) -> Column:
