@@ -24,8 +24,21 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One landed table by name from a folder of Parquet tables."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """One landed table by name from a folder of Parquet tables, spread over the cluster's cores."""
+    return spread(spark.read.parquet(table_path(base_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute a scan that yields fewer splits than the cluster has cores.
+
+    A large landed log arrives as many files and row groups and is left as it
+    is; a table that is one file with one row group would otherwise be parsed
+    by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_log(spark: SparkSession, base_dir: str, tables: Iterable[str] = ("post_log", "event_log")) -> DataFrame:
