@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators.counts import top_k_per_group
-from tidepool.session import ship_package
+from tidepool.session import checkpoint_root, ship_package
 
 HEAD_SCHEMA = T.StructType([
     T.StructField("batch_time", T.TimestampType()), T.StructField("rank", T.IntegerType()),
@@ -42,18 +42,27 @@ def _top_k(df: DataFrame, group: str, k: int) -> DataFrame:
 def _scan_block(k: int):
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         carry = pdf[pdf["kind"] == 0]
-        state = dict(zip(carry["word"], carry["total"]))
-        out = []
-        updates = pdf[pdf["kind"] == 1].sort_values("batch_time")
-        for batch_time, rows in updates.groupby("batch_time", sort=True):
-            for word, total in zip(rows["word"], rows["total"]):
-                if total > state.get(word, -1):
-                    state[word] = total
+        state = dict(zip(carry["word"].tolist(), carry["total"].tolist()))
+        updates = pdf[pdf["kind"] == 1].sort_values("batch_time", kind="stable")
+        times = updates["batch_time"].tolist()
+        words = updates["word"].tolist()
+        totals = updates["total"].tolist()
+        out_time, out_rank, out_word, out_total = [], [], [], []
+        i, n = 0, len(times)
+        while i < n:
+            batch_time = times[i]
+            while i < n and times[i] == batch_time:
+                if totals[i] > state.get(words[i], -1):
+                    state[words[i]] = totals[i]
+                i += 1
             head = sorted(state.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:k]
             state = dict(head)
             for rank, (word, total) in enumerate(head, start=1):
-                out.append((batch_time, rank, word, int(total)))
-        return pd.DataFrame(out, columns=["batch_time", "rank", "word", "total"])
+                out_time.append(batch_time)
+                out_rank.append(rank)
+                out_word.append(word)
+                out_total.append(int(total))
+        return pd.DataFrame({"batch_time": out_time, "rank": out_rank, "word": out_word, "total": out_total})
     return scan
 
 
@@ -67,6 +76,10 @@ def running_heads(batch_counts: DataFrame, k: int = 10) -> DataFrame:
     updated = _top_k(running, "batch_time", k)
     updated = updated.withColumn("minute", F.date_trunc("minute", "batch_time")).withColumn(
         "hour", F.date_trunc("hour", "batch_time"))
+    # At most k rows per batch: every later step reads this small table, so it is
+    # written once (which also cuts the lineage back to the raw log).
+    checkpoint_root(batch_counts.sparkSession)
+    updated = updated.checkpoint(eager=True)
     minute_sum = _top_k(updated, "minute", k).withColumn("hour", F.date_trunc("hour", "minute"))
     hour_sum = _top_k(minute_sum, "hour", k)
     last_hour = hour_sum.agg(F.max("hour")).scalar()
