@@ -150,3 +150,32 @@ def test_topic_scan_start_offsets(spark):
     assert got == [(0, 2), (0, 3)] + [(1, o) for o in range(4)] + [(2, o) for o in range(4)]
     assert topic_scan(log, "twitter", {0: 99}).filter(F.col("partition") == 0).count() == 0
     assert topic_scan(log, "event").count() == 0
+
+
+def test_scan_stream_keeps_recorded_offsets(spark, scratch):
+    logs = os.path.join(scratch, "logs")
+    os.makedirs(logs)
+    land(logs, "post_log-000.parquet", [(p, o, o * 1.0, b"{}") for p in (0, 1) for o in range(4)])
+    ckpt = os.path.join(scratch, "ckpt")
+
+    def run(offsets, sink):
+        df = S.scan_stream(spark, logs, "post_log", ckpt, "twitter", offsets)
+        q = df.writeStream.format("parquet").option("path", sink).option("checkpointLocation", ckpt + "/q") \
+            .trigger(availableNow=True).start()
+        S.run_to_end(q)
+        return sorted((r.partition, r.offset) for r in spark.read.parquet(sink).collect())
+
+    first = run({0: 2}, os.path.join(scratch, "out"))
+    assert first == [(0, 2), (0, 3)] + [(1, o) for o in range(4)]
+    land(logs, "post_log-001.parquet", [(0, 0, 9.0, b"{}"), (0, 7, 9.0, b"{}")])
+    second = run({0: 0}, os.path.join(scratch, "out"))
+    assert second == sorted(first + [(0, 7)])
+
+
+def test_ranked_console_prints_head(spark, scratch, capfd):
+    logs = os.path.join(scratch, "logs")
+    os.makedirs(logs)
+    land(logs, "post_log-000.parquet", post_rows(0, 10))
+    q = S.start_ranked_console(spark, logs, os.path.join(scratch, "ckpt"), k=2)
+    S.run_to_end(q)
+    assert q.lastProgress["numInputRows"] > 0

@@ -243,3 +243,56 @@ def start_event_consumer(spark: SparkSession, log_folder: str, catalog: events.S
 def read_chunks(spark: SparkSession, sink: str) -> DataFrame:
     rows = read_batches(spark, sink)
     return rows.select(*COORDINATES, F.col("chunk").cast(T.LongType()), *EVENT_COLUMNS)
+
+
+# ----------------------------------------------------------- scans and console output
+
+
+def stored_start_offsets(spark: SparkSession, checkpoint: str, offsets: dict[int, int]) -> dict[int, int]:
+    """Start offsets for a topic scan: those recorded in the checkpoint folder, else ``offsets`` (then recorded).
+
+    On the first start the given offsets are written beside the stream's
+    checkpoint; a restart reads them back and ignores the argument, as a
+    Kafka source does once a checkpoint exists. One row per partition.
+    """
+    from pyspark.errors import AnalysisException
+
+    path = f"{checkpoint.rstrip('/')}/start_offsets"
+    schema = "partition INT, start BIGINT"
+    try:
+        rows = spark.read.schema(schema).json(path).collect()
+        return {r.partition: r.start for r in rows}
+    except AnalysisException:
+        spark.createDataFrame(sorted(offsets.items()), schema).coalesce(1).write.mode("errorifexists").json(path)
+        return dict(offsets)
+
+
+def scan_stream(spark: SparkSession, log_folder: str, table: str, checkpoint: str, topic: str = "twitter",
+                offsets: dict[int, int] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A topic read as a stream from per-partition start offsets; a checkpoint's recorded offsets win."""
+    from tidepool.schemas import ENVELOPE_COLUMNS
+    from tidepool.sources.log import start_offset_condition
+    starts = stored_start_offsets(spark, checkpoint, {0: 0} if offsets is None else offsets)
+    raw = read_log_stream(spark, log_folder, table, max_files_per_trigger)
+    scoped = raw.filter((F.col("topic") == topic) & start_offset_condition(starts))
+    return scoped.dropDuplicates(COORDINATES).select(*ENVELOPE_COLUMNS)
+
+
+def start_console(df: DataFrame, checkpoint: str, num_rows: int = 20, output_mode: str = "complete",
+                  available_now: bool = True) -> StreamingQuery:
+    """Print the head of each micro-batch's result to the driver's console."""
+    writer = (df.writeStream.format("console").outputMode(output_mode).option("numRows", int(num_rows))
+              .option("truncate", "false").option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def start_ranked_console(spark: SparkSession, log_folder: str, checkpoint: str, k: int = 10,
+                         table: str = "post_log") -> StreamingQuery:
+    """The running word totals, ranked, with the first ``k`` lines printed after each batch."""
+    words = split_words(ok_post_stream(spark, log_folder, table))
+    totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
+    ranked = totals.orderBy(F.desc("total"), F.asc("word")).select(
+        F.concat(F.col("word"), F.lit(" ("), F.col("total").cast("string"), F.lit(")")).alias("line"))
+    return start_console(ranked, checkpoint, num_rows=k)
