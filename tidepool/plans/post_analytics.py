@@ -172,3 +172,165 @@ def format_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     union = union_counts(spark, base_dir)
     ranges = offsets.offset_ranges(read_log(spark, base_dir, ("post_log",)))
     return report.format_lines(top, union, ranges)
+
+
+# Reference SQL (DuckDB, landed tables registered as views under their names)
+# stating what the post queries return; the test suite compares them. The
+# checks run in the same order as the parser's, so reasons match too.
+
+PARSED_POSTS = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", "value" FROM post_log),
+d AS (SELECT *, CASE WHEN "value" IS NULL OR octet_length("value") = 0 THEN NULL
+                     ELSE try(decode("value")) END AS s FROM m),
+j AS (SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) THEN s END AS js FROM d),
+t AS (SELECT *, json_type(js, '$.text') AS t_text, json_type(js, '$.user.screen_name') AS t_author,
+             json_type(js, '$.entities.hashtags') AS t_tags, json_type(js, '$.id') AS t_id,
+             json_type(js, '$.lang') AS t_lang FROM j),
+r AS (SELECT *, CASE
+        WHEN "value" IS NULL OR octet_length("value") = 0 THEN 'empty'
+        WHEN s IS NULL THEN 'not_utf8'
+        WHEN js IS NULL THEN 'invalid_json'
+        WHEN json_type(js) <> 'OBJECT' THEN 'not_object'
+        WHEN coalesce(t_text, 'NULL') = 'NULL' THEN 'missing_text'
+        WHEN t_text <> 'VARCHAR' THEN 'text_not_string'
+        WHEN coalesce(t_author, 'NULL') = 'NULL' THEN 'missing_screen_name'
+        WHEN t_author <> 'VARCHAR' THEN 'screen_name_not_string'
+        WHEN coalesce(t_tags, 'NULL') = 'NULL' THEN 'missing_hashtags'
+        WHEN t_tags <> 'ARRAY' THEN 'hashtags_not_array'
+        WHEN NOT coalesce(list_bool_and(list_transform(json_extract(js, '$.entities.hashtags[*]'),
+               lambda x: json_type(x) = 'OBJECT' AND coalesce(json_type(x, '$.text'), 'NULL') = 'VARCHAR')), true)
+             THEN 'bad_hashtag'
+        WHEN coalesce(t_id, 'NULL') <> 'NULL' AND t_id NOT IN ('BIGINT', 'UBIGINT') THEN 'id_not_integer'
+        WHEN coalesce(t_lang, 'NULL') <> 'NULL' AND t_lang <> 'VARCHAR' THEN 'lang_not_string'
+      END AS reason FROM t)
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+       CASE WHEN reason = 'empty' THEN 'empty' WHEN reason IS NULL THEN 'ok' ELSE 'error' END AS status, reason,
+       CASE WHEN reason IS NULL THEN CAST(json_extract(js, '$.id') AS BIGINT) END AS id,
+       CASE WHEN reason IS NULL THEN json_extract_string(js, '$.text') END AS text,
+       CASE WHEN reason IS NULL THEN json_extract_string(js, '$.lang') END AS lang,
+       CASE WHEN reason IS NULL THEN json_extract_string(js, '$.user.screen_name') END AS author,
+       CASE WHEN reason IS NULL THEN list_transform(json_extract(js, '$.entities.hashtags[*]'),
+                                                    lambda x: json_extract_string(x, '$.text')) END AS hashtags
+FROM r
+"""
+
+TOP_WORDS = f"""
+WITH w AS (SELECT unnest(string_split(text, ' ')) AS word FROM ({PARSED_POSTS}) WHERE status = 'ok'),
+c AS (SELECT word, count(*) AS total FROM w GROUP BY word)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY total DESC, word) AS INTEGER) AS rank, word, total FROM c)
+WHERE rank <= 10
+"""
+
+AUTHOR_POST_COUNTS = f"""
+SELECT author, count(*) AS posts, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM ({PARSED_POSTS}) WHERE status = 'ok' GROUP BY author
+"""
+
+BATCH_HASHTAG_COUNTS = f"""
+WITH p AS (SELECT make_timestamp((epoch_us("timestamp") // 1000000 + 1) * 1000000) AS batch_time, hashtags
+           FROM ({PARSED_POSTS}) WHERE status = 'ok')
+SELECT batch_time, word, count(*) AS total FROM (SELECT batch_time, unnest(hashtags) AS word FROM p) GROUP BY ALL
+"""
+
+_OK_POSTS = f"(SELECT * FROM ({PARSED_POSTS}) WHERE status = 'ok')"
+
+FILTER_LANGUAGES_EN = f'SELECT topic, "partition", "offset", id, lang FROM {_OK_POSTS} WHERE lang = \'en\''
+
+POST_AUTHORS = f'SELECT topic, "partition", "offset", author FROM {_OK_POSTS}'
+
+POST_HASHTAGS = f'SELECT topic, "partition", "offset", hashtags FROM {_OK_POSTS}'
+
+SPLIT_WORDS = f"""
+SELECT topic, "partition", "offset", CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS position,
+       unnest(parts) AS word
+FROM (SELECT *, string_split(text, ' ') AS parts FROM {_OK_POSTS})
+"""
+
+EXPLODE_HASHTAGS = f"""
+SELECT topic, "partition", "offset", CAST(generate_subscripts(hashtags, 1) - 1 AS INTEGER) AS position,
+       unnest(hashtags) AS hashtag
+FROM {_OK_POSTS} WHERE len(hashtags) > 0
+"""
+
+MICRO_BATCHES = f"""
+SELECT topic, "partition", "offset", make_timestamp((epoch_us("timestamp") // 1000000 + 1) * 1000000) AS batch_time
+FROM {_OK_POSTS}
+"""
+
+BATCH_WORD_COUNTS = f"""
+WITH p AS (SELECT make_timestamp((epoch_us("timestamp") // 1000000 + 1) * 1000000) AS batch_time, text
+           FROM {_OK_POSTS})
+SELECT batch_time, word, count(*) AS total
+FROM (SELECT batch_time, unnest(string_split(text, ' ')) AS word FROM p) GROUP BY ALL
+"""
+
+RANKED_WORDS = f"""
+WITH c AS (SELECT word, count(*) AS total
+           FROM (SELECT unnest(string_split(text, ' ')) AS word FROM {_OK_POSTS}) GROUP BY word)
+SELECT row_number() OVER (ORDER BY total DESC, word) AS rank, word, total FROM c
+"""
+
+TOP_WORDS_PER_LANGUAGE = f"""
+WITH c AS (SELECT lang, word, count(*) AS total
+           FROM (SELECT lang, unnest(string_split(text, ' ')) AS word FROM {_OK_POSTS}) GROUP BY ALL)
+SELECT * FROM (SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY total DESC, word) AS INTEGER) AS rank,
+                      word, total FROM c) WHERE rank <= 10
+"""
+
+TOP_WORDS_PER_MINUTE = f"""
+WITH c AS (SELECT minute, word, count(*) AS total
+           FROM (SELECT date_trunc('minute', "timestamp") AS minute, unnest(string_split(text, ' ')) AS word
+                 FROM {_OK_POSTS}) GROUP BY ALL)
+SELECT * FROM (SELECT minute, CAST(row_number() OVER (PARTITION BY minute ORDER BY total DESC, word) AS INTEGER)
+                      AS rank, word, total FROM c) WHERE rank <= 10
+"""
+
+DEDUPE_POSTS_BY_ID = f"""
+SELECT id, topic, "partition", "offset", "timestamp", deliveries FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") AS rn,
+         count(*) OVER (PARTITION BY id) AS deliveries
+  FROM {_OK_POSTS} WHERE id IS NOT NULL) WHERE rn = 1
+"""
+
+_WINDOW_TOTALS = f"""
+SELECT ws, count(*) AS total FROM (
+  SELECT unnest(generate_series(epoch_us("timestamp") // 5000000 * 5000000 - 55000000,
+                                epoch_us("timestamp") // 5000000 * 5000000, 5000000)) AS ws
+  FROM {_OK_POSTS}) GROUP BY ws
+"""
+
+SLIDING_COUNT = f"""
+WITH w AS ({_WINDOW_TOTALS}),
+g AS (SELECT unnest(generate_series(min(ws), max(ws), 5000000)) AS ws FROM w)
+SELECT make_timestamp(g.ws) AS window_start, make_timestamp(g.ws + 60000000) AS window_end,
+       coalesce(w.total, 0) AS total
+FROM g LEFT JOIN w ON g.ws = w.ws
+"""
+
+UNION_COUNTS = f"""
+SELECT window_end, 'sliding' AS metric, total FROM ({SLIDING_COUNT})
+UNION ALL SELECT window_end, 'rolling' AS metric, total FROM ({SLIDING_COUNT})
+"""
+
+DISTINCT_AUTHORS_PER_WINDOW = f"""
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end,
+       count(DISTINCT author) AS distinct_authors
+FROM (SELECT unnest(generate_series(epoch_us("timestamp") // 5000000 * 5000000 - 55000000,
+                                    epoch_us("timestamp") // 5000000 * 5000000, 5000000)) AS ws, author
+      FROM {_OK_POSTS}) GROUP BY ws
+"""
+
+SLIDING_HASHTAG_COUNTS = f"""
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end, hashtag, count(*) AS total
+FROM (SELECT unnest(generate_series(epoch_us("timestamp") // 5000000 * 5000000 - 55000000,
+                                    epoch_us("timestamp") // 5000000 * 5000000, 5000000)) AS ws, hashtag
+      FROM (SELECT "timestamp", unnest(hashtags) AS hashtag FROM {_OK_POSTS})) GROUP BY ALL
+"""
+
+WORD_TOTALS = f"""
+SELECT word, count(*) AS total FROM (SELECT unnest(string_split(text, ' ')) AS word FROM {_OK_POSTS}) GROUP BY word
+"""
+
+HASHTAG_TOTALS = f"""
+SELECT hashtag, count(*) AS total FROM (SELECT unnest(hashtags) AS hashtag FROM {_OK_POSTS}) GROUP BY hashtag
+"""
