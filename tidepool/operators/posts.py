@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tidepool.functions import jsontypes as J
 from tidepool.functions.text import mentions_any, tokens
-from tidepool.schemas import COORDINATES
+from tidepool.schemas import COORDINATES, POST
 
 NOTICE_FIELDS = ("limit", "delete", "scrub_geo", "warning", "disconnect")
 
@@ -39,8 +39,10 @@ def classify_posts(df: DataFrame, text_col: str, keep: list[str],
     parsed = J.bind(df, [*keep, text_col], {"v": J.parse(F.col(text_col))})
     members = J.bind(parsed, [*keep, text_col, "v"], {f"m_{k}": J.member(F.col("v"), p) for k, p in paths.items()})
     member_cols = [f"m_{k}" for k in paths]
+    # JSON types of the checked members, and the post read once under its declared schema.
     typed = J.bind(members, [*keep, text_col, "v", *member_cols],
-                   {f"t_{k}": J.type_of(F.col(f"m_{k}")) for k in POST_PATHS})
+                   {**{f"t_{k}": J.type_of(F.col(f"m_{k}")) for k in POST_PATHS},
+                    "post": F.try_variant_get(F.col("v"), "$", POST.simpleString())})
 
     def t(name: str) -> Column:
         return F.col(f"t_{name}")
@@ -67,11 +69,11 @@ def classify_posts(df: DataFrame, text_col: str, keep: list[str],
     extra = [f"m_{k}" for k in (extra_paths or {})]
     return typed.select(
         *keep, text_col, reason.alias("reason"),
-        F.try_variant_get(F.col("m_id"), "$", "bigint").alias("id"),
-        F.try_variant_get(F.col("m_text"), "$", "string").alias("text"),
-        F.try_variant_get(F.col("m_lang"), "$", "string").alias("lang"),
-        F.try_variant_get(F.col("m_author"), "$", "string").alias("author"),
-        F.transform(tag_elems, lambda x: F.try_variant_get(x, "$.text", "string")).alias("hashtags"),
+        F.col("post.id").alias("id"),
+        F.col("post.text").alias("text"),
+        F.col("post.lang").alias("lang"),
+        F.col("post.user.screen_name").alias("author"),
+        F.col("post.entities.hashtags.text").alias("hashtags"),
         F.when(J.type_is_string(t("ts")) & ts_text.rlike("^[0-9]+$"), ts_text).alias("timestamp_ms"),
         F.col("v").isNotNull().alias("is_json"), *extra)
 

@@ -8,6 +8,7 @@ quarantine folder beside it, and return what was published, read back.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +25,8 @@ from tidepool.session import fresh_folder
 from tidepool.sources.log import distinct_messages, read_table
 from tidepool.streaming.sinks import write_topic_folder
 
+log = logging.getLogger(__name__)
+
 CONFORM_COLUMNS = ["file_name", "line_no", "status", "reason", *EVENT_COLUMNS]
 
 
@@ -35,8 +38,13 @@ def catalog(spark: SparkSession, base_dir: str) -> E.SchemaCatalog:
     return E.SchemaCatalog.from_table(read_table(spark, base_dir, "schemas"))
 
 
-def conform_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return conformed(spark, base_dir).select(*CONFORM_COLUMNS)
+def conform_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed events from landed JSON records; error records go with raw text and reason to a quarantine."""
+    out_dir = out_dir or fresh_folder(spark, "conform_events")
+    conf = conformed(spark, base_dir).checkpoint(eager=True)
+    conf.filter(F.col("status") == "error").select("file_name", "line_no", "record", "reason").write.mode(
+        "overwrite").parquet(f"{out_dir}/quarantine")
+    return conf.select(*CONFORM_COLUMNS)
 
 
 def events_to_avro_json(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,6 +256,7 @@ def feed_ingest_job(spark: SparkSession, base_dir: str, terms: Iterable[str] = (
                          F.lit(None).cast(T.BinaryType()).alias("key"), "value", "seq", "stream_id",
                          "line_no").observe(published, F.count(F.lit(1)).alias("messages"))
     write_topic_folder(msgs, out_dir, order_within_partition=["seq"])
+    log.info("feed ingest published %s messages to %s", published.get.get("messages", 0), topic)
     return spark.read.parquet(out_dir).select(F.col("seq").cast(T.IntegerType()), "stream_id", "line_no", "value")
 
 
