@@ -179,3 +179,16 @@ def test_ranked_console_prints_head(spark, scratch, capfd):
     q = S.start_ranked_console(spark, logs, os.path.join(scratch, "ckpt"), k=2)
     S.run_to_end(q)
     assert q.lastProgress["numInputRows"] > 0
+
+
+def test_bounded_dedupe_matches_exact_when_copies_are_prompt(spark, scratch):
+    logs = os.path.join(scratch, "logs")
+    os.makedirs(logs)
+    land(logs, "post_log-000.parquet", post_rows(0, 30))
+    out = os.path.join(scratch, "out")
+    q = (S.distinct_message_stream(spark, logs, "post_log", redelivery_bound="10 minutes")
+         .select("topic", "partition", "offset").writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    S.run_to_end(q)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == sorted({("twitter", r[0], r[1]) for r in post_rows(0, 30)})

@@ -49,8 +49,18 @@ def _start(df: DataFrame, name: str, checkpoint: str, sink=None, output_mode: st
 
 
 def distinct_message_stream(spark: SparkSession, log_folder: str, table: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            redelivery_bound: str | None = None) -> DataFrame:
+    """The log as a stream of distinct messages.
+
+    By default every coordinate seen is kept in state, which is exact for any
+    redelivery delay. ``redelivery_bound`` (for example ``"1 hour"``) keeps a
+    coordinate only until the watermark passes it, bounding state for
+    long-running jobs at the cost of counting a copy that lands later than that.
+    """
     raw = read_log_stream(spark, log_folder, table, max_files_per_trigger)
+    if redelivery_bound:
+        return raw.withWatermark("timestamp", redelivery_bound).dropDuplicatesWithinWatermark(COORDINATES)
     return raw.dropDuplicates(COORDINATES)
 
 
