@@ -121,7 +121,8 @@ def event_decode_errors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def schema_id_usage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.schema_id_usage(event_messages(spark, base_dir))
+    log = read_table(spark, base_dir, "event_log")
+    return E.schema_id_usage(distinct_messages(log, [*COORDINATES, "timestamp", "value"]))
 
 
 def event_children_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
