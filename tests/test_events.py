@@ -199,3 +199,9 @@ def test_compact_json_laws(spark):
             continue
         assert json.loads(r.c) == json.loads(r.record)
         assert json.loads('"' + r.e + '"') == r.c
+
+
+def test_created_outside_timestamp_range_is_an_error_row(spark):
+    out = conform(spark, [rec(created=10**17), rec(created=-(10**17)), rec(created=253402300799999)])
+    assert out[1].status == "error" and out[2].status == "error"
+    assert out[3].status == "ok" and out[3].created.year == 9999

@@ -21,6 +21,9 @@ from tidepool.session import ship_package
 from tidepool.schemas import (COORDINATES, EVENT_AVRO_SCHEMA, EVENT_COLUMNS, EVENT_FIELDS, KEY_AVRO_SCHEMA,
                               KEY_SCHEMA_ID, VALUE_SCHEMA_ID)
 
+# Epoch milliseconds of the first and last instants a Spark timestamp can hold (years 1 to 9999).
+MIN_MS, MAX_MS = -62135596800000, 253402300799999
+
 EVENT_VALUE_SUBJECT = "event-value"
 EVENT_KEY_SUBJECT = "event-key"
 
@@ -33,10 +36,19 @@ def _typed_event_fields(v: Column) -> dict[str, Column]:
         "event_parent_id": F.try_variant_get(v, "$.event_parent_id", "string"),
         "is_awesome": F.try_variant_get(v, "$.event_record.is_awesome", "boolean"),
         "some_array": F.try_variant_get(v, "$.some_array", "array<string>"),
-        "created": F.timestamp_millis(F.try_variant_get(v, "$.created", "bigint")),
+        "created": millis_to_timestamp(F.try_variant_get(v, "$.created", "bigint")),
     }
 
 
+def millis_in_range(ms: Column) -> Column:
+    """Epoch milliseconds that a Spark timestamp can hold (years 1 to 9999)."""
+    return ms.between(F.lit(MIN_MS), F.lit(MAX_MS))
+
+
+def millis_to_timestamp(ms: Column) -> Column:
+    return F.when(millis_in_range(ms), F.timestamp_millis(ms))
+
+
 def _child_ok(x: Column) -> Column:
     return J.is_object(x) & J.is_string(J.member(x, "$.key")) & J.is_string(J.member(x, "$.value"))
 
@@ -67,6 +79,8 @@ def event_json_reason(text: Column, v: Column) -> Column:
         .when(~optional(arr) & ~J.is_array(arr), F.lit("some_array_not_array"))
         .when(~optional(arr) & ~_strings_ok(J.elements(arr)), F.lit("some_array_bad_element"))
         .when(~optional(created) & ~J.is_integer(created), F.lit("created_not_integer"))
+        .when(~optional(created) & ~millis_in_range(F.try_variant_get(created, "$", "bigint")),
+              F.lit("created_out_of_range"))
     )
     return reason
 
@@ -141,7 +155,9 @@ def avro_json_reason(value: Column) -> Column:
         .when(~(J.is_object(rec) & J.is_boolean(J.member(rec, "$.is_awesome"))), F.lit("bad_event_record"))
         .when(~is_null(arr) & ~(ar_ok & J.is_array(ar_inner) & _strings_ok(J.elements(ar_inner))),
               F.lit("bad_some_array"))
-        .when(~is_null(created) & ~(cr_ok & J.is_integer(cr_inner)), F.lit("bad_created"))
+        .when(~is_null(created) & ~(cr_ok & J.is_integer(cr_inner)
+                                    & millis_in_range(F.try_variant_get(cr_inner, "$", "bigint"))),
+              F.lit("bad_created"))
     )
 
 
@@ -152,7 +168,7 @@ def _avro_json_fields(value: Column) -> dict[str, Column]:
         "event_parent_id": F.try_variant_get(value, "$.event_parent_id.string", "string"),
         "is_awesome": F.try_variant_get(value, "$.event_record.is_awesome", "boolean"),
         "some_array": F.try_variant_get(value, "$.some_array.array", "array<string>"),
-        "created": F.timestamp_millis(F.try_variant_get(value, "$.created.long", "bigint")),
+        "created": millis_to_timestamp(F.try_variant_get(value, "$.created.long", "bigint")),
     }
 
 
@@ -241,7 +257,6 @@ DECODED_FIELDS = [
     *EVENT_FIELDS.fields,
 ]
 
-MIN_MS, MAX_MS = -62135596800000, 253402300799999  # timestamps Spark can hold: years 1 to 9999
 
 
 def _decode_one(key, value, catalog: SchemaCatalog) -> dict:
