@@ -157,3 +157,23 @@ def approx_top_hashtags(posts: DataFrame, share: float = 0.0075) -> DataFrame:
     total = counts.agg(F.sum("total")).scalar()
     return (counts.filter(F.col("total") >= total * F.lit(share))
             .select("hashtag", F.col("total").cast(T.DoubleType()).alias("estimated_count")))
+
+
+def language_mix_per_hour(posts: DataFrame) -> DataFrame:
+    """Posts per language (null as its own group) in each hour of arrival, with the language's share of the hour."""
+    hourly = posts.select(F.date_trunc("hour", "timestamp").alias("hour"), "lang")
+    counted = hourly.groupBy("hour", "lang").agg(F.count(F.lit(1)).alias("posts"))
+    totals = hourly.groupBy("hour").agg(F.count(F.lit(1)).alias("hour_posts"))
+    # One row per hour on the right: a small table whose broadcast Spark decides by size.
+    joined = counted.join(totals, "hour")
+    return joined.select("hour", "lang", "posts",
+                         (F.col("posts") / F.col("hour_posts")).cast(T.DoubleType()).alias("share"))
+
+
+def keyword_share_per_hour(posts: DataFrame, terms=("python",)) -> DataFrame:
+    """Per hour and language: posts, posts mentioning a tracked term, and the matching share."""
+    from tidepool.functions.text import mentions_any
+    flagged = posts.select(F.date_trunc("hour", "timestamp").alias("hour"), "lang",
+                           mentions_any(F.col("text"), list(terms)).cast(T.LongType()).alias("hit"))
+    agg = flagged.groupBy("hour", "lang").agg(F.count(F.lit(1)).alias("posts"), F.sum("hit").alias("matching"))
+    return agg.withColumn("share", (F.col("matching") / F.col("posts")).cast(T.DoubleType()))

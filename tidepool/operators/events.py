@@ -414,3 +414,20 @@ def partition_for_key(key: Column, partitions: int) -> Column:
 
 def read_catalog(spark: SparkSession, schemas: DataFrame) -> SchemaCatalog:
     return SchemaCatalog.from_table(schemas)
+
+
+def child_key_variants(decoded: DataFrame) -> DataFrame:
+    """Child keys of usable events grouped by their trimmed, lower-cased form.
+
+    For each normalised key: the distinct raw spellings seen (sorted), how often
+    the key occurs and in how many messages. Spellings per key are few, so the
+    per-group set stays small however many events carry the key.
+    """
+    ok = decoded.filter(F.col("status") == "ok")
+    kids = ok.select(*COORDINATES, F.explode("children").alias("child")).select(
+        *COORDINATES, F.col("child.key").alias("raw_key"))
+    normalised = kids.withColumn("key", F.lower(F.trim(F.col("raw_key"))))
+    per_message = normalised.groupBy("key", *COORDINATES).agg(F.count(F.lit(1)).alias("n"))
+    spellings = normalised.groupBy("key").agg(F.array_sort(F.collect_set("raw_key")).alias("spellings"))
+    counts = per_message.groupBy("key").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("messages"))
+    return spellings.join(counts, "key").select("key", "spellings", "occurrences", "messages")

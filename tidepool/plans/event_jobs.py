@@ -271,3 +271,7 @@ SELECT topic, "partition",
        timezone('UTC', max("timestamp")) AS last_timestamp
 FROM (SELECT DISTINCT * FROM event_log) GROUP BY ALL
 """
+
+
+def child_key_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.child_key_variants(decoded_events(spark, base_dir))

@@ -334,3 +334,18 @@ SELECT word, count(*) AS total FROM (SELECT unnest(string_split(text, ' ')) AS w
 HASHTAG_TOTALS = f"""
 SELECT hashtag, count(*) AS total FROM (SELECT unnest(hashtags) AS hashtag FROM {_OK_POSTS}) GROUP BY hashtag
 """
+
+
+def language_mix_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return counts.language_mix_per_hour(ok_posts(spark, base_dir, ["lang"]))
+
+
+def keyword_share_per_hour(spark: SparkSession, base_dir: str, terms: Iterable[str] = ("python",)) -> DataFrame:
+    return counts.keyword_share_per_hour(ok_posts(spark, base_dir, ["text", "lang"]), terms)
+
+
+LANGUAGE_MIX_PER_HOUR = f"""
+WITH h AS (SELECT date_trunc('hour', "timestamp") AS hour, lang FROM {_OK_POSTS})
+SELECT hour, lang, count(*) AS posts, count(*) / sum(count(*)) OVER (PARTITION BY hour) AS share
+FROM h GROUP BY hour, lang
+"""
