@@ -11,9 +11,6 @@ SLIDING_PREFIX = "Num tweets: "
 ROLLING_PREFIX = "Tweets total (1-min rolling): "
 OFFSETS_PREFIX = "Offset range:"
 
-REPORT_COLUMNS = ["kind", "at", "partition", "rank", "line"]
-
-
 def _text(c: str) -> Column:
     return F.col(c).cast("string")
 

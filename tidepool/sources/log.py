@@ -10,15 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.schemas import COORDINATES, ENVELOPE, ENVELOPE_COLUMNS
 
-TOPIC_TABLES = {"twitter": "post_log", "event": "event_log"}
-
-
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -151,11 +148,6 @@ def replay_head(log: DataFrame, topic: str = "twitter", n: int = 42) -> DataFram
     """
     msgs = topic_scan(log, topic, offsets={})
     head = msgs.orderBy("offset", "partition").limit(int(n))
-    w = _ordered_window("offset", "partition")
+    # The head holds at most n rows, so numbering it in one ordered frame is bounded.
+    w = Window.orderBy("offset", "partition")
     return head.withColumn("seq", F.row_number().over(w).cast(T.IntegerType()))
-
-
-def _ordered_window(*cols):
-    from pyspark.sql import Window
-    # The input is already cut to a bounded head, so a single ordered frame is fine here.
-    return Window.orderBy(*cols)
