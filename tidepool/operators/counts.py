@@ -17,6 +17,14 @@ from tidepool.operators.posts import explode_hashtags, split_words
 from tidepool.schemas import COORDINATES
 
 SECOND_US = 1_000_000
+MINUTE_US = 60 * SECOND_US
+HOUR_US = 60 * MINUTE_US
+
+
+def utc_floor(ts: Column, unit_us: int) -> Column:
+    """Start of the UTC minute, hour (or other unit) holding ``ts``, whatever the session time zone."""
+    us = F.unix_micros(ts)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(unit_us)))
 
 
 def batch_end(ts: Column, interval_us: int = SECOND_US) -> Column:
@@ -116,14 +124,14 @@ def top_words_per_language(posts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_words_per_minute(posts: DataFrame, k: int = 10) -> DataFrame:
-    minute = posts.withColumn("minute", F.date_trunc("minute", "timestamp"))
+    minute = posts.withColumn("minute", utc_floor(F.col("timestamp"), MINUTE_US))
     counts = split_words(minute, keep=["minute"]).groupBy("minute", "word").agg(F.count(F.lit(1)).alias("total"))
     return top_k_per_group(counts, ["minute"], k).select("minute", "rank", "word", "total")
 
 
 def approx_vocabulary_size(posts: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Exact tokens and an HLL++ estimate of distinct tokens per hour of arrival."""
-    hourly = split_words(posts.withColumn("hour", F.date_trunc("hour", "timestamp")), keep=["hour"])
+    hourly = split_words(posts.withColumn("hour", utc_floor(F.col("timestamp"), HOUR_US)), keep=["hour"])
     return hourly.groupBy("hour").agg(
         F.count(F.lit(1)).alias("tokens"),
         F.approx_count_distinct("word", relative_sd).cast(T.DoubleType()).alias("distinct_words"))
@@ -137,7 +145,7 @@ def post_delivery_lag_percentiles(parsed: DataFrame, accuracy: int = 10_000) ->
     """
     created = F.expr("try_cast(timestamp_ms AS BIGINT)")
     lagged = (parsed.filter(F.col("timestamp_ms").isNotNull())
-              .select(F.date_trunc("hour", "timestamp").alias("hour"),
+              .select(utc_floor(F.col("timestamp"), HOUR_US).alias("hour"),
                       (F.unix_millis("timestamp") - created).alias("lag"))
               .filter(F.col("lag").isNotNull()))
     pct = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
@@ -161,7 +169,7 @@ def approx_top_hashtags(posts: DataFrame, share: float = 0.0075) -> DataFrame:
 
 def language_mix_per_hour(posts: DataFrame) -> DataFrame:
     """Posts per language (null as its own group) in each hour of arrival, with the language's share of the hour."""
-    hourly = posts.select(F.date_trunc("hour", "timestamp").alias("hour"), "lang")
+    hourly = posts.select(utc_floor(F.col("timestamp"), HOUR_US).alias("hour"), "lang")
     counted = hourly.groupBy("hour", "lang").agg(F.count(F.lit(1)).alias("posts"))
     totals = hourly.groupBy("hour").agg(F.count(F.lit(1)).alias("hour_posts"))
     # One row per hour on the right: a small table whose broadcast Spark decides by size.
@@ -173,7 +181,7 @@ def language_mix_per_hour(posts: DataFrame) -> DataFrame:
 def keyword_share_per_hour(posts: DataFrame, terms=("python",)) -> DataFrame:
     """Per hour and language: posts, posts mentioning a tracked term, and the matching share."""
     from tidepool.functions.text import mentions_any
-    flagged = posts.select(F.date_trunc("hour", "timestamp").alias("hour"), "lang",
+    flagged = posts.select(utc_floor(F.col("timestamp"), HOUR_US).alias("hour"), "lang",
                            mentions_any(F.col("text"), list(terms)).cast(T.LongType()).alias("hit"))
     agg = flagged.groupBy("hour", "lang").agg(F.count(F.lit(1)).alias("posts"), F.sum("hit").alias("matching"))
     return agg.withColumn("share", (F.col("matching") / F.col("posts")).cast(T.DoubleType()))

@@ -25,7 +25,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.operators.counts import top_k_per_group
+from tidepool.operators.counts import HOUR_US, MINUTE_US, top_k_per_group, utc_floor
 from tidepool.session import checkpoint_root, ship_package
 
 HEAD_SCHEMA = T.StructType([
@@ -74,13 +74,13 @@ def running_heads(batch_counts: DataFrame, k: int = 10) -> DataFrame:
     per_word = Window.partitionBy("word").orderBy("batch_time").rowsBetween(Window.unboundedPreceding, 0)
     running = batch_counts.select("batch_time", "word", F.sum("total").over(per_word).alias("total"))
     updated = _top_k(running, "batch_time", k)
-    updated = updated.withColumn("minute", F.date_trunc("minute", "batch_time")).withColumn(
-        "hour", F.date_trunc("hour", "batch_time"))
+    updated = updated.withColumn("minute", utc_floor(F.col("batch_time"), MINUTE_US)).withColumn(
+        "hour", utc_floor(F.col("batch_time"), HOUR_US))
     # At most k rows per batch: every later step reads this small table, so it is
     # written once (which also cuts the lineage back to the raw log).
     checkpoint_root(batch_counts.sparkSession)
     updated = updated.checkpoint(eager=True)
-    minute_sum = _top_k(updated, "minute", k).withColumn("hour", F.date_trunc("hour", "minute"))
+    minute_sum = _top_k(updated, "minute", k).withColumn("hour", utc_floor(F.col("minute"), HOUR_US))
     hour_sum = _top_k(minute_sum, "hour", k)
     last_hour = hour_sum.agg(F.max("hour")).scalar()
     hour_fwd = hour_sum.filter(F.col("hour") < last_hour).select(
@@ -90,7 +90,7 @@ def running_heads(batch_counts: DataFrame, k: int = 10) -> DataFrame:
     minute_from_hour = hour_carry.select(
         F.explode(F.sequence(F.col("hour"), F.col("hour") + F.expr("INTERVAL 59 MINUTES"),
                              F.expr("INTERVAL 1 MINUTE"))).alias("minute"), "word", "total")
-    minute_fwd = minute_sum.filter(F.minute("minute") < 59).select(
+    minute_fwd = minute_sum.filter(F.col("minute") < F.col("hour") + F.expr("INTERVAL 59 MINUTES")).select(
         F.explode(F.sequence(F.col("minute") + F.expr("INTERVAL 1 MINUTE"),
                              F.col("hour") + F.expr("INTERVAL 59 MINUTES"),
                              F.expr("INTERVAL 1 MINUTE"))).alias("minute"), "word", "total")
