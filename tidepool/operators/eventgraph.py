@@ -9,7 +9,7 @@ distance, so a chain of length d takes about log2(d) rounds of distributed joins
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,19 +79,24 @@ def tree_roots(events: DataFrame, checkpoint=None) -> DataFrame:
     ``checkpoint`` cuts the lineage of each round (``DataFrame.checkpoint`` by default).
     """
     cut = checkpoint or (lambda df: df.checkpoint(eager=True))
+
+    def settle(df: DataFrame) -> tuple[DataFrame, int]:
+        """Cut the lineage of a round and count its finished events in the same job."""
+        seen = Observation()
+        df = cut(df.observe(seen, F.count(F.col("root")).alias("done")))
+        return df, int(seen.get["done"])
+
     nodes = events.select("event_id", "event_parent_id")
     ids = nodes.select(F.col("event_id").alias("pid"), F.lit(True).alias("known"))
     first = nodes.join(ids, nodes["event_parent_id"] == ids["pid"], "left")
     # An event with no parent is its own root; a parent that is not a current event makes this event a root.
-    state = first.select(
+    state, done = settle(first.select(
         "event_id",
         F.when(F.col("known"), F.col("event_parent_id")).alias("ptr"),
         F.when(F.col("known"), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
         F.when(~F.coalesce(F.col("known"), F.lit(False)), F.col("event_id")).alias("root"),
         F.when(F.col("event_parent_id").isNull(), F.lit(False))
-        .when(~F.coalesce(F.col("known"), F.lit(False)), F.lit(True)).alias("missing"))
-    state = cut(state)
-    done = state.filter(F.col("root").isNotNull()).count()
+        .when(~F.coalesce(F.col("known"), F.lit(False)), F.lit(True)).alias("missing")))
     while True:
         anc = state.select(F.col("event_id").alias("a_id"), F.col("ptr").alias("a_ptr"),
                            F.col("dist").alias("a_dist"), F.col("root").alias("a_root"),
@@ -106,8 +111,7 @@ def tree_roots(events: DataFrame, checkpoint=None) -> DataFrame:
             (F.col("dist") + F.col("a_dist")).alias("dist"),
             F.when(ancestor_done, F.col("a_root")).alias("root"),
             F.when(ancestor_done, F.col("a_missing")).alias("missing"))
-        state = cut(finished.unionByName(stepped))
-        now_done = state.filter(F.col("root").isNotNull()).count()
+        state, now_done = settle(finished.unionByName(stepped))
         if now_done == done:
             break
         done = now_done
