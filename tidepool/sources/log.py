@@ -22,19 +22,30 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One landed table by name from a folder of Parquet tables, spread over the cluster's cores."""
-    return spread(spark.read.parquet(table_path(base_dir, name)))
+    path = table_path(base_dir, name)
+    return spread(spark.read.parquet(path), key=path)
 
 
-def spread(df: DataFrame) -> DataFrame:
+# Scan splits per table path in this session; only steers ``spread``, never results.
+_SPLITS: dict[tuple[str, str], int] = {}
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Redistribute a scan that yields fewer splits than the cluster has cores.
 
     A large landed log arrives as many files and row groups and is left as it
     is; a table that is one file with one row group would otherwise be parsed
-    by a single task.
+    by a single task. The split count is planned once per table path.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    sc = df.sparkSession.sparkContext
+    cache_key = (sc.applicationId, key) if key else None
+    splits = _SPLITS.get(cache_key) if cache_key else None
+    if splits is None:
+        splits = df.rdd.getNumPartitions()
+        if cache_key:
+            _SPLITS[cache_key] = splits
+    if splits < sc.defaultParallelism:
+        return df.repartition(sc.defaultParallelism)
     return df
 
 
