@@ -192,3 +192,28 @@ def test_bounded_dedupe_matches_exact_when_copies_are_prompt(spark, scratch):
     S.run_to_end(q)
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == sorted({("twitter", r[0], r[1]) for r in post_rows(0, 30)})
+
+
+def test_live_feed_ingest_publishes_exactly_n(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    schema = pa.schema([("stream_id", pa.string()), ("line_no", pa.int64()),
+                        ("received_at", pa.timestamp("us", tz="UTC")), ("payload", pa.string())])
+
+    def land_lines(name, start, count):
+        # Made-up feed lines: tracked posts, other posts and keep-alives.
+        payloads = [post(f"python {i}").decode() if i % 3 else (post("nothing").decode() if i % 2 else "\r\n")
+                    for i in range(start, start + count)]
+        pq.write_table(pa.table({"stream_id": ["s"] * count, "line_no": list(range(start, start + count)),
+                                 "received_at": [BASE.replace(tzinfo=dt.timezone.utc)] * count,
+                                 "payload": payloads}, schema=schema), os.path.join(feed, name))
+
+    land_lines("feed_lines-000.parquet", 0, 30)
+    ckpt, sink = os.path.join(scratch, "ckpt"), os.path.join(scratch, "sink")
+    S.run_to_end(S.start_feed_ingest(spark, feed, ckpt, sink, n=25, max_files_per_trigger=1))
+    assert spark.read.parquet(sink).count() == 20
+    land_lines("feed_lines-001.parquet", 30, 30)
+    S.run_to_end(S.start_feed_ingest(spark, feed, ckpt, sink, n=25, max_files_per_trigger=1))
+    out = spark.read.parquet(sink).collect()
+    assert len(out) == 25
+    assert all(r.key is None and b"python" in bytes(r.value) and r.topic == "twitter" for r in out)

@@ -306,3 +306,43 @@ def start_ranked_console(spark: SparkSession, log_folder: str, checkpoint: str,
     ranked = totals.orderBy(F.desc("total"), F.asc("word")).select(
         F.concat(F.col("word"), F.lit(" ("), F.col("total").cast("string"), F.lit(")")).alias("line"))
     return start_console(ranked, checkpoint, num_rows=k)
+
+
+# ----------------------------------------------------------- live feed ingest
+
+FEED_LINES = T.StructType([
+    T.StructField("stream_id", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("received_at", T.TimestampType()), T.StructField("payload", T.StringType()),
+])
+
+
+def start_feed_ingest(spark: SparkSession, feed_folder: str, checkpoint: str, sink: str, n: int = 100,
+                      terms: Iterable[str] = ("python",), languages: Iterable[str] = ("en",),
+                      topic: str = "twitter", table: str = "feed_lines",
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Publish qualifying feed lines as they arrive until ``n`` messages are out.
+
+    The cap is a streaming ``limit``: its count lives in the checkpoint, so
+    across micro-batches and restarts exactly ``n`` messages are published and
+    later lines are read but not published. Within one micro-batch the lines
+    taken are not ordered; the batch job ``feed_ingest_job`` gives the first
+    ``n`` in arrival order.
+    """
+    from tidepool.functions.text import mentions_any
+    from tidepool.operators.posts import classify_posts
+
+    if isinstance(n, bool) or not isinstance(n, int) or n <= 0:
+        raise ValueError(f"n must be a positive integer, not {n!r}")
+    reader = spark.readStream.schema(FEED_LINES).option("pathGlobFilter", f"{table}*.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    lines = reader.parquet(feed_folder)
+    checked = classify_posts(lines, "payload", ["received_at", "stream_id", "line_no"])
+    qualifies = (F.col("reason").isNull() & F.col("lang").isin(list(languages))
+                 & mentions_any(F.col("text"), list(terms)))
+    msgs = checked.filter(qualifies).limit(n).select(
+        F.lit(topic).alias("topic"), F.lit(None).cast(T.BinaryType()).alias("key"),
+        F.encode("payload", "UTF-8").alias("value"), "stream_id", "line_no", "received_at")
+    msgs = msgs.observe("published", F.count(F.lit(1)).alias("messages"))
+    return (msgs.writeStream.format("parquet").outputMode("append").option("path", sink)
+            .option("checkpointLocation", checkpoint).partitionBy("topic").trigger(availableNow=True).start())
