@@ -31,10 +31,12 @@ CONFORM_COLUMNS = ["file_name", "line_no", "status", "reason", *EVENT_COLUMNS]
 
 
 def conformed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed JSON records checked against the event schema, raw text kept."""
     return E.conform_events(read_table(spark, base_dir, "event_files"))
 
 
 def catalog(spark: SparkSession, base_dir: str) -> E.SchemaCatalog:
+    """The registered schemas, loaded from the schema table."""
     return E.SchemaCatalog.from_table(read_table(spark, base_dir, "schemas"))
 
 
@@ -48,10 +50,12 @@ def conform_events(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 
 def events_to_avro_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conformed events written in Avro's JSON encoding (union values wrapped in their branch)."""
     return E.events_to_avro_json(conformed(spark, base_dir))
 
 
 def events_from_avro_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Avro-JSON events read from proxy request bodies, each record ok or error."""
     return E.events_from_avro_json(read_table(spark, base_dir, "proxy_requests"))
 
 
@@ -66,21 +70,25 @@ def _encoded(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def events_to_avro(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conformed events as tagged Avro bytes: key under schema 1, value under schema 2."""
     return _encoded(spark, base_dir).select("file_name", "line_no", "key", "value")
 
 
 def compact_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed JSON records minified, and escaped for embedding in a JSON string."""
     files = read_table(spark, base_dir, "event_files")
     out = files.select("file_name", "line_no", jsontext.compact_json(F.col("record")).alias("compact"))
     return out.withColumn("escaped", jsontext.escape_for_json_string(F.col("compact")))
 
 
 def event_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The event topic reduced to one row per message."""
     log = read_table(spark, base_dir, "event_log")
     return distinct_messages(log, [*COORDINATES, "timestamp", "key", "value"])
 
 
 def decoded_events(spark: SparkSession, base_dir: str, keep_value: bool = False) -> DataFrame:
+    """Every event message decoded with the schema named in its header, with status and reason."""
     return E.decode_event_messages(event_messages(spark, base_dir), catalog(spark, base_dir), keep_value)
 
 
@@ -88,6 +96,7 @@ DECODED_COLUMNS = [*COORDINATES, "timestamp", "status", "reason", "schema_id", "
 
 
 def events_from_avro(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The event topic decoded: ok, empty or error per message, with the event fields."""
     return decoded_events(spark, base_dir).select(*DECODED_COLUMNS)
 
 
@@ -113,19 +122,23 @@ def route_records(spark: SparkSession, base_dir: str, out_dir: str | None = None
 
 
 def event_key_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable event messages whose key does not name the event they carry."""
     return E.event_key_mismatch(decoded_events(spark, base_dir))
 
 
 def event_decode_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Empty and undecodable event messages per partition and reason."""
     return E.event_decode_errors(decoded_events(spark, base_dir))
 
 
 def schema_id_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages per value schema id, partition and time span."""
     log = read_table(spark, base_dir, "event_log")
     return E.schema_id_usage(distinct_messages(log, [*COORDINATES, "timestamp", "value"]))
 
 
 def event_children_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per child key and value of every usable event message."""
     return E.event_children_flatten(decoded_events(spark, base_dir))
 
 
@@ -159,10 +172,12 @@ def event_upsert_merge(spark: SparkSession, base_dir: str, increments: int = 1,
 
 
 def event_tree_roots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Root, depth and missing-parent and cycle flags of every current event."""
     return G.tree_roots(event_upsert_merge(spark, base_dir))
 
 
 def orphan_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current events whose parent id names no current event."""
     return G.orphan_events(event_upsert_merge(spark, base_dir))
 
 
@@ -274,4 +289,5 @@ FROM (SELECT DISTINCT * FROM event_log) GROUP BY ALL
 
 
 def child_key_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Child keys grouped by normalised form, with the spellings seen."""
     return E.child_key_variants(decoded_events(spark, base_dir))

@@ -43,124 +43,153 @@ def ok_posts(spark: SparkSession, base_dir: str, fields: Iterable[str] = posts.P
 
 
 def parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every message of the post topic once, with status (ok, empty, error), a reason for non-ok rows and the post fields."""
     p = parsed_posts(spark, base_dir)
     return p.select(*COORDINATES, "timestamp", "status", "reason", "id", "text", "lang", "author", "hashtags")
 
 
 def track_keywords(spark: SparkSession, base_dir: str, terms: Iterable[str] = ("python",)) -> DataFrame:
+    """Ok posts whose text mentions a tracked term as a whole word, case-insensitively (the feed's keyword filter)."""
     return posts.track_keywords(ok_posts(spark, base_dir, ["id", "text"]), terms).select(*COORDINATES, "id", "text")
 
 
 def filter_languages(spark: SparkSession, base_dir: str, codes: Iterable[str] = ("en",)) -> DataFrame:
+    """Ok posts whose language code is exactly one of the listed codes (the feed's language filter)."""
     return posts.filter_languages(ok_posts(spark, base_dir, ["id", "lang"]), codes).select(*COORDINATES, "id", "lang")
 
 
 def post_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The author screen name of every ok post, repeats kept."""
     return posts.post_authors(ok_posts(spark, base_dir, ["author"]))
 
 
 def post_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ordered hashtags of every ok post, from its entities, empty when it has none."""
     return posts.post_hashtags(ok_posts(spark, base_dir, ["hashtags"]))
 
 
 def split_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per space-separated token of every ok post, empty tokens included."""
     out = posts.split_words(ok_posts(spark, base_dir, ["text"]))
     return out.select(*COORDINATES, F.col("position").cast(T.IntegerType()), "word")
 
 
 def explode_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per hashtag entity of every ok post."""
     out = posts.explode_hashtags(ok_posts(spark, base_dir, ["hashtags"]))
     return out.select(*COORDINATES, F.col("position").cast(T.IntegerType()), "hashtag")
 
 
 def capped_ingest(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
+    """The first n posts passing the keyword and language filters, in arrival order."""
     return posts.capped_ingest(ok_posts(spark, base_dir, ["id", "text", "lang"]), n)
 
 
 def dedupe_posts_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per post id: its earliest delivery and how many times the post was delivered."""
     return posts.dedupe_posts_by_id(ok_posts(spark, base_dir, ["id"]))
 
 
 def author_post_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts, first and last arrival per author."""
     return posts.author_post_counts(ok_posts(spark, base_dir, ["author"]))
 
 
 def feed_line_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each received feed line classified as post, keep-alive, control notice or error."""
     return posts.feed_line_status(read_table(spark, base_dir, "feed_lines"))
 
 
 def micro_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ok post tagged with the end of its one-second arrival batch."""
     return counts.micro_batches(ok_posts(spark, base_dir, []))
 
 
 def batch_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token counts within each one-second batch."""
     return counts.batch_word_counts(ok_posts(spark, base_dir, ["text"]))
 
 
 def batch_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hashtag counts within each one-second batch, case-sensitive and not cumulative."""
     return counts.batch_hashtag_counts(ok_posts(spark, base_dir, ["hashtags"]))
 
 
 def word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total occurrences of every token over all ok posts."""
     return counts.word_totals(ok_posts(spark, base_dir, ["text"]))
 
 
 def ranked_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every token with its rank by total (descending) then by the token's bytes."""
     return counts.ranked_words(word_totals(spark, base_dir))
 
 
 def top_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k most frequent tokens over the post topic."""
     return counts.top_words(word_totals(spark, base_dir), k)
 
 
 def top_words_per_language(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k most frequent tokens within each post language."""
     return counts.top_words_per_language(ok_posts(spark, base_dir, ["text", "lang"]), k)
 
 
 def top_words_per_minute(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k most frequent tokens in each minute of arrival."""
     return counts.top_words_per_minute(ok_posts(spark, base_dir, ["text"]), k)
 
 
 def approx_vocabulary_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact tokens and an estimate of distinct tokens per hour of arrival."""
     return counts.approx_vocabulary_size(ok_posts(spark, base_dir, ["text"]))
 
 
 def post_delivery_lag_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate percentiles per hour of how long posts took from creation to the topic."""
     return counts.post_delivery_lag_percentiles(ok_posts(spark, base_dir, [], extras=["timestamp_ms"]))
 
 
 def approx_top_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hashtags holding a large share of all hashtag occurrences, with their counts."""
     return counts.approx_top_hashtags(ok_posts(spark, base_dir, ["hashtags"]))
 
 
 def sliding_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts per 60-second window sliding by 5 seconds, idle windows reported as 0."""
     return windows.sliding_count(ok_posts(spark, base_dir, []))
 
 
 def rolling_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same sliding count kept incrementally from 5-second panes."""
     return windows.rolling_count(ok_posts(spark, base_dir, []))
 
 
 def union_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sliding and rolling window counts as one labelled bag."""
     ok = ok_posts(spark, base_dir, [])
     return windows.union_counts(windows.sliding_count(ok), windows.rolling_count(ok))
 
 
 def keyword_sliding_count(spark: SparkSession, base_dir: str, terms: Iterable[str] = ("python",),
                           codes: Iterable[str] = ("en",)) -> DataFrame:
+    """The sliding window count of posts that pass the keyword and language filters."""
     kept = posts.filter_languages(posts.track_keywords(ok_posts(spark, base_dir, ["text", "lang"]), terms), codes)
     return windows.sliding_count(kept)
 
 
 def distinct_authors_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct authors in each busy sliding window."""
     return windows.distinct_authors_per_window(ok_posts(spark, base_dir, ["author"]))
 
 
 def approx_distinct_authors_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct authors in each busy sliding window, from mergeable sketches."""
     return windows.approx_distinct_authors_per_window(ok_posts(spark, base_dir, ["author"]))
 
 
 def sliding_hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of each hashtag in each sliding window."""
     return windows.sliding_hashtag_counts(ok_posts(spark, base_dir, ["hashtags"]))
 
 
@@ -337,10 +366,12 @@ SELECT hashtag, count(*) AS total FROM (SELECT unnest(hashtags) AS hashtag FROM
 
 
 def language_mix_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts per language in each hour of arrival, with each language's share of the hour."""
     return counts.language_mix_per_hour(ok_posts(spark, base_dir, ["lang"]))
 
 
 def keyword_share_per_hour(spark: SparkSession, base_dir: str, terms: Iterable[str] = ("python",)) -> DataFrame:
+    """Per hour and language, posts and those mentioning a tracked term."""
     return counts.keyword_share_per_hour(ok_posts(spark, base_dir, ["text", "lang"]), terms)
 
 
