@@ -43,7 +43,7 @@ def ok_posts(spark: SparkSession, base_dir: str, fields: Iterable[str] = posts.P
 
 
 def parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every message of the post topic once, with status (ok, empty, error), a reason for non-ok rows and the post fields."""
+    """Every message of the post topic once: status (ok, empty, error), reason for non-ok rows, post fields."""
     p = parsed_posts(spark, base_dir)
     return p.select(*COORDINATES, "timestamp", "status", "reason", "id", "text", "lang", "author", "hashtags")
 

@@ -162,3 +162,16 @@ def replay_head(log: DataFrame, topic: str = "twitter", n: int = 42) -> DataFram
     # The head holds at most n rows, so numbering it in one ordered frame is bounded.
     w = Window.orderBy("offset", "partition")
     return head.withColumn("seq", F.row_number().over(w).cast(T.IntegerType()))
+
+
+def offsets_argument(starts: DataFrame, topic: str, max_partitions: int = 100_000) -> dict[int, int]:
+    """Start offsets of one topic (rows of topic, partition, start_offset) as a ``topic_scan`` argument.
+
+    One row per partition is collected; the bound is checked rather than assumed.
+    """
+    rows = (starts.filter(F.col("topic") == topic).select("partition", "start_offset")
+            .limit(max_partitions + 1).collect())
+    if len(rows) > max_partitions:
+        raise ValueError(f"more than {max_partitions} partitions for topic {topic!r}")
+    return {int(r.partition): int(r.start_offset) for r in rows}
+
