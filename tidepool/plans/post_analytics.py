@@ -207,31 +207,35 @@ def format_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 # stating what the post queries return; the test suite compares them. The
 # checks run in the same order as the parser's, so reasons match too.
 
-PARSED_POSTS = """
+# Why a JSON text (column js, already known to be valid JSON or null) is not a post; null when it is one.
+_POST_CHECKS = """
+        WHEN js IS NULL THEN 'invalid_json'
+        WHEN json_type(js) <> 'OBJECT' THEN 'not_object'
+        WHEN coalesce(json_type(js, '$.text'), 'NULL') = 'NULL' THEN 'missing_text'
+        WHEN json_type(js, '$.text') <> 'VARCHAR' THEN 'text_not_string'
+        WHEN coalesce(json_type(js, '$.user.screen_name'), 'NULL') = 'NULL' THEN 'missing_screen_name'
+        WHEN json_type(js, '$.user.screen_name') <> 'VARCHAR' THEN 'screen_name_not_string'
+        WHEN coalesce(json_type(js, '$.entities.hashtags'), 'NULL') = 'NULL' THEN 'missing_hashtags'
+        WHEN json_type(js, '$.entities.hashtags') <> 'ARRAY' THEN 'hashtags_not_array'
+        WHEN NOT coalesce(list_bool_and(list_transform(json_extract(js, '$.entities.hashtags[*]'),
+               lambda x: json_type(x) = 'OBJECT' AND coalesce(json_type(x, '$.text'), 'NULL') = 'VARCHAR')), true)
+             THEN 'bad_hashtag'
+        WHEN coalesce(json_type(js, '$.id'), 'NULL') <> 'NULL'
+             AND json_type(js, '$.id') NOT IN ('BIGINT', 'UBIGINT') THEN 'id_not_integer'
+        WHEN coalesce(json_type(js, '$.lang'), 'NULL') <> 'NULL' AND json_type(js, '$.lang') <> 'VARCHAR'
+             THEN 'lang_not_string'
+"""
+
+PARSED_POSTS = f"""
 WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", "value" FROM post_log),
 d AS (SELECT *, CASE WHEN "value" IS NULL OR octet_length("value") = 0 THEN NULL
                      ELSE try(decode("value")) END AS s FROM m),
 j AS (SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) THEN s END AS js FROM d),
-t AS (SELECT *, json_type(js, '$.text') AS t_text, json_type(js, '$.user.screen_name') AS t_author,
-             json_type(js, '$.entities.hashtags') AS t_tags, json_type(js, '$.id') AS t_id,
-             json_type(js, '$.lang') AS t_lang FROM j),
 r AS (SELECT *, CASE
         WHEN "value" IS NULL OR octet_length("value") = 0 THEN 'empty'
         WHEN s IS NULL THEN 'not_utf8'
-        WHEN js IS NULL THEN 'invalid_json'
-        WHEN json_type(js) <> 'OBJECT' THEN 'not_object'
-        WHEN coalesce(t_text, 'NULL') = 'NULL' THEN 'missing_text'
-        WHEN t_text <> 'VARCHAR' THEN 'text_not_string'
-        WHEN coalesce(t_author, 'NULL') = 'NULL' THEN 'missing_screen_name'
-        WHEN t_author <> 'VARCHAR' THEN 'screen_name_not_string'
-        WHEN coalesce(t_tags, 'NULL') = 'NULL' THEN 'missing_hashtags'
-        WHEN t_tags <> 'ARRAY' THEN 'hashtags_not_array'
-        WHEN NOT coalesce(list_bool_and(list_transform(json_extract(js, '$.entities.hashtags[*]'),
-               lambda x: json_type(x) = 'OBJECT' AND coalesce(json_type(x, '$.text'), 'NULL') = 'VARCHAR')), true)
-             THEN 'bad_hashtag'
-        WHEN coalesce(t_id, 'NULL') <> 'NULL' AND t_id NOT IN ('BIGINT', 'UBIGINT') THEN 'id_not_integer'
-        WHEN coalesce(t_lang, 'NULL') <> 'NULL' AND t_lang <> 'VARCHAR' THEN 'lang_not_string'
-      END AS reason FROM t)
+        {_POST_CHECKS}
+      END AS reason FROM j)
 SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
        CASE WHEN reason = 'empty' THEN 'empty' WHEN reason IS NULL THEN 'ok' ELSE 'error' END AS status, reason,
        CASE WHEN reason IS NULL THEN CAST(json_extract(js, '$.id') AS BIGINT) END AS id,
@@ -243,6 +247,22 @@ SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp"
 FROM r
 """
 
+FEED_LINE_STATUS = f"""
+WITH j AS (SELECT stream_id, line_no, payload, CASE WHEN json_valid(payload) THEN payload END AS js FROM feed_lines),
+r AS (SELECT *, CASE {_POST_CHECKS} END AS reason FROM j)
+SELECT stream_id, line_no, CASE
+    WHEN regexp_full_match(payload, '[ \r\n]*') THEN 'keepalive'
+    WHEN reason IS NULL THEN 'post'
+    WHEN js IS NOT NULL AND json_type(js) = 'OBJECT'
+         AND json_type(js, '$.text') IS NULL AND json_type(js, '$.user') IS NULL
+         AND json_type(js, '$.entities') IS NULL
+         AND (json_type(js, '$.limit') IS NOT NULL OR json_type(js, '$.delete') IS NOT NULL
+              OR json_type(js, '$.scrub_geo') IS NOT NULL OR json_type(js, '$.warning') IS NOT NULL
+              OR json_type(js, '$.disconnect') IS NOT NULL) THEN 'notice'
+    ELSE 'error' END AS status
+FROM r
+"""
+
 TOP_WORDS = f"""
 WITH w AS (SELECT unnest(string_split(text, ' ')) AS word FROM ({PARSED_POSTS}) WHERE status = 'ok'),
 c AS (SELECT word, count(*) AS total FROM w GROUP BY word)
@@ -380,3 +400,23 @@ WITH h AS (SELECT date_trunc('hour', "timestamp") AS hour, lang FROM {_OK_POSTS}
 SELECT hour, lang, count(*) AS posts, count(*) / sum(count(*)) OVER (PARTITION BY hour) AS share
 FROM h GROUP BY hour, lang
 """
+
+_OFFSET_RANGES = """
+SELECT make_timestamp((epoch_us("timestamp") // 1000000 + 1) * 1000000) AS batch_time, topic, "partition",
+       min("offset") AS from_offset, max("offset") + 1 AS until_offset
+FROM post_log GROUP BY ALL
+"""
+
+FORMAT_LINES = f"""
+SELECT 'word' AS kind, CAST(NULL AS TIMESTAMP) AS "at", CAST(NULL AS INTEGER) AS "partition", rank,
+       word || ' (' || CAST(total AS VARCHAR) || ')' AS line FROM ({TOP_WORDS})
+UNION ALL
+SELECT metric, window_end, CAST(NULL AS INTEGER), CAST(NULL AS INTEGER),
+       CASE WHEN metric = 'sliding' THEN 'Num tweets: ' ELSE 'Tweets total (1-min rolling): ' END
+       || CAST(total AS VARCHAR) FROM ({UNION_COUNTS})
+UNION ALL
+SELECT 'offsets', batch_time, "partition", CAST(NULL AS INTEGER),
+       'Offset range: ' || topic || ' ' || CAST("partition" AS VARCHAR) || ' ' || CAST(from_offset AS VARCHAR) || ' '
+       || CAST(until_offset AS VARCHAR) FROM ({_OFFSET_RANGES})
+"""
+
