@@ -205,3 +205,10 @@ def test_created_outside_timestamp_range_is_an_error_row(spark):
     out = conform(spark, [rec(created=10**17), rec(created=-(10**17)), rec(created=253402300799999)])
     assert out[1].status == "error" and out[2].status == "error"
     assert out[3].status == "ok" and out[3].created.year == 9999
+
+
+def test_padding_and_trailing_text(spark):
+    out = conform(spark, ['\n\t {"event_id": "a", "event_record": {"is_awesome": true}}\r\n',
+                          '{"event_id": "a", "event_record": {"is_awesome": true}} trailing'])
+    assert out[1].status == "ok"
+    assert out[2].status == "error"

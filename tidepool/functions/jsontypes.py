@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+# The white space JSON allows between tokens.
+JSON_BLANKS = " \t\r\n"
 
 
 def parse(text: Column) -> Column:
@@ -93,8 +95,13 @@ def all_elements(arr: Column, predicate) -> Column:
 
 
 def looks_like_object(text: Column) -> Column:
-    """Cheap test that JSON text is an object (first non-blank character is a brace)."""
-    return F.ltrim(text).startswith("{")
+    """JSON text that is one object: first and last non-blank characters are braces.
+
+    Together with a successful parse this also rejects text after the object
+    (``{"a":1} x``), which the VARIANT parser would otherwise accept.
+    """
+    blank = F.lit(JSON_BLANKS)
+    return F.coalesce(F.ltrim(text, blank).startswith("{") & F.rtrim(text, blank).endswith("}"), F.lit(False))
 
 
 def bind(df: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:
