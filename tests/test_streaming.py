@@ -217,3 +217,17 @@ def test_live_feed_ingest_publishes_exactly_n(spark, scratch):
     out = spark.read.parquet(sink).collect()
     assert len(out) == 25
     assert all(r.key is None and b"python" in bytes(r.value) and r.topic == "twitter" for r in out)
+
+
+def test_live_trigger_runs_for_a_time_then_resumes(spark, scratch):
+    logs = os.path.join(scratch, "logs")
+    os.makedirs(logs)
+    land(logs, "post_log-000.parquet", post_rows(0, 25))
+    ckpt, sink = os.path.join(scratch, "ckpt"), os.path.join(scratch, "sink")
+    live = S.start_running_word_counts(spark, logs, ckpt, sink, available_now=False, processing_time="1 second")
+    live.processAllAvailable()
+    S.run_for(live, 1)
+    land(logs, "post_log-001.parquet", post_rows(25, 10))
+    S.run_to_end(S.start_running_word_counts(spark, logs, ckpt, sink))
+    final = {r.word: r.total for r in S.read_running_totals(spark, sink).collect()}
+    assert final == batch_totals(spark, logs)

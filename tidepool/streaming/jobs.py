@@ -76,12 +76,16 @@ def ok_post_stream(spark: SparkSession, log_folder: str, table: str = "post_log"
 
 def start_running_word_counts(spark: SparkSession, log_folder: str, checkpoint: str, sink: str,
                               table: str = "post_log", max_files_per_trigger: int | None = None,
-                              available_now: bool = True) -> StreamingQuery:
-    """Running total of every token, kept as streaming state; changed totals are written per batch."""
+                              available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Running total of every token, kept as streaming state; changed totals are written per batch.
+
+    ``processing_time`` (for example ``"1 second"``) runs it as a live job with
+    a fixed batch interval instead of draining the available input.
+    """
     words = split_words(ok_post_stream(spark, log_folder, table, max_files_per_trigger))
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
     return _start(totals, f"word_totals_{abs(hash(sink)) % 10**8}", checkpoint, idempotent_batch_writer(sink),
-                  available_now=available_now)
+                  available_now=available_now, processing_time=processing_time)
 
 
 def read_running_totals(spark: SparkSession, sink: str, key: str = "word") -> DataFrame:
@@ -112,6 +116,14 @@ def start_ingest_count(spark: SparkSession, log_folder: str, checkpoint: str, si
     return _start(totals, f"ingest_count_{abs(hash(sink)) % 10**8}", checkpoint, idempotent_batch_writer(sink))
 
 
+def run_for(query: StreamingQuery, seconds: float) -> None:
+    """Let a live query run for a fixed time, then stop it (its checkpoint keeps the progress)."""
+    query.awaitTermination(seconds)
+    query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query {query.name} failed: {query.exception()}")
+
+
 def run_to_end(*queries: StreamingQuery) -> None:
     """Wait for ``availableNow`` queries to drain their input, surfacing any failure."""
     for q in queries:
