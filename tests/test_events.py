@@ -212,3 +212,27 @@ def test_padding_and_trailing_text(spark):
                           '{"event_id": "a", "event_record": {"is_awesome": true}} trailing'])
     assert out[1].status == "ok"
     assert out[2].status == "error"
+
+
+def test_compact_json_laws_on_landed_records(spark, sf01):
+    from tidepool.plans import event_jobs
+
+    def no_constants(name):
+        raise ValueError(f"not JSON: {name}")
+
+    def strict(text):
+        return json.loads(text, object_pairs_hook=list, parse_constant=no_constants)
+
+    rows = {(r.file_name, r.line_no): r for r in event_jobs.compact_json(spark, sf01).collect()}
+    records = spark.read.parquet(f"{sf01}/event_files.parquet").select("file_name", "line_no", "record").collect()
+    assert len(rows) == len(records)
+    for rec_row in records:
+        out = rows[(rec_row.file_name, rec_row.line_no)]
+        try:
+            expected = strict(rec_row.record)
+        except ValueError:
+            assert out.compact is None and out.escaped is None
+            continue
+        assert strict(out.compact) == expected
+        assert json.loads('"' + out.escaped + '"') == out.compact
+        assert not any(ch in out.compact for ch in "\n\t")
