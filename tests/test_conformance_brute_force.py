@@ -78,3 +78,58 @@ def test_conform_matches_python_reading(spark, data_root, scale):
             assert (row.event_id, kids, row.event_parent_id, row.is_awesome, row.some_array, row.created) == fields
         else:
             assert row.reason and row.event_id is None
+
+
+def _wrapped(value, branch, check):
+    return value is None or (isinstance(value, dict) and list(value) == [branch] and check(value[branch]))
+
+
+def avro_json_event(value):
+    """Event fields of an Avro-JSON record value, or None when it does not decode."""
+    if not isinstance(value, dict):
+        return None
+    needed = ("children", "event_id", "event_parent_id", "event_record", "some_array", "created")
+    if any(k not in value for k in needed):
+        return None
+    children, rec = value["children"], value["event_record"]
+    ok = (_wrapped(children, "array", lambda a: isinstance(a, list) and all(
+              isinstance(c, dict) and is_str(c.get("key")) and is_str(c.get("value")) for c in a))
+          and is_str(value["event_id"])
+          and _wrapped(value["event_parent_id"], "string", is_str)
+          and isinstance(rec, dict) and isinstance(rec.get("is_awesome"), bool)
+          and _wrapped(value["some_array"], "array", lambda a: isinstance(a, list) and all(is_str(x) for x in a))
+          and _wrapped(value["created"], "long", is_int))
+    if not ok:
+        return None
+    created = None if value["created"] is None else value["created"]["long"]
+    return (value["event_id"],
+            None if children is None else [(c["key"], c["value"]) for c in children["array"]],
+            None if value["event_parent_id"] is None else value["event_parent_id"]["string"],
+            rec["is_awesome"], None if value["some_array"] is None else value["some_array"]["array"],
+            None if created is None else EPOCH + dt.timedelta(milliseconds=created))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_avro_json_matches_python_reading(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    got = {(r.request_id, r.record_index): r for r in event_jobs.events_from_avro_json(spark, folder).collect()}
+    expect = {}
+    for req in spark.read.parquet(f"{folder}/proxy_requests.parquet").select("request_id", "body").collect():
+        try:
+            body = json.loads(req.body, object_pairs_hook=_pairs, parse_constant=_constant)
+        except (ValueError, RecursionError):
+            body = None
+        if not isinstance(body, dict) or not isinstance(body.get("records"), list):
+            expect[(req.request_id, None)] = None
+            continue
+        for i, rec in enumerate(body["records"]):
+            expect[(req.request_id, i)] = avro_json_event(rec.get("value") if isinstance(rec, dict) else None)
+    assert set(got) == set(expect)
+    for key, fields in expect.items():
+        row = got[key]
+        if fields is None:
+            assert row.status == "error" and row.reason, key
+        else:
+            kids = None if row.children is None else [(c.key, c.value) for c in row.children]
+            assert row.status == "ok", key
+            assert (row.event_id, kids, row.event_parent_id, row.is_awesome, row.some_array, row.created) == fields
