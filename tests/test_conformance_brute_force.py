@@ -133,3 +133,51 @@ def test_avro_json_matches_python_reading(spark, data_root, scale):
             kids = None if row.children is None else [(c.key, c.value) for c in row.children]
             assert row.status == "ok", key
             assert (row.event_id, kids, row.event_parent_id, row.is_awesome, row.some_array, row.created) == fields
+
+
+def accepted_records(content_type, text):
+    """Records a proxy request publishes: all of them when the whole request is valid, else none."""
+    if content_type != "application/vnd.kafka.avro.v2+json":
+        return []
+    try:
+        body = json.loads(text, object_pairs_hook=_pairs, parse_constant=_constant)
+    except (ValueError, RecursionError):
+        return []
+    if not isinstance(body, dict) or not (is_int(body.get("value_schema_id")) and body["value_schema_id"] == 2):
+        return []
+    if "key_schema_id" in body:
+        key_ok = is_int(body["key_schema_id"]) and body["key_schema_id"] == 1
+    else:
+        try:
+            key_ok = is_str(body.get("key_schema")) and json.loads(body["key_schema"]) == {"type": "string"}
+        except ValueError:
+            key_ok = False
+    records = body.get("records")
+    if not key_ok or not isinstance(records, list):
+        return []
+    out = []
+    for i, rec in enumerate(records):
+        if not isinstance(rec, dict) or not is_str(rec.get("key")):
+            return []
+        fields = avro_json_event(rec.get("value"))
+        if fields is None:
+            return []
+        out.append((i, rec["key"], fields[0]))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_proxy_publish_matches_python_reading(spark, data_root, scale):
+    from tidepool.functions import avro as A
+    folder = os.path.join(data_root, scale)
+    got = {(r.request_id, r.record_index): r for r in event_jobs.proxy_publish_job(spark, folder).collect()}
+    expect = {}
+    for req in spark.read.parquet(f"{folder}/proxy_requests.parquet").collect():
+        for i, key, event_id in accepted_records(req.content_type, req.body):
+            expect[(req.request_id, i)] = (key, event_id)
+    assert set(got) == set(expect)
+    for k, (key, event_id) in expect.items():
+        row = got[k]
+        problem, sid, body = A.split_header(bytes(row.key))
+        assert problem is None and sid == 1 and A.decode(body, {"type": "string"}) == key
+        assert row.event_id == event_id
