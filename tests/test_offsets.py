@@ -1,4 +1,4 @@
-"""Offsets and log housekeeping against brute force on built logs, and against reference SQL on landed tables."""
+"""Offsets and log housekeeping against brute force on built logs, and against DuckDB SQL on landed tables."""
 
 from __future__ import annotations
 
@@ -99,7 +99,7 @@ def test_compaction_keeps_latest_and_drops_deletions(spark):
     assert got == [(0, 2, b"b"), (0, 5, b""), (1, 1, b"p1")]
 
 
-REFERENCE = [
+SQL_CHECKS = [
     ("topic_subscribe", log_jobs.topic_subscribe, log_jobs.TOPIC_SUBSCRIBE_EVENT),
     ("topic_scan", log_jobs.topic_scan, log_jobs.TOPIC_SCAN_TWITTER),
     ("replay_head", log_jobs.replay_head, log_jobs.REPLAY_HEAD_TWITTER),
@@ -134,8 +134,8 @@ def normalise(rows):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,query,sql", REFERENCE, ids=[r[0] for r in REFERENCE])
-def test_matches_reference_sql(spark, data_root, scale, name, query, sql):
+@pytest.mark.parametrize("name,query,sql", SQL_CHECKS, ids=[r[0] for r in SQL_CHECKS])
+def test_matches_duckdb_sql(spark, data_root, scale, name, query, sql):
     folder = os.path.join(data_root, scale)
     if not os.path.isdir(folder):
         pytest.skip(f"no {scale} tables")

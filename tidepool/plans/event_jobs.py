@@ -276,7 +276,7 @@ def feed_ingest_job(spark: SparkSession, base_dir: str, terms: Iterable[str] = (
     return spark.read.parquet(out_dir).select(F.col("seq").cast(T.IntegerType()), "stream_id", "line_no", "value")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for
+# DuckDB SQL (tables registered as views under their names) for
 # schema_id_usage; the test suite compares it with the query.
 SCHEMA_ID_USAGE = """
 SELECT topic, "partition",

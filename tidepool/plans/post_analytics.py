@@ -203,7 +203,7 @@ def format_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.format_lines(top, union, ranges)
 
 
-# Reference SQL (DuckDB, landed tables registered as views under their names)
+# DuckDB SQL (landed tables registered as views under their names)
 # stating what the post queries return; the test suite compares them. The
 # checks run in the same order as the parser's, so reasons match too.
 
