@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pyarrow as pa
@@ -231,3 +232,32 @@ def test_live_trigger_runs_for_a_time_then_resumes(spark, scratch):
     S.run_to_end(S.start_running_word_counts(spark, logs, ckpt, sink))
     final = {r.word: r.total for r in S.read_running_totals(spark, sink).collect()}
     assert final == batch_totals(spark, logs)
+
+
+def test_per_batch_sql_on_a_stream(spark, scratch):
+    from tidepool.operators.batchsql import batch_sql_writer
+    from tidepool.streaming.sinks import idempotent_batch_writer, read_batches
+    logs = os.path.join(scratch, "logs")
+    os.makedirs(logs)
+    land(logs, "post_log-000.parquet", post_rows(0, 40))
+    tagged = S.ok_post_stream(spark, logs).select(
+        counts.batch_end(F.col("timestamp")).alias("batch_time"), F.explode("hashtags").alias("word"))
+    sink = os.path.join(scratch, "sink")
+    q = (tagged.writeStream.foreachBatch(batch_sql_writer(
+            "SELECT word, COUNT(1) AS total FROM words GROUP BY word", idempotent_batch_writer(sink)))
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    S.run_to_end(q)
+    got = sorted(tuple(r) for r in read_batches(spark, sink).select("batch_time", "word", "total").collect())
+    log = spark.read.parquet(os.path.join(logs, "post_log-000.parquet"))
+    ok = P.ok_posts(P.parse_posts(log.dropDuplicates(["topic", "partition", "offset"])))
+    assert got == sorted(tuple(r) for r in counts.batch_hashtag_counts(ok).collect())
+
+
+def test_kafka_options():
+    from tidepool.sources.log import kafka_stream_options
+    sub = kafka_stream_options("broker:9092", topics="twitter,event")
+    assert sub == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "twitter,event",
+                   "startingOffsets": "earliest"}
+    assign = kafka_stream_options("broker:9092", offsets={"twitter": {0: 5, 2: 0}})
+    assert json.loads(assign["assign"]) == {"twitter": [0, 2]}
+    assert json.loads(assign["startingOffsets"]) == {"twitter": {"0": 5, "2": 0}}

@@ -28,10 +28,6 @@ def write_topic_folder(messages: DataFrame, folder: str, mode: str = "append",
     out.write.mode(mode).partitionBy("topic", "partition").parquet(folder)
 
 
-def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder)
-
-
 def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str | None = None) -> None:
     """Publish (key, value[, topic, partition]) rows to Kafka with Spark's Kafka sink."""
     writer = messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
