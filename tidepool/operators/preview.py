@@ -8,9 +8,9 @@ b' <= b, keeping each word's largest total. That "top k of a union" is
 associative, which makes it a parallel prefix scan:
 
 1. U(b) per batch, from running totals per word (distributed window + group limit).
-2. A top-k summary per minute block and per hour; each block gets a carry-in,
+2. A top-k summary per hour block and per day; each block gets a carry-in,
    the top k of everything before it, by spreading summaries forward
-   (hour -> later hours, minute -> later minutes of its hour).
+   (day -> later days, hour -> later hours of its day).
 3. Within a block, a short ordered scan in Arrow batches (at most k rows per
    batch second plus the carry-in) emits the head for each batch.
 
@@ -25,9 +25,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.operators.counts import HOUR_US, MINUTE_US, top_k_per_group, utc_floor
+from tidepool.operators.counts import HOUR_US, top_k_per_group, utc_floor
 from tidepool.session import checkpoint_root, ship_package
 
+DAY_US = 24 * HOUR_US
+
 HEAD_SCHEMA = T.StructType([
     T.StructField("batch_time", T.TimestampType()), T.StructField("rank", T.IntegerType()),
     T.StructField("word", T.StringType()), T.StructField("total", T.LongType()),
@@ -70,38 +72,41 @@ def running_heads(batch_counts: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` running totals after each batch: batch_time, rank, word, total.
 
     ``batch_counts`` has one row per (batch_time, word) with that batch's ``total``.
+    Blocks are hours inside days: a block's scan reads at most ``k`` rows per
+    batch second of that hour plus its carry-in.
     """
     per_word = Window.partitionBy("word").orderBy("batch_time").rowsBetween(Window.unboundedPreceding, 0)
     running = batch_counts.select("batch_time", "word", F.sum("total").over(per_word).alias("total"))
     updated = _top_k(running, "batch_time", k)
-    updated = updated.withColumn("minute", utc_floor(F.col("batch_time"), MINUTE_US)).withColumn(
-        "hour", utc_floor(F.col("batch_time"), HOUR_US))
+    updated = updated.withColumn("block", utc_floor(F.col("batch_time"), HOUR_US)).withColumn(
+        "day", utc_floor(F.col("batch_time"), DAY_US))
     # At most k rows per batch: every later step reads this small table, so it is
     # written once (which also cuts the lineage back to the raw log).
     checkpoint_root(batch_counts.sparkSession)
     updated = updated.checkpoint(eager=True)
-    minute_sum = _top_k(updated, "minute", k).withColumn("hour", utc_floor(F.col("minute"), HOUR_US))
-    hour_sum = _top_k(minute_sum, "hour", k)
-    last_hour = hour_sum.agg(F.max("hour")).scalar()
-    hour_fwd = hour_sum.filter(F.col("hour") < last_hour).select(
-        F.explode(F.sequence(F.col("hour") + F.expr("INTERVAL 1 HOUR"), last_hour, F.expr("INTERVAL 1 HOUR")))
-        .alias("hour"), "word", "total")
-    hour_carry = _top_k(hour_fwd, "hour", k)
-    minute_from_hour = hour_carry.select(
-        F.explode(F.sequence(F.col("hour"), F.col("hour") + F.expr("INTERVAL 59 MINUTES"),
-                             F.expr("INTERVAL 1 MINUTE"))).alias("minute"), "word", "total")
-    minute_fwd = minute_sum.filter(F.col("minute") < F.col("hour") + F.expr("INTERVAL 59 MINUTES")).select(
-        F.explode(F.sequence(F.col("minute") + F.expr("INTERVAL 1 MINUTE"),
-                             F.col("hour") + F.expr("INTERVAL 59 MINUTES"),
-                             F.expr("INTERVAL 1 MINUTE"))).alias("minute"), "word", "total")
-    carry = _top_k(minute_from_hour.unionByName(minute_fwd), "minute", k)
-    busy = updated.select("minute").distinct()
-    carry = carry.join(busy, "minute", "left_semi")
-    rows = (carry.select("minute", F.lit(None).cast(T.TimestampType()).alias("batch_time"), "word", "total",
+    block_sum = _top_k(updated, "block", k).withColumn("day", utc_floor(F.col("block"), DAY_US))
+    day_sum = _top_k(block_sum, "day", k)
+    last_day = day_sum.agg(F.max("day")).scalar()
+    one_day, one_hour = F.expr("INTERVAL 1 DAY"), F.expr("INTERVAL 1 HOUR")
+    last_hour_of_day = F.col("day") + F.expr("INTERVAL 23 HOURS")
+    # Carry-in of a day: the top k of all earlier days.
+    day_fwd = day_sum.filter(F.col("day") < last_day).select(
+        F.explode(F.sequence(F.col("day") + one_day, last_day, one_day)).alias("day"), "word", "total")
+    day_carry = _top_k(day_fwd, "day", k)
+    # Carry-in of an hour: its day's carry-in and the earlier hours of the same day.
+    from_day = day_carry.select(F.explode(F.sequence(F.col("day"), last_hour_of_day, one_hour)).alias("block"),
+                                "word", "total")
+    within_day = block_sum.filter(F.col("block") < last_hour_of_day).select(
+        F.explode(F.sequence(F.col("block") + one_hour, last_hour_of_day, one_hour)).alias("block"),
+        "word", "total")
+    carry = _top_k(from_day.unionByName(within_day), "block", k)
+    busy = updated.select("block").distinct()
+    carry = carry.join(busy, "block", "left_semi")
+    rows = (carry.select("block", F.lit(None).cast(T.TimestampType()).alias("batch_time"), "word", "total",
                          F.lit(0).alias("kind"))
-            .unionByName(updated.select("minute", "batch_time", "word", "total", F.lit(1).alias("kind"))))
+            .unionByName(updated.select("block", "batch_time", "word", "total", F.lit(1).alias("kind"))))
     ship_package(batch_counts.sparkSession)
-    return rows.groupBy("minute").applyInPandas(_scan_block(k), HEAD_SCHEMA)
+    return rows.groupBy("block").applyInPandas(_scan_block(k), HEAD_SCHEMA)
 
 
 def console_preview(batch_counts: DataFrame, k: int = 10) -> DataFrame:
