@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.operators import counts, posts, windows
+from tidepool.operators import counts, posts, sessions, windows
 from tidepool.sources.log import read_table
 from tidepool.schemas import COORDINATES
 
@@ -420,3 +420,18 @@ SELECT 'offsets', batch_time, "partition", CAST(NULL AS INTEGER),
        || CAST(until_offset AS VARCHAR) FROM ({_OFFSET_RANGES})
 """
 
+
+
+def author_activity_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 300) -> DataFrame:
+    """Posting sessions per author: runs of posts with no silence of ``gap_seconds`` or more."""
+    return sessions.author_activity_sessions(ok_posts(spark, base_dir, ["author"]), gap_seconds)
+
+
+AUTHOR_ACTIVITY_SESSIONS = f"""
+WITH p AS (SELECT author, "timestamp" AS ts FROM {_OK_POSTS}),
+f AS (SELECT author, ts, lag(ts) OVER (PARTITION BY author ORDER BY ts) AS prev FROM p),
+g AS (SELECT author, ts, sum(CASE WHEN ts IS NULL OR prev IS NULL OR epoch_us(ts) - epoch_us(prev) >= 300000000
+                                  THEN 1 ELSE 0 END)
+                          OVER (PARTITION BY author ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT author, min(ts) AS session_start, max(ts) AS session_end, count(*) AS posts FROM g GROUP BY author, sid
+"""
