@@ -55,3 +55,20 @@ def test_child_key_variants_match_decoder(spark, sf01):
             messages[key].add((partition, offset))
     got = {r.key: (r.spellings, r.occurrences, r.messages) for r in event_jobs.child_key_variants(spark, sf01).collect()}
     assert got == {k: (sorted(spellings[k]), occurrences[k], len(messages[k])) for k in spellings}
+
+
+def test_event_versions_diff_pairs_consecutive_versions(spark, sf01):
+    payload = ["children", "event_parent_id", "is_awesome", "some_array", "created"]
+    decoded = [r.asDict(recursive=True) for r in event_jobs.events_from_avro(spark, sf01).collect() if r.status == "ok"]
+    by_id = defaultdict(list)
+    for r in decoded:
+        by_id[r["event_id"]].append(r)
+    expect = set()
+    for eid, versions in by_id.items():
+        versions.sort(key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
+        for prev, cur in zip([None, *versions], versions):
+            changed = None if prev is None else tuple(c for c in payload if cur[c] != prev[c])
+            expect.add((eid, cur["partition"], cur["offset"], prev and prev["offset"], changed))
+    got = {(r.event_id, r.partition, r.offset, r.previous_offset, None if r.changed is None else tuple(r.changed))
+           for r in event_jobs.event_versions_diff(spark, sf01).collect()}
+    assert got == expect and len(expect) == len(decoded)

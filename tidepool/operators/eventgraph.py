@@ -9,7 +9,7 @@ distance, so a chain of length d takes about log2(d) rounds of distributed joins
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,3 +121,45 @@ def tree_roots(events: DataFrame, checkpoint=None) -> DataFrame:
         F.when(cyclic, F.lit(None)).otherwise(F.col("dist")).cast(T.IntegerType()).alias("depth"),
         F.when(cyclic, F.lit(None)).otherwise(F.col("missing")).cast(T.BooleanType()).alias("parent_missing"),
         cyclic.alias("cyclic"))
+
+
+def version_changes(decoded: DataFrame, block_us: int = 60_000_000) -> DataFrame:
+    """Each ok version of an event with the payload fields changed since its previous version.
+
+    Versions of one id are ordered by (timestamp, partition, offset), the order
+    the merged table uses. ``changed`` lists the payload fields whose values
+    differ (null-safe) from the previous version, in schema order; it is null
+    for an id's first version. Deletions are not versions and are skipped.
+
+    One id may be re-published very often, so versions are paired within
+    (id, UTC minute) blocks; the first version of a block takes its predecessor
+    from a per-(id, block) summary of each block's latest version, which holds
+    one row per id and active minute whatever the publishing rate.
+    """
+    from tidepool.operators.counts import utc_floor
+
+    order = ["timestamp", "partition", "offset"]
+    versions = decoded.filter(F.col("status") == "ok").select(
+        "event_id", *order, *_PAYLOAD, utc_floor(F.col("timestamp"), block_us).alias("block"))
+    snapshot = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in _PAYLOAD])
+
+    in_block = Window.partitionBy("event_id", "block").orderBy(*order)
+    paired = (versions.withColumn("prev", F.lag(snapshot).over(in_block))
+              .withColumn("is_last", F.lead(F.lit(True)).over(in_block).isNull()))
+
+    # Each block's last version, read off the same window: the decoded log is shuffled once.
+    latest = paired.filter(F.col("is_last")).select("event_id", "block", snapshot.alias("last"))
+    along_id = Window.partitionBy("event_id").orderBy(F.col("block").asc_nulls_first())
+    before_block = latest.select("event_id", "block", F.lag("last").over(along_id).alias("before"))
+
+    firsts = paired.filter(F.col("prev").isNull()).drop("prev", "is_last").join(
+        before_block, ["event_id", "block"], "left").withColumnRenamed("before", "prev")
+    rest = paired.filter(F.col("prev").isNotNull()).drop("is_last")
+    both = rest.unionByName(firsts)
+
+    changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev.{c}")), F.lit(c)) for c in _PAYLOAD]),
+                       lambda name: name.isNotNull())
+    return both.select("event_id", *order,
+                       F.col("prev.partition").alias("previous_partition"),
+                       F.col("prev.offset").alias("previous_offset"),
+                       F.when(F.col("prev").isNotNull(), changed).alias("changed"))

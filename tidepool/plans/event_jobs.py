@@ -291,3 +291,15 @@ FROM (SELECT DISTINCT * FROM event_log) GROUP BY ALL
 def child_key_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Child keys grouped by normalised form, with the spellings seen."""
     return E.child_key_variants(decoded_events(spark, base_dir))
+
+
+def event_versions_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per event id, the fields changed between consecutive versions of a re-published event.
+
+    The decoded versions are read by three branches (pairs within a block, the
+    block's first version, each block's latest); they are written once under the
+    session's checkpoint folder so the log is decoded once.
+    """
+    decoded = decoded_events(spark, base_dir)
+    versions = decoded.filter(F.col("status") == "ok").select(*COORDINATES, "timestamp", "status", *EVENT_COLUMNS)
+    return G.version_changes(versions.checkpoint(eager=True))
