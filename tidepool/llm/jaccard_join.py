@@ -6,9 +6,10 @@ n-grams first; linked sets then share an n-gram within short prefixes of that
 order. Sets are joined on prefix n-grams, candidates pass length, positional and
 suffix filters, and the intersection of those left is counted once per pair.
 
-Copies (equal sets) are collapsed before the join. Sets that already hang
-together are not compared again, so a group of n copies that differ a little costs
-about n comparisons and not n squared, while every link between two groups is found.
+Copies (equal sets) are collapsed before the join. Where many sets share an n-gram,
+those that already hang together are not compared again, so a group of n copies that
+differ a little costs about n comparisons and not n squared, while every link between
+two groups is found.
 """
 
 from __future__ import annotations
@@ -25,12 +26,16 @@ from tidepool.llm.textbytes import SPACES, blocks, shingle_hashes, word_hashes
 from tidepool.session import ship_package
 
 #: Counters for n-gram frequency. They only choose the order of n-grams, never the result.
-COUNTERS = 1 << 16
+COUNTER_BITS = 18
 
 #: Slots into which a set is split for the suffix filter.
 SLOTS = 128
 
-#: Rounds that compare each set with one member of each n-gram's group only.
+#: An n-gram's group of up to this many sets is paired outright; a larger one first
+#: compares every set with one member, so that near copies come together cheaply.
+SMALL_GROUP = 40
+
+#: Rounds that compare the sets of a large group with one member only.
 HUB_ROUNDS = 2
 
 
@@ -51,20 +56,31 @@ def _digest(grams: np.ndarray) -> int:
     return int((grams * (grams | np.uint64(1))).sum(dtype=np.uint64).view(np.int64))
 
 
+def _counter(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
 def _digests(size: int):
-    """Per text its id, set size and set digest; per task how many n-grams fell on each counter."""
+    """Per text its id, set size, set digest and the numbers of n-grams per slot; per task
+    how many n-grams fell on each counter."""
+    names = ["id", "n", "digest", "slots", "counter"]
+
     def run(batches):
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
             n, digest = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+            slots = np.zeros((len(batch), SLOTS), np.int32)
             for row, grams in _sets(batch.column(1), size):
                 n[row], digest[row] = len(grams), _digest(grams)
-                counts += np.bincount((grams >> np.uint64(48)).astype(np.int64), minlength=COUNTERS)
-            nothing = pa.nulls(len(batch), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(digest), nothing], ["id", "n", "digest", "counter"])
+                slots[row] = np.bincount((grams >> np.uint64(20)).astype(np.int64) % SLOTS, minlength=SLOTS)
+                np.add.at(counts, _counter(grams), 1)
+            rows = pa.ListArray.from_arrays(np.arange(0, slots.size + 1, SLOTS, dtype=np.int32), slots.ravel())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(n), pa.array(digest), rows, pa.nulls(len(batch), pa.int64())], names)
         used = np.flatnonzero(counts)
         nothing = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_arrays([nothing, pa.array(counts[used]), nothing, pa.array(used)], ["id", "n", "digest", "counter"])
+        yield pa.RecordBatch.from_arrays(
+            [nothing, pa.array(counts[used]), nothing, pa.nulls(len(used), pa.list_(pa.int32())), pa.array(used)], names)
     return run
 
 
@@ -85,7 +101,7 @@ def _prefixes(size: int, percent: int, frequency):
                 if (digest, n) in seen:
                     continue
                 seen.add((digest, n))
-                counter = (grams >> np.uint64(48)).astype(np.int64)
+                counter = _counter(grams)
                 keys = level[counter] | (grams & np.uint64((1 << 52) - 1))
                 keep = n - -(-percent * n // 100) + 1
                 order = np.argsort(keys)[:keep]
@@ -112,14 +128,13 @@ def _entries(found):
 
 
 def _whole_sets(size: int):
-    """The n-grams of each text, with how many fall in each slot."""
+    """The digest and n-grams of each text."""
     def run(batches):
         for batch in batches:
             for _, grams in _sets(batch.column(0), size):
-                slots = np.bincount((grams >> np.uint64(20)).astype(np.int64) % SLOTS, minlength=SLOTS)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([_digest(grams)], pa.int64()), pa.array([grams.view(np.int64)], pa.list_(pa.int64())),
-                    pa.array([slots.astype(np.int32)], pa.list_(pa.int32()))], ["digest", "grams", "slots"])
+                    pa.array([_digest(grams)], pa.int64()), pa.array([grams.view(np.int64)], pa.list_(pa.int64()))],
+                    ["digest", "grams"])
     return run
 
 
@@ -158,31 +173,44 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text
     spark = documents.sparkSession
     ship_package(spark)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    read = stored(texts.mapInArrow(_digests(size), "id long, n long, digest long, counter long"), "digests")
+    read = stored(texts.mapInArrow(
+        _digests(size), "id long, n long, digest long, slots array<int>, counter long"), "digests")
     sets = read.filter("counter is null").select("id", "n", "digest")
 
     counted = read.filter("counter is not null").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
     counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
     frequency = spark.sparkContext.broadcast(counts)
 
     entries = texts.select("text").mapInArrow(
         _prefixes(size, percent, frequency), "gram long, digest long, n int, place int, spread int")
     together = F.count("*").over(Window.partitionBy("gram", "spread"))
-    shared = stored(entries.withColumn("members", together).filter("members > 1 or spread > 0").drop("members", "spread"), "prefixes")
-
-    wanted = sets.join(shared.select("digest").distinct(), "digest").groupBy("digest").agg(F.min("id").alias("holder"))
-    wanted = wanted.select("holder").distinct()
-    bodies = texts.join(wanted, F.col("id").eqNullSafe(F.col("holder")), "left_semi").select("text").mapInArrow(
-        _whole_sets(size), "digest long, grams array<long>, slots array<int>")
-    bodies = stored(bodies, "sets")
-
-    links = roots = None
-    for step in range(HUB_ROUNDS + 1):
-        found = stored(_links(_candidates(shared, roots, percent, step), bodies, percent), "found")
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
+    large = (F.col("spread") > 0) | (F.col("members") > SMALL_GROUP)
+    shared = stored(entries.withColumn("members", together).filter("members > 1 or spread > 0").select(
+        "gram", "digest", "n", "place", large.alias("large")), "prefixes")
+
+    slots = read.filter("n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("slots", True).alias("slots"))
+    small, large = shared.filter("not large"), shared.filter("large")
+    near = stored(_bounded(_all_pairs(small, percent), slots, percent), "near")
+
+    wanted = near.select(F.col("a").alias("digest")).union(near.select("b")).union(large.select("digest")).distinct()
+    wanted = slots.select("digest", F.col("id").alias("holder")).join(wanted, "digest").select("holder").distinct()
+    bodies = stored(texts.join(wanted, F.col("id").eqNullSafe(F.col("holder")), "left_semi").select("text").mapInArrow(
+        _whole_sets(size), "digest long, grams array<long>"), "sets")
+
+    links = _links(near, bodies, percent)
+    if large.isEmpty():
+        roots = connected(links)
+    else:
+        links = stored(links, "found")
+        for step in range(HUB_ROUNDS + 1):
             roots = connected(links)
+            placed = large.join(roots, F.col("digest") == F.col("node"), "left").select(
+                *large.columns, F.coalesce("root", "digest").alias("root"))
+            pairs = _hub_pairs(placed, percent, step) if step < HUB_ROUNDS else _all_pairs(placed, percent)
+            near = stored(_bounded(pairs, slots, percent), "near")
+            links = links.union(stored(_links(near, bodies, percent), "found"))
+        roots = connected(links)
     root = F.coalesce("root", "digest")
     placed = sets.filter("n > 0").join(roots, F.col("digest") == F.col("node"), "left").select("id", "n", root.alias("root"))
     smallest = placed.groupBy("root").agg(F.min("id").alias("component_id"))
@@ -191,43 +219,53 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text
     return out.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id")
 
 
-def _candidates(shared: DataFrame, roots: DataFrame | None, percent: int, step: int) -> DataFrame:
-    """Pairs of sets that share a prefix n-gram, are not in one group yet and pass the
-    length and positional filters. In the first rounds each set meets only one member of
-    each n-gram's group; the last round pairs all groups that are still apart."""
-    if roots is None:
-        placed = shared.withColumn("root", F.col("digest"))
-    else:
-        placed = shared.join(roots, F.col("digest") == F.col("node"), "left").select(
-            *shared.columns, F.coalesce("root", "digest").alias("root"))
-    other = placed.select("gram", *(F.col(c).alias(f"{c}_2") for c in ("digest", "n", "place", "root")))
-    if step < HUB_ROUNDS:
-        first = F.struct(F.xxhash64("digest_2", F.lit(step)), "digest_2", "n_2", "place_2", "root_2")
-        other = other.groupBy("gram").agg(F.min(first).alias("hub")).select("gram", "hub.*").drop("col1")
-        apart = F.col("root") != F.col("root_2")
-    else:
-        mixed = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("gram")
-        other, placed = other.join(mixed, "gram"), placed.join(mixed, "gram")
-        apart = F.col("root") < F.col("root_2")
+def _pairs(left: DataFrame, right: DataFrame, apart, percent: int) -> DataFrame:
+    """Pairs of sets with a common prefix n-gram that pass the length and positional filters."""
     rest = F.least(F.col("n") - F.col("place"), F.col("n_2") - F.col("place_2"))
-    return placed.join(other, "gram").filter(
+    return left.join(right, "gram").filter(
         apart
         & (100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2"))
         & ((100 + percent) * rest >= percent * (F.col("n") + F.col("n_2")))
     ).select(F.least("digest", "digest_2").alias("a"), F.greatest("digest", "digest_2").alias("b")).distinct()
 
 
-def _links(pairs: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
-    """The pairs that reach the similarity: first bounded by their slots, then counted."""
-    def with_both(pairs, column):
-        left = bodies.select(F.col("digest").alias("a"), F.col(column).alias("x"))
-        right = bodies.select(F.col("digest").alias("b"), F.col(column).alias("y"))
-        return pairs.join(left, "a").join(right, "b")
+def _renamed(entries: DataFrame) -> DataFrame:
+    return entries.select("gram", *(F.col(c).alias(f"{c}_2") for c in entries.columns if c != "gram"))
+
 
+def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs within an n-gram's group, or all pairs across roots where the entries have one."""
+    if "root" not in entries.columns:
+        return _pairs(entries, _renamed(entries), F.col("digest") < F.col("digest_2"), percent)
+    mixed = entries.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    entries = entries.join(mixed.select("gram"), "gram", "left_semi")
+    return _pairs(entries, _renamed(entries), F.col("root") < F.col("root_2"), percent)
+
+
+def _hub_pairs(entries: DataFrame, percent: int, step: int) -> DataFrame:
+    """Each set with one set of each n-gram's group, another one in each step."""
+    other = _renamed(entries)
+    first = F.struct(F.xxhash64("digest_2", F.lit(step)).alias("rank"), *(c for c in other.columns if c != "gram"))
+    hubs = other.groupBy("gram").agg(F.min(first).alias("hub")).select("gram", "hub.*").drop("rank")
+    return _pairs(entries, hubs, F.col("root") != F.col("root_2"), percent)
+
+
+def _bounded(pairs: DataFrame, slots: DataFrame, percent: int) -> DataFrame:
+    """The suffix filter: two sets share at most the smaller of their counts in every slot."""
     total = lambda c: F.aggregate(c, F.lit(0), lambda s, x: s + x)
     most = total(F.zip_with("x", "y", lambda x, y: F.least(x, y)))
-    near = with_both(pairs, "slots").filter(
+    return _with_both(pairs, slots, "slots").filter(
         (100 + percent) * most >= percent * (total(F.col("x")) + total(F.col("y")))).select("a", "b")
+
+
+def _links(pairs: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
+    """The pairs that reach the similarity, by the size of their intersection."""
     common = F.size(F.array_intersect("x", "y"))
-    return with_both(near, "grams").filter(
+    return _with_both(pairs, bodies, "grams").filter(
         (100 + percent) * common >= percent * (F.size("x") + F.size("y"))).select("a", "b")
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    left = sets.select(F.col("digest").alias("a"), F.col(column).alias("x"))
+    right = sets.select(F.col("digest").alias("b"), F.col(column).alias("y"))
+    return pairs.join(left, "a").join(right, "b")

@@ -2,15 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidepool.llm import jaccard_join
+from tidepool.llm import byte_shards, jaccard_join, source_mix, string_kernel, toxicity
+from tidepool.llm.staging import running_totals, stored
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """A quarter of the documents, by a checksum of their id, on which no model is fitted."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shingle count and near-duplicate group (five-word shingles, similarity 0.75)."""
     return jaccard_join.near_duplicate_classes(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document, with a model fitted on documents that are not held out."""
+    documents = table(spark, folder, "documents")
+    model = string_kernel.fit(documents.filter(~held_out()))
+    found = string_kernel.language_of(model, F.col("text"))
+    return documents.select("doc_id", held_out().alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from confirmed toxic ones that are not held out."""
+    documents = table(spark, folder, "documents")
+    model = toxicity.fit(documents, table(spark, folder, "labels").filter(~held_out()))
+    scored = documents.select("doc_id", held_out().alias("held_out"), toxicity.toxicity_of(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def mixed_document_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of one and a half times all documents takes from each of them.
+
+    Sources weigh 3, 1, 2, 3, 1, 2, ... in the order of their names.
+    """
+    sizes = stored(table(spark, folder, "documents").select(
+        F.col("doc_id").alias("id"), "source", source_mix.word_count(F.col("text")).alias("size")), "words")
+    targets = weighted_sources(sizes, 1.5)
+    taken = source_mix.mix_sources(sizes, targets, block_words=64).groupBy("id").agg(F.sum("words").alias("taken"))
+    return sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).join(taken, "id", "left").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def weighted_sources(sizes: DataFrame, share: float) -> DataFrame:
+    """Targets of all sources, which weigh 3, 1 and 2 in turn by name, null last."""
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("one", F.lit(1))
+    ranked = running_totals(sources, [F.col("source").asc_nulls_last()], {"rank": "one"}, "sources")
+    weight = F.element_at(F.array(*map(F.lit, (3, 1, 2))), (F.col("rank") % 3 + 1).cast("int"))
+    return stored(source_mix.source_targets(stored(ranked.select("source", "source_size", weight.alias("weight")), "weights"), share), "targets")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 contiguous shards of nearly equal size: UTF-8 bytes and 8 more for each document."""
+    return sharded(table(spark, folder, "documents"))
+
+
+def sharded(documents: DataFrame, shards: int = 24) -> DataFrame:
+    text = F.col("text").cast("binary")
+    sizes = documents.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = byte_shards.assign_shards(sizes, shards, ["doc_id", "text_crc32", "size"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
