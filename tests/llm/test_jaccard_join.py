@@ -3,6 +3,9 @@
 import random
 import re
 
+import pytest
+
+from tidepool.llm import jaccard_join
 from tidepool.llm.jaccard_join import near_duplicate_classes
 
 SCHEMA = "doc_id long, text string, n long, digest string"
@@ -35,7 +38,9 @@ def classes(spark, rows):
     return sorted((tuple(r) for r in near_duplicate_classes(frame).collect()), key=str)
 
 
-def test_matches_brute_force_on_edited_copies(spark):
+@pytest.mark.parametrize("small_group", [2, 40])
+def test_matches_brute_force_on_edited_copies(spark, monkeypatch, small_group):
+    monkeypatch.setattr(jaccard_join, "SMALL_GROUP", small_group)
     rng = random.Random(7)
     words = [f"w{i}" for i in range(400)]
     rows = []

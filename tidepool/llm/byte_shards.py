@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.staging import running_totals
+from tidepool.llm.staging import running_totals, stored
 
 
 def assign_shards(sizes: DataFrame, shards: int, order: list[Column | str], size_column: str = "size") -> DataFrame:
@@ -18,11 +18,11 @@ def assign_shards(sizes: DataFrame, shards: int, order: list[Column | str], size
     Sizes must not be negative; if all are 0, all rows go to shard 0. Ties in the order are
     broken by nothing, so the order should be unique for reruns to agree.
     """
-    placed = running_totals(sizes.withColumn("_one", F.lit(1)), order, {"_start": size_column, "_rank": "_one"}, "sizes")
-    total = placed.groupBy().agg(F.sum(size_column).alias("_total"))
+    placed = stored(running_totals(sizes.withColumn("_one", F.lit(1)), order, {"_start": size_column, "_rank": "_one"}, "sizes"), "starts")
+    total = placed.agg(F.sum(size_column)).first()[0] or 1
     middle = 2 * F.col("_start") + F.col(size_column)
-    share = F.floor(middle * F.lit(shards) / F.greatest(2 * F.col("_total"), F.lit(1)))
-    placed = placed.join(F.broadcast(total)).withColumn("shard", F.least(share, F.lit(shards - 1)).cast("int"))
+    share = F.floor(middle * F.lit(shards) / F.lit(2 * total))
+    placed = placed.withColumn("shard", F.least(share, F.lit(shards - 1)).cast("int"))
     first = placed.groupBy("shard").agg(F.min("_rank").alias("_first"))
     return placed.join(F.broadcast(first), "shard").select(
         *sizes.columns, "shard", (F.col("_rank") - F.col("_first")).alias("slot"))

@@ -26,7 +26,7 @@ from tidepool.llm.textbytes import SPACES, blocks, shingle_hashes, word_hashes
 from tidepool.session import ship_package
 
 #: Counters for n-gram frequency. They only choose the order of n-grams, never the result.
-COUNTER_BITS = 18
+COUNTER_BITS = 19
 
 #: Slots into which a set is split for the suffix filter.
 SLOTS = 128
@@ -35,9 +35,6 @@ SLOTS = 128
 #: compares every set with one member, so that near copies come together cheaply.
 SMALL_GROUP = 40
 
-#: Rounds that compare the sets of a large group with one member only.
-HUB_ROUNDS = 2
-
 
 def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct n-gram hashes) of every text with a word; shorter texts are one n-gram."""
@@ -199,18 +196,14 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text
         _whole_sets(size), "digest long, grams array<long>"), "sets")
 
     links = _links(near, bodies, percent)
-    if large.isEmpty():
-        roots = connected(links)
-    else:
-        links = stored(links, "found")
-        for step in range(HUB_ROUNDS + 1):
-            roots = connected(links)
-            placed = large.join(roots, F.col("digest") == F.col("node"), "left").select(
-                *large.columns, F.coalesce("root", "digest").alias("root"))
-            pairs = _hub_pairs(placed, percent, step) if step < HUB_ROUNDS else _all_pairs(placed, percent)
-            near = stored(_bounded(pairs, slots, percent), "near")
-            links = links.union(stored(_links(near, bodies, percent), "found"))
-        roots = connected(links)
+    if not large.isEmpty():
+        near = stored(_bounded(_hub_pairs(large, percent), slots, percent), "near")
+        links = stored(links.union(_links(near, bodies, percent)), "found")
+        placed = large.join(connected(links), F.col("digest") == F.col("node"), "left").select(
+            *large.columns, F.coalesce("root", "digest").alias("root"))
+        near = stored(_bounded(_all_pairs(placed, percent), slots, percent), "near")
+        links = links.union(_links(near, bodies, percent))
+    roots = connected(links)
     root = F.coalesce("root", "digest")
     placed = sets.filter("n > 0").join(roots, F.col("digest") == F.col("node"), "left").select("id", "n", root.alias("root"))
     smallest = placed.groupBy("root").agg(F.min("id").alias("component_id"))
@@ -242,12 +235,13 @@ def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
     return _pairs(entries, _renamed(entries), F.col("root") < F.col("root_2"), percent)
 
 
-def _hub_pairs(entries: DataFrame, percent: int, step: int) -> DataFrame:
-    """Each set with one set of each n-gram's group, another one in each step."""
+def _hub_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Each set with one set of each n-gram's group: that with the fewest rarer n-grams, which
+    is the least edited one in a group of near copies."""
     other = _renamed(entries)
-    first = F.struct(F.xxhash64("digest_2", F.lit(step)).alias("rank"), *(c for c in other.columns if c != "gram"))
-    hubs = other.groupBy("gram").agg(F.min(first).alias("hub")).select("gram", "hub.*").drop("rank")
-    return _pairs(entries, hubs, F.col("root") != F.col("root_2"), percent)
+    first = F.struct("place_2", "digest_2", "n_2")
+    hubs = other.groupBy("gram").agg(F.min(first).alias("hub")).select("gram", "hub.*")
+    return _pairs(entries, hubs, F.col("digest") != F.col("digest_2"), percent)
 
 
 def _bounded(pairs: DataFrame, slots: DataFrame, percent: int) -> DataFrame:

@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import byte_shards, jaccard_join, source_mix, string_kernel, toxicity
+from tidepool.llm import byte_shards, jaccard_join, leak_search, source_mix, string_kernel, toxicity, url_markov
 from tidepool.llm.staging import running_totals, stored
 
+#: Rules for URLs of pages.
+URL_RULES = [
+    url_markov.Rule("allow", "org", "/"),
+    url_markov.Rule("block", "example.org", "/es/"),
+    url_markov.Rule("block", "example.org", "/en/1"),
+    url_markov.Rule("allow", "com", "/fr/"),
+    url_markov.Rule("block", "com", "/de/"),
+]
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -71,3 +80,14 @@ def sharded(documents: DataFrame, shards: int = 24) -> DataFrame:
     sizes = documents.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     placed = byte_shards.assign_shards(sizes, shards, ["doc_id", "text_crc32", "size"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, fitting rule and verdict for the URL of every page."""
+    return url_markov.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item, its score and how much of question and answer was found."""
+    found = leak_search.leaked_items(spark, table(spark, folder, "benchmark"), F.col("text"))
+    return table(spark, folder, "documents").select("doc_id", F.inline(found)).withColumnRenamed("item", "item_id")

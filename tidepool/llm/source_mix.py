@@ -128,3 +128,12 @@ def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int, shar
          - F.greatest(F.col("block") * block_words, F.col("begin"))).alias("words"))
     return slots.join(pieces, ["name", "block"]).select(
         "shard", "slot", "name.source", "id", "first_word", "words")
+
+
+def text_of_pieces(text: Column, pieces: Column) -> Column:
+    """The words of a text that lie in its pieces, an array of (first_word, words), with the
+    white space after each; pieces follow each other as listed."""
+    words = F.regexp_extract_all(text, F.lit(rf"({WORD}[\x20\x09-\x0D]*)"), F.lit(1))
+    whole = (F.size(pieces) == 1) & (pieces[0]["words"] == word_count(text))
+    cut = F.transform(pieces, lambda p: F.array_join(F.slice(words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")), ""))
+    return F.when(whole, text).otherwise(F.array_join(cut, "\n"))
