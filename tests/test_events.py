@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -207,6 +208,22 @@ def test_created_outside_timestamp_range_is_an_error_row(spark):
     assert out[3].status == "ok" and out[3].created.year == 9999
 
 
+def test_created_after_the_year_9999_is_kept(spark):
+    files = spark.createDataFrame([("f", 1, rec(created=253402300800000))], "file_name string, line_no long, record string")
+    row = E.conform_events(files).select("status", F.unix_millis("created").alias("ms")).first()
+    assert (row.status, row.ms) == ("ok", 253402300800000)
+
+
+@pytest.mark.parametrize("tail", ["}", ' {"b": 2}', " x", ',"y"', "]"])
+def test_text_after_a_record_is_an_error(spark, tail):
+    assert conform(spark, [rec() + tail])[1].status == "error"
+
+
+def test_schema_ids_above_31_bits_have_a_number(spark):
+    messages = spark.createDataFrame([(bytearray(b"\x00\xff\xff\xff\xffx"),), (bytearray(b"\x00\x00\x00\x00\x02x"),)], "value binary")
+    assert sorted(r[0] for r in messages.select(E.value_schema_id(F.col("value"))).collect()) == [-1, 2]
+
+
 def test_padding_and_trailing_text(spark):
     out = conform(spark, ['\n\t {"event_id": "a", "event_record": {"is_awesome": true}}\r\n',
                           '{"event_id": "a", "event_record": {"is_awesome": true}} trailing'])

@@ -145,11 +145,11 @@ def test_matches_duckdb_sql(spark, data_root, scale, name, query, sql):
 
 
 def test_resume_offsets_feed_topic_scan(spark):
-    from tidepool.sources.log import offsets_argument, topic_scan
+    from tidepool.sources.log import topic_scan
     log = envelopes(spark, [(p, o, BASE, b"x") for p in (0, 1) for o in range(10, 20)])
     commits = spark.createDataFrame([("g", "twitter", 0, 15, BASE)],
                                     "group_id string, topic string, partition int, committed_offset long, "
                                     "committed_at timestamp")
-    starts = offsets_argument(O.resume_offsets(O.consumer_lag(commits, log), "g"), "twitter")
-    assert starts == {0: 15, 1: 10}
+    starts = O.resume_offsets(O.consumer_lag(commits, log), "g")
+    assert {r.partition: r.start_offset for r in starts.collect()} == {0: 15, 1: 10}
     assert topic_scan(log, "twitter", starts).count() == 5 + 10

@@ -11,6 +11,8 @@ integer that fits 64 bits), ``DECIMAL(p,s)`` / ``DOUBLE`` (other numbers),
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,19 @@ INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 JSON_BLANKS = " \t\r\n"
 
 
+# Ends the array in which ``parse`` wraps a text; no text can contain it.
+_END = uuid.uuid4().hex
+
+
 def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; null for invalid JSON or duplicate member names."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; null for invalid JSON, duplicate member names or more than one value.
+
+    The parser ignores what follows a complete value. So the text is parsed as the first
+    element of an array, and a marker must be the second.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    alone = lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _END, F.variant_get(v, "$[0]", "variant"))
+    return F.transform(F.array(wrapped), alone)[0]
 
 
 def member(v: Column, path: str) -> Column:
@@ -95,11 +107,7 @@ def all_elements(arr: Column, predicate) -> Column:
 
 
 def looks_like_object(text: Column) -> Column:
-    """JSON text that is one object: first and last non-blank characters are braces.
-
-    Together with a successful parse this also rejects text after the object
-    (``{"a":1} x``), which the VARIANT parser would otherwise accept.
-    """
+    """JSON text that is one object, if it parses: first and last non-blank characters are braces."""
     blank = F.lit(JSON_BLANKS)
     return F.coalesce(F.ltrim(text, blank).startswith("{") & F.rtrim(text, blank).endswith("}"), F.lit(False))
 

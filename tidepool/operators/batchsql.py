@@ -29,7 +29,7 @@ def batch_sql(tagged: DataFrame, statement: str = PROJECT_STATEMENT, table: str
     sql = (f"SELECT b.`{batch_col}` AS `{batch_col}`, r.* "
            f"FROM (SELECT DISTINCT `{batch_col}` FROM {source}) b, "
            f"LATERAL (WITH `{table}` AS (SELECT {cols} FROM {source} t WHERE t.`{batch_col}` = b.`{batch_col}`) "
-           f"{statement}) r")
+           f"SELECT * FROM ({statement})) r")
     try:
         return spark.sql(sql)
     finally:

@@ -21,8 +21,8 @@ from tidepool.session import ship_package
 from tidepool.schemas import (COORDINATES, EVENT_AVRO_SCHEMA, EVENT_COLUMNS, EVENT_FIELDS, KEY_AVRO_SCHEMA,
                               KEY_SCHEMA_ID, VALUE_SCHEMA_ID)
 
-# Epoch milliseconds of the first and last instants a Spark timestamp can hold (years 1 to 9999).
-MIN_MS, MAX_MS = -62135596800000, 253402300799999
+# Epoch milliseconds whose microseconds fit 64 bits, which is what a Spark timestamp can hold.
+MIN_MS, MAX_MS = -(2**63 // 1000), (2**63 - 1) // 1000
 
 EVENT_VALUE_SUBJECT = "event-value"
 EVENT_KEY_SUBJECT = "event-key"
@@ -41,7 +41,7 @@ def _typed_event_fields(v: Column) -> dict[str, Column]:
 
 
 def millis_in_range(ms: Column) -> Column:
-    """Epoch milliseconds that a Spark timestamp can hold (years 1 to 9999)."""
+    """Epoch milliseconds that a Spark timestamp can hold (about 290,000 years either way)."""
     return ms.between(F.lit(MIN_MS), F.lit(MAX_MS))
 
 
@@ -240,11 +240,10 @@ class SchemaCatalog:
         self.key_schema = key_schema
 
     @classmethod
-    def from_table(cls, schemas: DataFrame, max_entries: int = 10_000) -> "SchemaCatalog":
-        """Load the catalog table. A registry holds few schemas; the bound is checked, not assumed."""
-        rows = schemas.select("schema_id", "subject", "definition").limit(max_entries + 1).collect()
-        if len(rows) > max_entries:
-            raise ValueError(f"schema catalog has more than {max_entries} entries")
+    def from_table(cls, schemas: DataFrame) -> "SchemaCatalog":
+        """Load the versions of the event subjects from the catalog table."""
+        own = schemas.filter(F.col("subject").isin(EVENT_VALUE_SUBJECT, EVENT_KEY_SUBJECT))
+        rows = own.select("schema_id", "subject", "definition").collect()
         values = {r.schema_id: A.parse_schema(r.definition) for r in rows if r.subject == EVENT_VALUE_SUBJECT}
         keys = {r.schema_id: A.parse_schema(r.definition) for r in rows if r.subject == EVENT_KEY_SUBJECT}
         key_id = KEY_SCHEMA_ID if KEY_SCHEMA_ID in keys else (min(keys) if keys else KEY_SCHEMA_ID)
@@ -263,7 +262,7 @@ def _decode_one(key, value, catalog: SchemaCatalog) -> dict:
     out = {"status": "ok", "reason": None, "schema_id": None, "key_id": None}
     problem, schema_id, body = A.split_header(value)
     if problem is None:
-        out["schema_id"] = schema_id if schema_id < 2 ** 31 else None
+        out["schema_id"] = schema_id if schema_id < 2 ** 31 else schema_id - 2 ** 32
     key_ok = key is None
     if key is not None:
         k_problem, k_id, k_body = A.split_header(key)
@@ -330,9 +329,14 @@ def decode_event_messages(messages: DataFrame, catalog: SchemaCatalog, keep_valu
 
 
 def value_schema_id(value: Column) -> Column:
-    """Schema id from a message value's header: null when the value is null, shorter than 5 bytes or not magic 0."""
+    """Schema id from a message value's header: null when the value is null, shorter than 5 bytes or not magic 0.
+
+    The four bytes are read as a signed number, so every id has a value.
+    """
     valid = F.coalesce((F.length(value) >= 5) & (F.hex(F.substring(value, 1, 1)) == "00"), F.lit(False))
-    return F.when(valid, F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast(T.LongType())).cast(T.IntegerType())
+    number = F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast(T.LongType())
+    signed = F.when(number >= 2**31, number - 2**32).otherwise(number)
+    return F.when(valid, signed).cast(T.IntegerType())
 
 
 def schema_id_usage(messages: DataFrame) -> DataFrame:

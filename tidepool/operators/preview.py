@@ -30,8 +30,9 @@ from tidepool.session import checkpoint_root, ship_package
 
 DAY_US = 24 * HOUR_US
 
+# Times pass through pandas as epoch microseconds, which no time zone changes.
 HEAD_SCHEMA = T.StructType([
-    T.StructField("batch_time", T.TimestampType()), T.StructField("rank", T.IntegerType()),
+    T.StructField("batch_time", T.LongType()), T.StructField("rank", T.IntegerType()),
     T.StructField("word", T.StringType()), T.StructField("total", T.LongType()),
 ])
 
@@ -102,11 +103,12 @@ def running_heads(batch_counts: DataFrame, k: int = 10) -> DataFrame:
     carry = _top_k(from_day.unionByName(within_day), "block", k)
     busy = updated.select("block").distinct()
     carry = carry.join(busy, "block", "left_semi")
-    rows = (carry.select("block", F.lit(None).cast(T.TimestampType()).alias("batch_time"), "word", "total",
+    rows = (carry.select("block", F.lit(None).cast(T.LongType()).alias("batch_time"), "word", "total",
                          F.lit(0).alias("kind"))
-            .unionByName(updated.select("block", "batch_time", "word", "total", F.lit(1).alias("kind"))))
+            .unionByName(updated.select("block", F.unix_micros("batch_time").alias("batch_time"), "word", "total", F.lit(1).alias("kind"))))
     ship_package(batch_counts.sparkSession)
-    return rows.groupBy("block").applyInPandas(_scan_block(k), HEAD_SCHEMA)
+    heads = rows.groupBy("block").applyInPandas(_scan_block(k), HEAD_SCHEMA)
+    return heads.withColumn("batch_time", F.timestamp_micros("batch_time"))
 
 
 def console_preview(batch_counts: DataFrame, k: int = 10) -> DataFrame:

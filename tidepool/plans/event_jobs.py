@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,8 +191,7 @@ def publish_raw(spark: SparkSession, base_dir: str, topic: str = "twitter", out_
     msgs = lines.select(F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
                         F.lit(None).cast(T.BinaryType()).alias("key"),
                         F.encode(F.col("payload"), "UTF-8").alias("value"))
-    write_topic_folder(msgs, out_dir)
-    return spark.read.parquet(out_dir).select("topic", "key", "value")
+    return write_topic_folder(msgs, out_dir).select("topic", "key", "value")
 
 
 def publish_keyed_events(spark: SparkSession, base_dir: str, partitions: int = 1,
@@ -202,8 +201,8 @@ def publish_keyed_events(spark: SparkSession, base_dir: str, partitions: int = 1
     enc = _encoded(spark, base_dir)
     msgs = enc.select(F.lit("event").alias("topic"), E.partition_for_key(F.col("key"), partitions).alias("partition"),
                       "key", "value", "file_name", "line_no")
-    write_topic_folder(msgs, out_dir, order_within_partition=["file_name", "line_no"])
-    return spark.read.parquet(out_dir).select("key", "value", F.col("partition").cast(T.IntegerType()))
+    written = write_topic_folder(msgs, out_dir, order_within_partition=["file_name", "line_no"])
+    return written.select("key", "value", F.col("partition").cast(T.IntegerType()))
 
 
 def event_publish_job(spark: SparkSession, base_dir: str, partitions: int = 1,
@@ -224,8 +223,8 @@ def event_publish_job(spark: SparkSession, base_dir: str, partitions: int = 1,
     msgs = ok.select(F.lit("event").alias("topic"), "file_name", "line_no", "event_id", key.alias("key"),
                      E.encode_event_value(schema=cat.value_schemas[VALUE_SCHEMA_ID]).alias("value"))
     msgs = msgs.withColumn("partition", E.partition_for_key(F.col("key"), partitions))
-    write_topic_folder(msgs, f"{out_dir}/topic", order_within_partition=["file_name", "line_no"])
-    return spark.read.parquet(f"{out_dir}/topic").select("file_name", "line_no", "event_id", "key", "value")
+    written = write_topic_folder(msgs, f"{out_dir}/topic", order_within_partition=["file_name", "line_no"])
+    return written.select("file_name", "line_no", "event_id", "key", "value")
 
 
 def proxy_publish_job(spark: SparkSession, base_dir: str, partitions: int = 1,
@@ -241,8 +240,8 @@ def proxy_publish_job(spark: SparkSession, base_dir: str, partitions: int = 1,
     acc = staged.filter(F.col("accepted"))
     msgs = acc.select(F.lit("event").alias("topic"), E.partition_for_key(F.col("key"), partitions).alias("partition"),
                       "request_id", "record_index", "event_id", "key", "value")
-    write_topic_folder(msgs, f"{out_dir}/topic", order_within_partition=["request_id", "record_index"])
-    return spark.read.parquet(f"{out_dir}/topic").select(
+    written = write_topic_folder(msgs, f"{out_dir}/topic", order_within_partition=["request_id", "record_index"])
+    return written.select(
         "request_id", F.col("record_index").cast(T.IntegerType()), "event_id", "key", "value")
 
 
@@ -252,8 +251,7 @@ def feed_ingest_job(spark: SparkSession, base_dir: str, terms: Iterable[str] = (
     """Keep feed lines that are posts on a tracked term in a listed language and publish the first ``n``.
 
     Lines are taken in arrival order (received_at, stream_id, line_no); the
-    payload is published unchanged with a null key. The number published is
-    reported through the ``published`` observation.
+    payload is published unchanged with a null key. The number published is logged.
     """
     if isinstance(n, bool) or not isinstance(n, int) or n <= 0:
         raise ValueError(f"n must be a positive integer, not {n!r}")
@@ -267,13 +265,12 @@ def feed_ingest_job(spark: SparkSession, base_dir: str, terms: Iterable[str] = (
     from pyspark.sql import Window
     seq = F.row_number().over(Window.orderBy("received_at", "stream_id", "line_no")).cast(T.IntegerType())
     chosen = head.select(seq.alias("seq"), "stream_id", "line_no", F.encode("payload", "UTF-8").alias("value"))
-    published = Observation("published")
     msgs = chosen.select(F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
                          F.lit(None).cast(T.BinaryType()).alias("key"), "value", "seq", "stream_id",
-                         "line_no").observe(published, F.count(F.lit(1)).alias("messages"))
-    write_topic_folder(msgs, out_dir, order_within_partition=["seq"])
-    log.info("feed ingest published %s messages to %s", published.get.get("messages", 0), topic)
-    return spark.read.parquet(out_dir).select(F.col("seq").cast(T.IntegerType()), "stream_id", "line_no", "value")
+                         "line_no")
+    written = write_topic_folder(msgs, out_dir, order_within_partition=["seq"])
+    log.info("feed ingest published %s messages to %s", written.count(), topic)
+    return written.select(F.col("seq").cast(T.IntegerType()), "stream_id", "line_no", "value")
 
 
 # DuckDB SQL (tables registered as views under their names) for

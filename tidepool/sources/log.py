@@ -16,37 +16,16 @@ from pyspark.sql import types as T
 
 from tidepool.schemas import COORDINATES, ENVELOPE, ENVELOPE_COLUMNS
 
-def table_path(base_dir: str, name: str) -> str:
-    return f"{base_dir.rstrip('/')}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One landed table by name from a folder of Parquet tables, spread over the cluster's cores."""
-    path = table_path(base_dir, name)
-    return spread(spark.read.parquet(path), key=path)
 
 
-# Scan splits per table path in this session; only steers ``spread``, never results.
-_SPLITS: dict[tuple[str, str], int] = {}
-
+def table_path(base_dir: str, name: str) -> str:
+    """A landed table by name: one file, a folder of part files, or several of either that start with the name."""
+    return f"{base_dir.rstrip('/')}/{name}*.parquet"
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Redistribute a scan that yields fewer splits than the cluster has cores.
 
-    A large landed log arrives as many files and row groups and is left as it
-    is; a table that is one file with one row group would otherwise be parsed
-    by a single task. The split count is planned once per table path.
-    """
-    sc = df.sparkSession.sparkContext
-    cache_key = (sc.applicationId, key) if key else None
-    splits = _SPLITS.get(cache_key) if cache_key else None
-    if splits is None:
-        splits = df.rdd.getNumPartitions()
-        if cache_key:
-            _SPLITS[cache_key] = splits
-    if splits < sc.defaultParallelism:
-        return df.repartition(sc.defaultParallelism)
-    return df
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One landed table by name from a folder of Parquet tables."""
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 def read_log(spark: SparkSession, base_dir: str, tables: Iterable[str] = ("post_log", "event_log")) -> DataFrame:
@@ -62,14 +41,12 @@ def read_log(spark: SparkSession, base_dir: str, tables: Iterable[str] = ("post_
 def read_log_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed topic log read as a stream of envelope rows.
 
-    ``folder`` holds the log's Parquet files; ``table`` selects them by name
-    (``<table>.parquet`` or ``<table>*.parquet``), so one folder can hold several logs.
+    ``folder`` can hold several logs; files and folders are selected as in ``table_path``.
     """
-    reader = (spark.readStream.schema(ENVELOPE)
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(table_path(folder, table))
 
 
 def kafka_stream_options(bootstrap_servers: str, topics: str | None = None,
@@ -130,15 +107,21 @@ def start_offset_condition(offsets: Mapping[int, int]) -> Column:
     return start.isNull() | (F.col("offset") >= start)
 
 
-def topic_scan(log: DataFrame, topic: str = "twitter", offsets: Mapping[int, int] | None = None) -> DataFrame:
+def topic_scan(log: DataFrame, topic: str = "twitter",
+               offsets: Mapping[int, int] | DataFrame | None = None) -> DataFrame:
     """Messages of one topic from explicit per-partition start offsets.
 
     Every partition is read: a named partition from its start offset, any other
-    from its beginning. (The default names partition 0 at offset 0.)
+    from its beginning. (The default names partition 0 at offset 0.) Offsets may also
+    come as a table of (topic, partition, start_offset).
     """
-    offsets = {0: 0} if offsets is None else offsets
-    scoped = log.filter((F.col("topic") == topic) & start_offset_condition(offsets))
-    return distinct_messages(scoped, ENVELOPE_COLUMNS).select(*ENVELOPE_COLUMNS)
+    scoped = log.filter(F.col("topic") == topic)
+    if isinstance(offsets, DataFrame):
+        starts = offsets.filter(F.col("topic") == topic).groupBy("partition").agg(F.max("start_offset").alias("start_offset"))
+        scoped = scoped.join(starts, "partition", "left").filter("start_offset is null or offset >= start_offset")
+    else:
+        scoped = scoped.filter(start_offset_condition({0: 0} if offsets is None else offsets))
+    return distinct_messages(scoped.select(*ENVELOPE_COLUMNS), ENVELOPE_COLUMNS).select(*ENVELOPE_COLUMNS)
 
 
 def replay_offset_range(log: DataFrame, topic: str, ranges: Mapping[int, tuple[int, int]]) -> DataFrame:
@@ -162,16 +145,3 @@ def replay_head(log: DataFrame, topic: str = "twitter", n: int = 42) -> DataFram
     # The head holds at most n rows, so numbering it in one ordered frame is bounded.
     w = Window.orderBy("offset", "partition")
     return head.withColumn("seq", F.row_number().over(w).cast(T.IntegerType()))
-
-
-def offsets_argument(starts: DataFrame, topic: str, max_partitions: int = 100_000) -> dict[int, int]:
-    """Start offsets of one topic (rows of topic, partition, start_offset) as a ``topic_scan`` argument.
-
-    One row per partition is collected; the bound is checked rather than assumed.
-    """
-    rows = (starts.filter(F.col("topic") == topic).select("partition", "start_offset")
-            .limit(max_partitions + 1).collect())
-    if len(rows) > max_partitions:
-        raise ValueError(f"more than {max_partitions} partitions for topic {topic!r}")
-    return {int(r.partition): int(r.start_offset) for r in rows}
-

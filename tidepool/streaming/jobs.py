@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidepool.operators import counts, events, windows
 from tidepool.operators.posts import explode_hashtags, parse_posts, split_words
 from tidepool.schemas import COORDINATES, EVENT_COLUMNS
-from tidepool.sources.log import read_log_stream
+from tidepool.sources.log import read_log_stream, table_path
 from tidepool.streaming.sinks import idempotent_batch_writer, latest_per_key, read_batches
 
 PARSED_SCHEMA = T.StructType([
@@ -230,8 +230,7 @@ def chunk_writer(folder: str, quarantine: str | None, size: int):
     batch replaces its earlier files; the checkpoint commits the batch only
     after this function returns.
     """
-    ok_writer = idempotent_batch_writer(folder, partition_by=["topic", "partition", "chunk"],
-                                        max_records_per_file=size)
+    ok_writer = idempotent_batch_writer(folder)
     bad_writer = idempotent_batch_writer(quarantine) if quarantine else None
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -239,7 +238,9 @@ def chunk_writer(folder: str, quarantine: str | None, size: int):
         try:
             ok = batch.filter(F.col("status") == "ok").withColumn(
                 "chunk", F.floor(F.col("offset") / F.lit(size)).cast(T.LongType()))
-            ok_writer(ok.select(*COORDINATES, "chunk", *EVENT_COLUMNS), batch_id)
+            # All rows of a chunk go to one task, so each chunk lies in one file.
+            whole = ok.select(*COORDINATES, "chunk", *EVENT_COLUMNS).repartition("topic", "partition", "chunk")
+            ok_writer(whole.sortWithinPartitions(*COORDINATES), batch_id)
             if bad_writer is not None:
                 bad_writer(batch.filter(F.col("status") == "error").select(
                     *COORDINATES, "timestamp", "reason", "value"), batch_id)
@@ -345,10 +346,10 @@ def start_feed_ingest(spark: SparkSession, feed_folder: str, checkpoint: str, si
 
     if isinstance(n, bool) or not isinstance(n, int) or n <= 0:
         raise ValueError(f"n must be a positive integer, not {n!r}")
-    reader = spark.readStream.schema(FEED_LINES).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(FEED_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    lines = reader.parquet(feed_folder)
+    lines = reader.parquet(table_path(feed_folder, table))
     checked = classify_posts(lines, "payload", ["received_at", "stream_id", "line_no"])
     qualifies = (F.col("reason").isNull() & F.col("lang").isin(list(languages))
                  & mentions_any(F.col("text"), list(terms)))

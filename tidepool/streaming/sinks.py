@@ -16,16 +16,23 @@ MESSAGE_COLUMNS = ["topic", "partition", "key", "value"]
 
 
 def write_topic_folder(messages: DataFrame, folder: str, mode: str = "append",
-                       order_within_partition: list[str] | None = None) -> None:
-    """Write (topic, partition, key, value[, ...]) rows as a folder partitioned by topic and partition.
+                       order_within_partition: list[str] | None = None) -> DataFrame:
+    """Write (topic, partition, key, value[, ...]) rows as a folder partitioned by topic and partition; return it read back.
 
     Rows of one topic partition are written in ``order_within_partition``, the
-    order a broker would assign offsets in.
+    order a broker would assign offsets in: by many tasks, whose files follow each other by name.
     """
     out = messages
     if order_within_partition:
-        out = out.repartition("topic", "partition").sortWithinPartitions(*order_within_partition)
+        order = ["topic", "partition", *order_within_partition]
+        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
     out.write.mode(mode).partitionBy("topic", "partition").parquet(folder)
+    return read_written(messages, folder)
+
+
+def read_written(frame: DataFrame, folder: str) -> DataFrame:
+    """What was written from ``frame``, with its types: none is guessed from folder names or missing files."""
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str | None = None) -> None:
