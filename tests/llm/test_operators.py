@@ -54,6 +54,22 @@ def test_toxic_words_are_learned(spark):
     assert toxicity.fit(frame, frame.select("doc_id", "toxic").limit(0)).score(frame.select("text").toArrow()["text"].combine_chunks()).max() < 0.01
 
 
+def test_inflected_toxic_words_are_learned(spark):
+    """No toxic form is common, but their beginning recurs; clean texts hold it once at most."""
+    rng = random.Random(7)
+    rows = []
+    for i in range(600):
+        toxic = i % 6 == 0
+        forms = [f"grobni{words(rng, 'abcdefgh', 1)}" for _ in range(3 if toxic else i % 6 == 1)]  # made up for the test
+        text = words(rng, "abcdefgh", 80).split() + forms
+        rng.shuffle(text)
+        rows.append((i, " ".join(text), int(toxic)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(frame, frame.select("doc_id", "toxic").filter("doc_id < 400"))
+    scores = frame.filter("doc_id >= 400").withColumn("score", toxicity.toxicity_of(model, F.col("text"))).collect()
+    assert all((r.score >= 0.3) == bool(r.toxic) for r in scores)
+
+
 def test_fingerprints(spark):
     rng = random.Random(3)
     texts = [words(rng, "abcdefghijklmnop", 300) for _ in range(20)]

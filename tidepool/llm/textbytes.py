@@ -69,10 +69,11 @@ def _position_factors(n: int) -> np.ndarray:
     return _powers
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, part_of_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, bounds: np.ndarray, part_of_word: np.ndarray, longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of a block, A-Z lower-cased, and each row's bounds among them.
 
     A word is a longest run of bytes for which ``part_of_word`` holds; rows never share a word.
+    With ``longest``, only so many bytes from the start of each word are hashed.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
@@ -85,6 +86,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, part_of_word: np.ndarray)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
     lengths = np.add.reduceat(inside, starts, dtype=np.int64)
+    if longest:
+        lengths = np.minimum(lengths, longest)
     factors = _position_factors(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODES[data] * factors[0, :len(data)], out=sums[1:])

@@ -4,6 +4,9 @@ Few texts are ever confirmed as toxic and the rest is a mix. The classifier is
 trained on both with a non-negative risk estimator: the risk on clean text is the
 risk on unlabelled text less the share that toxic text has in it, and where that
 difference turns negative (a sign of over-fitting) the step is taken back.
+
+A text's features are its words and the word beginnings that recur in it. The latter
+find toxic words of languages that inflect and compound, where no single form is common.
 """
 
 from __future__ import annotations
@@ -21,17 +24,35 @@ from tidepool.llm.textbytes import LETTERS, blocks, word_hashes
 from tidepool.session import ship_package
 
 
-def distinct_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """(row, hashes of the distinct words) of every text; words are runs of letters, A-Z lower-cased."""
+#: Bytes of a word's beginning, and the share of a text's words from which one recurs (twice at least).
+BEGINNING, RECURRING = 6, 0.01
+
+#: Sets the hashes of beginnings apart from those of whole words.
+_MARK = np.uint64(0xA5A5A5A5A5A5A5A5)
+
+
+def _hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of a block's words and of their beginnings, and each row's bounds among them."""
+    words, limits = word_hashes(data, bounds, LETTERS)
+    return words, word_hashes(data, bounds, LETTERS, BEGINNING)[0] ^ _MARK, limits
+
+
+def _recurs(count: np.ndarray, words: np.ndarray | int) -> np.ndarray:
+    return (count > 1) & (count >= RECURRING * words)
+
+
+def text_features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """(row, hashes of the distinct words and recurring beginnings) of every text; words are runs of letters, A-Z lower-cased."""
     for first, data, bounds in blocks(texts):
-        words, limits = word_hashes(data, bounds, LETTERS)
+        words, beginnings, limits = _hashes(data, bounds)
         for row, (a, b) in enumerate(zip(limits[:-1].tolist(), limits[1:].tolist(), strict=True), first):
-            yield row, np.unique(words[a:b])
+            found, count = np.unique(beginnings[a:b], return_counts=True)
+            yield row, np.concatenate([np.unique(words[a:b]), found[_recurs(count, b - a)]])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted word hashes, their weights, and the score's offset."""
+    """Sorted feature hashes, their weights, and the score's offset."""
 
     words: np.ndarray
     weights: np.ndarray
@@ -43,15 +64,23 @@ class ToxicityModel:
             known = np.zeros(1 << 16, bool)
             known[self.words >> np.uint64(48)] = True
             for first, data, bounds in blocks(texts):
-                words, limits = word_hashes(data, bounds, LETTERS)
-                hits = np.flatnonzero(known[words >> np.uint64(48)])
-                place = np.minimum(np.searchsorted(self.words, words[hits]), len(self.words) - 1)
-                real = self.words[place] == words[hits]
-                rows = np.searchsorted(limits, hits[real], "right") - 1
-                pairs = np.unique(rows * len(self.words) + place[real])
-                total += np.bincount(first + pairs // len(self.words), self.weights[pairs % len(self.words)], len(texts))
+                words, beginnings, limits = _hashes(data, bounds)
+                row, feature, _ = self._occurring(words, limits, known)
+                total += np.bincount(first + row, self.weights[feature], len(texts))
+                row, feature, count = self._occurring(beginnings, limits, known)
+                weights = np.where(_recurs(count, np.diff(limits)[row]), self.weights[feature], 0)
+                total += np.bincount(first + row, weights, len(texts))
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
+    def _occurring(self, hashes: np.ndarray, limits: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, number and count of each of the model's features among the hashes of a block."""
+        hits = np.flatnonzero(known[hashes >> np.uint64(48)])
+        place = np.minimum(np.searchsorted(self.words, hashes[hits]), len(self.words) - 1)
+        real = self.words[place] == hashes[hits]
+        rows = np.searchsorted(limits, hits[real], "right") - 1
+        pairs, count = np.unique(rows * len(self.words) + place[real], return_counts=True)
+        return pairs // len(self.words), pairs % len(self.words), count
+
 
 def _train(features: np.ndarray, toxic: np.ndarray, prior: float, steps: int, rate: float, decay: float) -> np.ndarray:
     """Weights and offset of a logistic model that minimise the non-negative risk (Adam steps)."""
@@ -76,15 +105,16 @@ def _train(features: np.ndarray, toxic: np.ndarray, prior: float, steps: int, ra
 
 
 def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-        label_column: str = "toxic", toxic_texts: int = 4000, unlabelled_texts: int = 8000, vocabulary: int = 2000,
+        label_column: str = "toxic", toxic_texts: int = 4000, unlabelled_texts: int = 8000, vocabulary: int = 100,
         evidence: float = 10.0, steps: int = 400, rate: float = 0.05, decay: float = 1e-5) -> ToxicityModel:
     """Fit the model on bounded samples of confirmed toxic and of unlabelled texts.
 
     ``labels`` confirms some ids as toxic (1); its 0 rows serve only to estimate the share
     of toxic text. Rows are taken by smallest hashed id, so a refit picks the same ones, and texts with the
-    same words count once. Features are at most ``vocabulary`` words that occur in more toxic texts than their
+    same features count once. The model uses at most ``vocabulary`` features that occur in more toxic texts than their
     frequency in unlabelled text explains, by a log-likelihood ratio of at least ``evidence``; the ratio must
-    outweigh the number of words tried, or words of single texts would count as toxic.
+    outweigh the number of features tried, or words of single texts would count as toxic.
+    A small vocabulary keeps clean texts clean: weaker features are mostly rare forms of words, which occur in both.
     Without a confirmed toxic text the model scores every text 0.
     """
     ship_package(documents.sparkSession)
@@ -98,7 +128,7 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
 
     def words(batches):
         for batch in batches:
-            found = list(distinct_words(batch.column(2)))
+            found = list(text_features(batch.column(2)))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).cast(pa.string()), batch.column(1),
                 pa.array([w.view(np.int64) for _, w in found], pa.list_(pa.int64()))], ["id", "toxic", "words"])
