@@ -133,7 +133,8 @@ def event_decode_errors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def schema_id_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages per value schema id, partition and time span."""
-    log = read_table(spark, base_dir, "event_log")
+    # Only the header of each value is needed.
+    log = read_table(spark, base_dir, "event_log").withColumn("value", F.substring("value", 1, 5))
     return E.schema_id_usage(distinct_messages(log, [*COORDINATES, "timestamp", "value"]))
 
 
