@@ -15,6 +15,7 @@ from tests.helpers import envelopes, post
 from tidepool.operators import counts, events as E
 from tidepool.operators import posts as P
 from tidepool.schemas import EVENT_AVRO_SCHEMA
+from tidepool.sources.log import read_log_stream
 from tidepool.streaming import jobs as S
 
 BASE = dt.datetime(2026, 5, 4, 6, 0, 0)
@@ -57,7 +58,7 @@ def test_stream_equals_batch_and_survives_restart(spark, scratch):
     os.makedirs(logs)
     land(logs, "post_log-000.parquet", post_rows(0, 40))
     ckpt, sink = os.path.join(scratch, "ckpt"), os.path.join(scratch, "sink")
-    S.run_to_end(S.start_running_word_counts(spark, logs, ckpt, sink, max_files_per_trigger=1))
+    S.run_to_end(S.start_running_word_counts(read_log_stream(spark, logs, "post_log", 1), ckpt, sink))
     first = {r.word: r.total for r in S.read_running_totals(spark, sink).collect()}
     assert first == batch_totals(spark, logs)
     # more input lands while the job is down, including a redelivered copy of an old message
@@ -68,7 +69,7 @@ def test_stream_equals_batch_and_survives_restart(spark, scratch):
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
-    S.run_to_end(S.start_running_word_counts(spark, logs, ckpt, sink, max_files_per_trigger=1))
+    S.run_to_end(S.start_running_word_counts(read_log_stream(spark, logs, "post_log", 1), ckpt, sink))
     final = {r.word: r.total for r in S.read_running_totals(spark, sink).collect()}
     assert final == batch_totals(spark, logs)
     assert os.path.isdir(ckpt)
@@ -79,7 +80,7 @@ def test_post_stream_job_side_outputs(spark, scratch):
     os.makedirs(logs)
     land(logs, "post_log-000.parquet", post_rows(0, 60))
     out = S.PostStreamOutputs(os.path.join(scratch, "job"))
-    S.run_post_stream_job(spark, logs, out)
+    S.run_post_stream_job(read_log_stream(spark, logs, "post_log"), out)
     log = spark.read.parquet(os.path.join(logs, "post_log-000.parquet"))
     ok = P.ok_posts(P.parse_posts(log.dropDuplicates(["topic", "partition", "offset"])))
     expect_top = [tuple(r) for r in counts.top_words(counts.word_totals(ok)).collect()]
@@ -114,7 +115,7 @@ def test_persist_chunks_exactly_once(spark, scratch):
          topic="event")
     catalog = E.SchemaCatalog({2: EVENT_AVRO_SCHEMA})
     ckpt, sink, bad = (os.path.join(scratch, x) for x in ("ckpt", "chunks", "quarantine"))
-    q = S.start_event_consumer(spark, logs, catalog, ckpt, sink, bad, size=100, max_files_per_trigger=1)
+    q = S.start_event_consumer(read_log_stream(spark, logs, "event_log", 1), catalog, ckpt, sink, bad, size=100)
     S.run_to_end(q)
     out = S.read_chunks(spark, sink).collect()
     assert sorted(r.offset for r in out) == list(range(250))
@@ -125,7 +126,7 @@ def test_persist_chunks_exactly_once(spark, scratch):
     quarantined = spark.read.option("basePath", bad).parquet(f"{bad}/batch_id=*").collect()
     assert [(r.offset, r.reason) for r in quarantined] == [(250, "bad_magic")]
     with pytest.raises(ValueError):
-        S.start_event_consumer(spark, logs, catalog, ckpt + "2", sink + "2", None, size="100")
+        S.start_event_consumer(read_log_stream(spark, logs, "event_log"), catalog, ckpt + "2", sink + "2", None, size="100")
 
 
 def test_ingest_count_stream(spark, scratch):
@@ -134,7 +135,8 @@ def test_ingest_count_stream(spark, scratch):
     land(logs, "post_log-000.parquet", post_rows(0, 20))
     land(logs, "event_log-000.parquet", encoded_events(spark, 7), topic="event")
     ckpt, sink = os.path.join(scratch, "ckpt"), os.path.join(scratch, "sink")
-    q = S.start_ingest_count(spark, logs, ckpt, sink)
+    q = S.start_ingest_count(
+        read_log_stream(spark, logs, "post_log").unionByName(read_log_stream(spark, logs, "event_log")), ckpt, sink)
     S.run_to_end(q)
     from tidepool.streaming.sinks import latest_per_key, read_batches
     got = {r.topic: r.total for r in latest_per_key(read_batches(spark, sink), ["topic"], ["total"]).collect()}
@@ -160,7 +162,7 @@ def test_scan_stream_keeps_recorded_offsets(spark, scratch):
     ckpt = os.path.join(scratch, "ckpt")
 
     def run(offsets, sink):
-        df = S.scan_stream(spark, logs, "post_log", ckpt, "twitter", offsets)
+        df = S.scan_stream(read_log_stream(spark, logs, "post_log"), ckpt, "twitter", offsets)
         q = df.writeStream.format("parquet").option("path", sink).option("checkpointLocation", ckpt + "/q") \
             .trigger(availableNow=True).start()
         S.run_to_end(q)
@@ -177,7 +179,7 @@ def test_ranked_console_prints_head(spark, scratch, capfd):
     logs = os.path.join(scratch, "logs")
     os.makedirs(logs)
     land(logs, "post_log-000.parquet", post_rows(0, 10))
-    q = S.start_ranked_console(spark, logs, os.path.join(scratch, "ckpt"), k=2)
+    q = S.start_ranked_console(read_log_stream(spark, logs, "post_log"), os.path.join(scratch, "ckpt"), k=2)
     S.run_to_end(q)
     assert q.lastProgress["numInputRows"] > 0
 
@@ -187,7 +189,7 @@ def test_bounded_dedupe_matches_exact_when_copies_are_prompt(spark, scratch):
     os.makedirs(logs)
     land(logs, "post_log-000.parquet", post_rows(0, 30))
     out = os.path.join(scratch, "out")
-    q = (S.distinct_message_stream(spark, logs, "post_log", redelivery_bound="10 minutes")
+    q = (S.distinct_message_stream(read_log_stream(spark, logs, "post_log"), redelivery_bound="10 minutes")
          .select("topic", "partition", "offset").writeStream.format("parquet").option("path", out)
          .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
     S.run_to_end(q)
@@ -195,6 +197,21 @@ def test_bounded_dedupe_matches_exact_when_copies_are_prompt(spark, scratch):
     assert got == sorted({("twitter", r[0], r[1]) for r in post_rows(0, 30)})
 
 
+def test_bounded_state_shrinks_once_the_watermark_passes(spark, scratch):
+    logs = os.path.join(scratch, "logs")
+    os.makedirs(logs)
+    ckpt, sink = os.path.join(scratch, "ckpt"), os.path.join(scratch, "sink")
+    kept = []
+    for i, hours in enumerate((0, 2, 4)):
+        land(logs, f"post_log-00{i}.parquet", [(0, 100 * i + j, 3600 * hours + j, post("a b")) for j in range(20 - 5 * i)])
+        q = S.start_running_word_counts(read_log_stream(spark, logs, "post_log"), ckpt, sink, redelivery_bound="10 minutes")
+        S.run_to_end(q)
+        kept.append(min(op["numRowsTotal"] for p in q.recentProgress for op in p["stateOperators"]
+                        if op["operatorName"] == "dedupeWithinWatermark"))
+    assert kept[-1] < 20
+    assert {r.word: r.total for r in S.read_running_totals(spark, sink).collect()} == {"a": 45, "b": 45}
+
+
 def test_live_feed_ingest_publishes_exactly_n(spark, scratch):
     feed = os.path.join(scratch, "feed")
     os.makedirs(feed)
@@ -225,11 +242,11 @@ def test_live_trigger_runs_for_a_time_then_resumes(spark, scratch):
     os.makedirs(logs)
     land(logs, "post_log-000.parquet", post_rows(0, 25))
     ckpt, sink = os.path.join(scratch, "ckpt"), os.path.join(scratch, "sink")
-    live = S.start_running_word_counts(spark, logs, ckpt, sink, available_now=False, processing_time="1 second")
+    live = S.start_running_word_counts(read_log_stream(spark, logs, "post_log"), ckpt, sink, available_now=False, processing_time="1 second")
     live.processAllAvailable()
     S.run_for(live, 1)
     land(logs, "post_log-001.parquet", post_rows(25, 10))
-    S.run_to_end(S.start_running_word_counts(spark, logs, ckpt, sink))
+    S.run_to_end(S.start_running_word_counts(read_log_stream(spark, logs, "post_log"), ckpt, sink))
     final = {r.word: r.total for r in S.read_running_totals(spark, sink).collect()}
     assert final == batch_totals(spark, logs)
 
@@ -240,7 +257,7 @@ def test_per_batch_sql_on_a_stream(spark, scratch):
     logs = os.path.join(scratch, "logs")
     os.makedirs(logs)
     land(logs, "post_log-000.parquet", post_rows(0, 40))
-    tagged = S.ok_post_stream(spark, logs).select(
+    tagged = S.ok_post_stream(read_log_stream(spark, logs, "post_log")).select(
         counts.batch_end(F.col("timestamp")).alias("batch_time"), F.explode("hashtags").alias("word"))
     sink = os.path.join(scratch, "sink")
     q = (tagged.writeStream.foreachBatch(batch_sql_writer(

@@ -301,14 +301,15 @@ def _decode_one(key, value, catalog: SchemaCatalog) -> dict:
     return out
 
 
-def decode_event_messages(messages: DataFrame, catalog: SchemaCatalog, keep_value: bool = False) -> DataFrame:
+def decode_event_messages(messages: DataFrame, catalog: SchemaCatalog, keep_value: bool = False,
+                          keep_key: bool = False) -> DataFrame:
     """Decode tagged Avro keys and values of the event topic, one output row per input message.
 
     ``messages`` holds one row per message. Decoding runs per Arrow batch on
     the executors; header checks come first, so only well-formed bodies are parsed.
     """
     ship_package(messages.sparkSession)
-    passthrough = [*COORDINATES, "timestamp"] + (["value"] if keep_value else [])
+    passthrough = [*COORDINATES, "timestamp"] + ["value"] * keep_value + ["key"] * keep_key
     in_cols = list(dict.fromkeys([*passthrough, "key", "value"]))
     src = messages.select(*in_cols)
     pass_fields = [src.schema[c] for c in passthrough]
@@ -411,6 +412,25 @@ def proxy_publish(requests: DataFrame, content_type: str = "application/vnd.kafk
                          F.when(accepted, encode_event_value(schema_id=value_schema_id)).alias("value"))
 
 
+def migrate_values(decoded: DataFrame, schema, schema_id: int) -> DataFrame:
+    """Event messages and deletions with every value under one schema: coordinates, key, value.
+
+    ``decoded`` keeps raw keys and values. Values already under the schema keep
+    their bytes; fields that an older value lacks are null. Messages that carry
+    neither an event nor a deletion by key are left out.
+    """
+    event = event_struct()
+    own = {"children", "event_id", "event_parent_id", "event_record", "some_array", "created"}
+    for field in schema["fields"]:
+        if field["name"] not in own:
+            event = event.withField(field["name"], F.lit(None).cast("string"))
+    ok = F.col("status") == "ok"
+    deletion = F.col("value").isNull() & F.col("key_id").isNotNull()
+    value = F.when(~ok | (F.col("schema_id") == schema_id), F.col("value")).otherwise(
+        A.encode_tagged(event, schema, schema_id))
+    return decoded.filter(ok | deletion).select(*COORDINATES, "key", value.alias("value"))
+
+
 def partition_for_key(key: Column, partitions: int) -> Column:
     """Topic partition of a keyed message: a hash of the key bytes, modulo the partition count."""
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast(T.IntegerType())

@@ -79,7 +79,7 @@ def classify_posts(df: DataFrame, text_col: str, keep: list[str],
 
 
 def parse_posts(messages: DataFrame, mode: str = "keep", keep_value: bool = False,
-                extras: Iterable[str] = ()) -> DataFrame:
+                extras: Iterable[str] = (), members: dict[str, str] | None = None) -> DataFrame:
     """Classify each landed message of the post topic and extract the post fields.
 
     ``status`` is ``empty`` for a null or zero-length value, ``error`` for a
@@ -88,7 +88,7 @@ def parse_posts(messages: DataFrame, mode: str = "keep", keep_value: bool = Fals
     copies parse identically, so callers reduce to distinct messages after
     projecting the few fields they need. ``mode="fail"`` makes the query raise
     at the first non-ok row instead of keeping it. ``extras`` may ask for
-    ``timestamp_ms``.
+    ``timestamp_ms``; ``members`` names further JSON paths, given as VARIANT columns ``m_<name>``.
     """
     if mode not in ("keep", "fail"):
         raise ValueError(f"mode must be 'keep' or 'fail', not {mode!r}")
@@ -98,7 +98,7 @@ def parse_posts(messages: DataFrame, mode: str = "keep", keep_value: bool = Fals
     base = [*COORDINATES, "timestamp"] + (["value"] if keep_value else [])
     staged = messages.select(*base, F.when(empty, F.lit("empty")).when(~utf8, F.lit("not_utf8")).alias("pre"),
                              F.when(~empty & utf8, raw.cast("string")).alias("json_text"))
-    checked = classify_posts(staged, "json_text", [*base, "pre"])
+    checked = classify_posts(staged, "json_text", [*base, "pre"], extra_paths=members)
     reason = F.coalesce(F.col("pre"), F.col("reason"))
     status = F.when(F.col("pre") == "empty", F.lit("empty")).when(reason.isNull(), F.lit("ok")).otherwise(
         F.lit("error"))
@@ -111,7 +111,7 @@ def parse_posts(messages: DataFrame, mode: str = "keep", keep_value: bool = Fals
     cols = [*COORDINATES, "timestamp", status.alias("status"), reason.alias("reason"), *fields]
     if keep_value:
         cols.append("value")
-    return checked.select(*cols)
+    return checked.select(*cols, *[f"m_{name}" for name in members or ()])
 
 
 def ok_posts(parsed: DataFrame) -> DataFrame:
@@ -175,21 +175,28 @@ def author_post_counts(posts: DataFrame) -> DataFrame:
                                        F.max("timestamp").alias("last_seen"))
 
 
-def feed_line_status(lines: DataFrame) -> DataFrame:
-    """Classify raw feed lines: ``keepalive``, ``post``, ``notice`` or ``error``."""
-    paths = {"text": "$.text", "user": "$.user", "entities": "$.entities",
-             **{f"n_{n}": f"$.{n}" for n in NOTICE_FIELDS}}
-    checked = classify_posts(lines, "payload", ["stream_id", "line_no"], extra_paths=paths)
+# Members that tell a control notice from a post.
+LINE_MEMBERS = {"text": "$.text", "user": "$.user", "entities": "$.entities",
+                **{f"n_{n}": f"$.{n}" for n in NOTICE_FIELDS}}
+
+
+def line_status(text_col: str) -> Column:
+    """``keepalive``, ``post``, ``notice`` or ``error`` for lines classified with ``LINE_MEMBERS`` as extra paths."""
     has_post_fields = (F.col("m_text").isNotNull() | F.col("m_user").isNotNull() | F.col("m_entities").isNotNull())
     has_notice_field = F.lit(False)
     for name in NOTICE_FIELDS:
         has_notice_field = has_notice_field | F.col(f"m_n_{name}").isNotNull()
-    is_object = F.col("is_json") & J.looks_like_object(F.col("payload"))
-    status = (F.when(F.col("payload").rlike("^[ \\r\\n]*$"), F.lit("keepalive"))
-              .when(F.col("reason").isNull(), F.lit("post"))
-              .when(is_object & ~has_post_fields & has_notice_field, F.lit("notice"))
-              .otherwise(F.lit("error")))
-    return checked.select("stream_id", "line_no", status.alias("status"))
+    is_object = F.col("is_json") & J.looks_like_object(F.col(text_col))
+    return (F.when(F.col(text_col).rlike("^[ \\r\\n]*$"), F.lit("keepalive"))
+            .when(F.col("reason").isNull(), F.lit("post"))
+            .when(is_object & ~has_post_fields & has_notice_field, F.lit("notice"))
+            .otherwise(F.lit("error")))
+
+
+def feed_line_status(lines: DataFrame) -> DataFrame:
+    """Classify raw feed lines: ``keepalive``, ``post``, ``notice`` or ``error``."""
+    checked = classify_posts(lines, "payload", ["stream_id", "line_no"], extra_paths=LINE_MEMBERS)
+    return checked.select("stream_id", "line_no", line_status("payload").alias("status"))
 
 
 def _positive_int(value, name: str) -> int:

@@ -19,11 +19,12 @@ from tidepool.functions import jsontext
 from tidepool.functions.text import mentions_any
 from tidepool.operators import eventgraph as G
 from tidepool.operators import events as E
+from tidepool.operators.offsets import log_extents
 from tidepool.operators.posts import classify_posts
 from tidepool.schemas import COORDINATES, EVENT_COLUMNS, VALUE_SCHEMA_ID
 from tidepool.session import fresh_folder
 from tidepool.sources.log import distinct_messages, read_table
-from tidepool.streaming.sinks import write_topic_folder
+from tidepool.streaming.sinks import read_written, write_topic_folder
 
 log = logging.getLogger(__name__)
 
@@ -143,33 +144,53 @@ def event_children_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.event_children_flatten(decoded_events(spark, base_dir))
 
 
-def event_upsert_merge(spark: SparkSession, base_dir: str, increments: int = 1,
-                       out_dir: str | None = None) -> DataFrame:
-    """Merge the decoded event topic into a table keyed by event id; return the table read back.
+def event_upsert_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       earlier: str | None = None) -> DataFrame:
+    """Merge the event topic into a table keyed by event id, written to ``out_dir``; return it read back.
 
-    With ``increments`` > 1 the log is applied in that many offset slices, in
-    offset order, each one an upsert into the stored state (tombstones kept
-    for deletions); the result is the same as one pass.
+    With the folder of an ``earlier`` merge, only messages beyond the offsets it
+    reached are decoded and applied to its table, as upserts and deletions. The
+    result is the same as one pass. Deletions stay in the stored table as rows with ``deleted`` set.
     """
     out_dir = out_dir or fresh_folder(spark, "event_upsert_merge")
-    decoded = decoded_events(spark, base_dir, keep_value=True)
-    state = None
-    if increments <= 1:
-        state = G.upsert(None, decoded)
-    else:
-        edges = decoded.agg(F.min("offset").alias("lo"), (F.max("offset") + 1).alias("hi")).first()
-        lo, hi = edges.lo or 0, edges.hi or 0
-        step = max(1, -(-(hi - lo) // increments))
-        for i in range(increments):
-            part = decoded.filter((F.col("offset") >= lo + i * step) & (F.col("offset") < lo + (i + 1) * step))
-            state = G.upsert(state, part)
-            path = f"{out_dir}/state/v{i}"
-            state.write.mode("overwrite").parquet(path)
-            state = spark.read.parquet(path)
-    table = G.current_events(state)
-    table.repartition("event_id").sortWithinPartitions("event_id").write.mode("overwrite").parquet(
-        f"{out_dir}/table")
-    return spark.read.parquet(f"{out_dir}/table").select(*G.MERGED_COLUMNS)
+    log, state = event_messages(spark, base_dir), None
+    reached = log_extents(read_table(spark, base_dir, "event_log")).select(
+        "topic", "partition", F.col("log_end").alias("next_offset"))
+    if earlier:
+        applied = spark.read.schema(reached.schema).parquet(f"{earlier}/reached")
+        log = log.join(applied, ["topic", "partition"], "left").filter(
+            "next_offset is null or offset >= next_offset").drop("next_offset")
+        reached = reached.unionByName(applied).groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+    decoded = E.decode_event_messages(log, catalog(spark, base_dir), keep_value=True)
+    if earlier:
+        state = read_written(G.upsert(None, decoded), f"{earlier}/table")
+    merged = G.upsert(state, decoded)
+    merged.repartition("event_id").sortWithinPartitions("event_id").write.mode("overwrite").partitionBy(
+        "deleted").parquet(f"{out_dir}/table")
+    reached.write.mode("overwrite").parquet(f"{out_dir}/reached")
+    return G.current_events(read_written(merged, f"{out_dir}/table"))
+
+
+def event_schema_migrate_job(spark: SparkSession, base_dir: str, partitions: int = 1,
+                             out_dir: str | None = None) -> DataFrame:
+    """Republish the event topic with every value under the newest registered event schema.
+
+    Messages go to ``<out_dir>/topic``: equal keys share a partition and keep their
+    source order. Undecodable ones go with raw bytes and reason to ``<out_dir>/quarantine``.
+    """
+    out_dir = out_dir or fresh_folder(spark, "event_schema_migrate_job")
+    versions = read_table(spark, base_dir, "schemas").filter(F.col("subject") == E.EVENT_VALUE_SUBJECT)
+    newest = versions.agg(F.max_by("schema_id", "version")).first()[0]
+    cat = catalog(spark, base_dir)
+    decoded = E.decode_event_messages(event_messages(spark, base_dir), cat, keep_value=True, keep_key=True)
+    decoded = decoded.checkpoint(eager=True)
+    decoded.filter(F.col("status") == "error").select(*COORDINATES, "timestamp", "reason", "key", "value").write.mode(
+        "overwrite").parquet(f"{out_dir}/quarantine")
+    moved = E.migrate_values(decoded, cat.value_schemas[newest], newest)
+    target = E.partition_for_key(F.col("key"), partitions)
+    moved = moved.withColumnRenamed("partition", "source_partition").withColumn("partition", target)
+    written = write_topic_folder(moved, f"{out_dir}/topic", order_within_partition=["source_partition", "offset"])
+    return written.select("topic", F.col("source_partition").alias("partition"), "offset", "key", "value")
 
 
 def event_tree_roots(spark: SparkSession, base_dir: str) -> DataFrame:

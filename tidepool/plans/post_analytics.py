@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.operators import counts, posts, sessions, windows
-from tidepool.sources.log import read_table
+from tidepool.functions import jsontypes as J
+from tidepool.operators import counts, influence, posts, poststore, search, sessions, windows
 from tidepool.schemas import COORDINATES
+from tidepool.session import fresh_folder
+from tidepool.sources.log import read_table
 
 POST_LOG = "post_log"
 
@@ -42,9 +44,19 @@ def ok_posts(spark: SparkSession, base_dir: str, fields: Iterable[str] = posts.P
     return ok.select(*COORDINATES, "timestamp", *fields, *extras).distinct()
 
 
-def parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every message of the post topic once: status (ok, empty, error), reason for non-ok rows, post fields."""
-    p = parsed_posts(spark, base_dir)
+def parse_posts(spark: SparkSession, base_dir: str, mode: str = "keep", out_dir: str | None = None) -> DataFrame:
+    """Every message of the post topic once: status (ok, empty, error), reason for non-ok rows, post fields.
+
+    Non-ok messages go with raw value and reason to ``<out_dir>/quarantine``.
+    ``mode="fail"`` raises at the first of them instead.
+    """
+    if mode == "keep":
+        out_dir = out_dir or fresh_folder(spark, "parse_posts")
+        log = read_table(spark, base_dir, POST_LOG).select(*COORDINATES, "timestamp", "value")
+        rejected = posts.parse_posts(log, keep_value=True).filter(F.col("status") != "ok")
+        rejected.select(*COORDINATES, "timestamp", "status", "reason", "value").distinct().write.mode("overwrite").parquet(
+            f"{out_dir}/quarantine")
+    p = parsed_posts(spark, base_dir, mode)
     return p.select(*COORDINATES, "timestamp", "status", "reason", "id", "text", "lang", "author", "hashtags")
 
 
@@ -100,6 +112,38 @@ def feed_line_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.feed_line_status(read_table(spark, base_dir, "feed_lines"))
 
 
+def stored_posts(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                 earlier: str | None = None) -> poststore.PostStore:
+    """Take the post topic and the notice connections into a store written to ``out_dir``, upon an ``earlier`` one's folder."""
+    out_dir = out_dir or fresh_folder(spark, "post_store")
+    lines = poststore.received_lines(read_table(spark, base_dir, POST_LOG), read_table(spark, base_dir, "notice_lines"))
+    store = poststore.take_in(lines, poststore.PostStore.read(spark, earlier) if earlier else None)
+    return store.write(out_dir)
+
+
+def post_store_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, earlier: str | None = None) -> DataFrame:
+    """Received posts by id, without deleted posts and withdrawn positions."""
+    return stored_posts(spark, base_dir, out_dir, earlier).posts.select(*poststore.POST_COLUMNS)
+
+
+def post_search(spark: SparkSession, base_dir: str, q: str = "python streaming", out_dir: str | None = None) -> DataFrame:
+    """Index the stored posts and return those that hold a term of ``q``, scored by relevance.
+
+    ``operators.search.search`` answers further queries from the index in ``out_dir``.
+    """
+    out_dir = out_dir or fresh_folder(spark, "post_search")
+    search.write_index(stored_posts(spark, base_dir).posts, out_dir)
+    return search.search(spark, out_dir, q)
+
+
+def author_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Authors ranked by how widely others repost them; reposts by influential authors weigh more."""
+    log = read_table(spark, base_dir, POST_LOG).select(*COORDINATES, "timestamp", "value")
+    parsed = posts.ok_posts(posts.parse_posts(log, members={"reposted": "$.retweeted_status.user.screen_name"}))
+    name = F.when(J.is_string(F.col("m_reposted")), F.try_variant_get("m_reposted", "$", "string"))
+    return influence.author_influence(parsed.select("author", name.alias("reposted")))
+
+
 def micro_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each ok post tagged with the end of its one-second arrival batch."""
     return counts.micro_batches(ok_posts(spark, base_dir, []))

@@ -69,6 +69,13 @@ def kafka_stream_options(bootstrap_servers: str, topics: str | None = None,
     return opts
 
 
+def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str | None = None,
+                      offsets: Mapping[str, Mapping[int, int]] | None = None) -> DataFrame:
+    """Live topics as a stream of the same envelope rows (needs Spark's Kafka package)."""
+    options = kafka_stream_options(bootstrap_servers, topics, offsets)
+    return spark.readStream.format("kafka").options(**options).load().select(*ENVELOPE_COLUMNS)
+
+
 def distinct_messages(log: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per message (topic, partition, offset).
 

@@ -1,6 +1,7 @@
 """Structured Streaming jobs over topic logs.
 
-Every job reads its log as a stream, keeps its state in a checkpoint folder
+Every job takes a stream of envelopes (``sources.log.read_log_stream`` or
+``read_kafka_stream``), keeps its state in a checkpoint folder
 and writes through an idempotent sink, so a stop and restart with the same
 checkpoint continues where it left off: nothing lost, nothing counted twice.
 
@@ -8,8 +9,9 @@ Stateful aggregates run in update mode and write only changed keys per
 micro-batch (``batch_id=`` directories); reading the sink back keeps the
 latest row per key. Messages are de-duplicated on (topic, partition, offset)
 with streaming state before anything is counted. That state grows with the
-number of distinct messages; for long-running jobs use the RocksDB state
-store provider (``spark.sql.streaming.stateStore.providerClass``).
+number of distinct messages unless ``redelivery_bound`` limits it; for long-running
+jobs also use the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidepool.operators import counts, events, windows
 from tidepool.operators.posts import explode_hashtags, parse_posts, split_words
 from tidepool.schemas import COORDINATES, EVENT_COLUMNS
-from tidepool.sources.log import read_log_stream, table_path
+from tidepool.sources.log import table_path
 from tidepool.streaming.sinks import idempotent_batch_writer, latest_per_key, read_batches
 
 PARSED_SCHEMA = T.StructType([
@@ -48,25 +50,21 @@ def _start(df: DataFrame, name: str, checkpoint: str, sink=None, output_mode: st
     return writer.start()
 
 
-def distinct_message_stream(spark: SparkSession, log_folder: str, table: str,
-                            max_files_per_trigger: int | None = None,
-                            redelivery_bound: str | None = None) -> DataFrame:
-    """The log as a stream of distinct messages.
+def distinct_message_stream(log: DataFrame, redelivery_bound: str | None = None) -> DataFrame:
+    """A stream of envelopes reduced to distinct messages.
 
     By default every coordinate seen is kept in state, which is exact for any
     redelivery delay. ``redelivery_bound`` (for example ``"1 hour"``) keeps a
     coordinate only until the watermark passes it, bounding state for
     long-running jobs at the cost of counting a copy that lands later than that.
     """
-    raw = read_log_stream(spark, log_folder, table, max_files_per_trigger)
     if redelivery_bound:
-        return raw.withWatermark("timestamp", redelivery_bound).dropDuplicatesWithinWatermark(COORDINATES)
-    return raw.dropDuplicates(COORDINATES)
+        return log.withWatermark("timestamp", redelivery_bound).dropDuplicatesWithinWatermark(COORDINATES)
+    return log.dropDuplicates(COORDINATES)
 
 
-def ok_post_stream(spark: SparkSession, log_folder: str, table: str = "post_log",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    msgs = distinct_message_stream(spark, log_folder, table, max_files_per_trigger)
+def ok_post_stream(log: DataFrame, redelivery_bound: str | None = None) -> DataFrame:
+    msgs = distinct_message_stream(log, redelivery_bound)
     parsed = parse_posts(msgs.select(*COORDINATES, "timestamp", "value"))
     return parsed.filter(F.col("status") == "ok")
 
@@ -74,15 +72,14 @@ def ok_post_stream(spark: SparkSession, log_folder: str, table: str = "post_log"
 # ----------------------------------------------------------- running totals
 
 
-def start_running_word_counts(spark: SparkSession, log_folder: str, checkpoint: str, sink: str,
-                              table: str = "post_log", max_files_per_trigger: int | None = None,
+def start_running_word_counts(log: DataFrame, checkpoint: str, sink: str, redelivery_bound: str | None = None,
                               available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Running total of every token, kept as streaming state; changed totals are written per batch.
 
     ``processing_time`` (for example ``"1 second"``) runs it as a live job with
     a fixed batch interval instead of draining the available input.
     """
-    words = split_words(ok_post_stream(spark, log_folder, table, max_files_per_trigger))
+    words = split_words(ok_post_stream(log, redelivery_bound))
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
     return _start(totals, f"word_totals_{abs(hash(sink)) % 10**8}", checkpoint, idempotent_batch_writer(sink),
                   available_now=available_now, processing_time=processing_time)
@@ -94,26 +91,21 @@ def read_running_totals(spark: SparkSession, sink: str, key: str = "word") -> Da
     return latest_per_key(rows, [key], ["total"])
 
 
-def start_running_hashtag_counts(spark: SparkSession, log_folder: str, checkpoint: str, sink: str,
-                                 table: str = "post_log", max_files_per_trigger: int | None = None,
+def start_running_hashtag_counts(log: DataFrame, checkpoint: str, sink: str, redelivery_bound: str | None = None,
                                  available_now: bool = True) -> StreamingQuery:
-    tags = explode_hashtags(ok_post_stream(spark, log_folder, table, max_files_per_trigger))
+    tags = explode_hashtags(ok_post_stream(log, redelivery_bound))
     totals = tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("total"))
     return _start(totals, f"hashtag_totals_{abs(hash(sink)) % 10**8}", checkpoint, idempotent_batch_writer(sink),
                   available_now=available_now)
 
 
-def start_ingest_count(spark: SparkSession, log_folder: str, checkpoint: str, sink: str,
-                       tables: Iterable[str] = ("post_log", "event_log"),
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Messages per topic over the logs read as streams; each batch's new messages are observed as ``ingest``."""
-    streams = [read_log_stream(spark, log_folder, t, max_files_per_trigger) for t in tables]
-    log = streams[0]
-    for s in streams[1:]:
-        log = log.unionByName(s)
-    msgs = log.dropDuplicates(COORDINATES).observe("ingest", F.count(F.lit(1)).alias("messages"))
+def start_ingest_count(log: DataFrame, checkpoint: str, sink: str, redelivery_bound: str | None = None,
+                       available_now: bool = True) -> StreamingQuery:
+    """Messages per topic over a stream of envelopes; each batch's new messages are observed as ``ingest``."""
+    msgs = distinct_message_stream(log, redelivery_bound).observe("ingest", F.count(F.lit(1)).alias("messages"))
     totals = msgs.groupBy("topic").agg(F.count(F.lit(1)).alias("total"))
-    return _start(totals, f"ingest_count_{abs(hash(sink)) % 10**8}", checkpoint, idempotent_batch_writer(sink))
+    return _start(totals, f"ingest_count_{abs(hash(sink)) % 10**8}", checkpoint, idempotent_batch_writer(sink),
+                  available_now=available_now)
 
 
 def run_for(query: StreamingQuery, seconds: float) -> None:
@@ -144,10 +136,10 @@ class PostStreamOutputs:
         return f"{self.root.rstrip('/')}/{name}"
 
 
-def start_post_landing(spark: SparkSession, log_folder: str, out: PostStreamOutputs, table: str = "post_log",
-                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+def start_post_landing(log: DataFrame, out: PostStreamOutputs, redelivery_bound: str | None = None,
+                       available_now: bool = True) -> StreamingQuery:
     """Parse the post topic once: each distinct message lands with status, text and hashtags (file sink, exactly once)."""
-    msgs = distinct_message_stream(spark, log_folder, table, max_files_per_trigger)
+    msgs = distinct_message_stream(log, redelivery_bound)
     parsed = parse_posts(msgs.select(*COORDINATES, "timestamp", "value"))
     landed = parsed.select(*[f.name for f in PARSED_SCHEMA.fields])
     writer = (landed.writeStream.format("parquet").outputMode("append")
@@ -180,11 +172,10 @@ def start_post_outputs(spark: SparkSession, out: PostStreamOutputs, available_no
             for name, df in outputs.items()]
 
 
-def run_post_stream_job(spark: SparkSession, log_folder: str, out: PostStreamOutputs, table: str = "post_log",
-                        max_files_per_trigger: int | None = None) -> None:
+def run_post_stream_job(log: DataFrame, out: PostStreamOutputs, redelivery_bound: str | None = None) -> None:
     """Drain the post topic through the landing and every output (one availableNow run)."""
-    run_to_end(start_post_landing(spark, log_folder, out, table, max_files_per_trigger))
-    run_to_end(*start_post_outputs(spark, out))
+    run_to_end(start_post_landing(log, out, redelivery_bound))
+    run_to_end(*start_post_outputs(log.sparkSession, out))
 
 
 def post_stream_top_words(spark: SparkSession, out: PostStreamOutputs, k: int = 10) -> DataFrame:
@@ -249,14 +240,12 @@ def chunk_writer(folder: str, quarantine: str | None, size: int):
     return write
 
 
-def start_event_consumer(spark: SparkSession, log_folder: str, catalog: events.SchemaCatalog, checkpoint: str,
-                         sink: str, quarantine: str | None, size: int = 100, topics: str = "event",
-                         table: str = "event_log", max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+def start_event_consumer(log: DataFrame, catalog: events.SchemaCatalog, checkpoint: str, sink: str,
+                         quarantine: str | None, size: int = 100, topics: str = "event",
+                         redelivery_bound: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Consume event topics from the earliest offset, decode, and persist ok events in chunks."""
     size = validate_size(size)
-    msgs = distinct_message_stream(spark, log_folder, table, max_files_per_trigger)
-    msgs = msgs.filter(F.col("topic").isin(topics.split(",")))
+    msgs = distinct_message_stream(log.filter(F.col("topic").isin(topics.split(","))), redelivery_bound)
     decoded = events.decode_event_messages(msgs.select(*COORDINATES, "timestamp", "key", "value"), catalog,
                                            keep_value=True)
     return _start(decoded, f"event_consumer_{abs(hash(sink)) % 10**8}", checkpoint,
@@ -290,15 +279,14 @@ def stored_start_offsets(spark: SparkSession, checkpoint: str, offsets: dict[int
         return dict(offsets)
 
 
-def scan_stream(spark: SparkSession, log_folder: str, table: str, checkpoint: str, topic: str = "twitter",
-                offsets: dict[int, int] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def scan_stream(log: DataFrame, checkpoint: str, topic: str = "twitter", offsets: dict[int, int] | None = None,
+                redelivery_bound: str | None = None) -> DataFrame:
     """A topic read as a stream from per-partition start offsets; a checkpoint's recorded offsets win."""
     from tidepool.schemas import ENVELOPE_COLUMNS
     from tidepool.sources.log import start_offset_condition
-    starts = stored_start_offsets(spark, checkpoint, {0: 0} if offsets is None else offsets)
-    raw = read_log_stream(spark, log_folder, table, max_files_per_trigger)
-    scoped = raw.filter((F.col("topic") == topic) & start_offset_condition(starts))
-    return scoped.dropDuplicates(COORDINATES).select(*ENVELOPE_COLUMNS)
+    starts = stored_start_offsets(log.sparkSession, checkpoint, {0: 0} if offsets is None else offsets)
+    scoped = log.filter((F.col("topic") == topic) & start_offset_condition(starts))
+    return distinct_message_stream(scoped, redelivery_bound).select(*ENVELOPE_COLUMNS)
 
 
 def start_console(df: DataFrame, checkpoint: str, num_rows: int = 20, output_mode: str = "complete",
@@ -311,10 +299,9 @@ def start_console(df: DataFrame, checkpoint: str, num_rows: int = 20, output_mod
     return writer.start()
 
 
-def start_ranked_console(spark: SparkSession, log_folder: str, checkpoint: str, k: int = 10,
-                         table: str = "post_log") -> StreamingQuery:
+def start_ranked_console(log: DataFrame, checkpoint: str, k: int = 10) -> StreamingQuery:
     """The running word totals, ranked, with the first ``k`` lines printed after each batch."""
-    words = split_words(ok_post_stream(spark, log_folder, table))
+    words = split_words(ok_post_stream(log))
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
     ranked = totals.orderBy(F.desc("total"), F.asc("word")).select(
         F.concat(F.col("word"), F.lit(" ("), F.col("total").cast("string"), F.lit(")")).alias("line"))
