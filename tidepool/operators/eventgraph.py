@@ -80,43 +80,39 @@ def tree_roots(events: DataFrame, checkpoint=None) -> DataFrame:
     """
     cut = checkpoint or (lambda df: df.checkpoint(eager=True))
 
-    def settle(df: DataFrame) -> tuple[DataFrame, int]:
-        """Cut the lineage of a round and count its finished events in the same job."""
+    def settle(df: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+        """Cut the lineage of a round; its finished and open events, and how many there are of each."""
         seen = Observation()
-        df = cut(df.observe(seen, F.count(F.col("root")).alias("done")))
-        return df, int(seen.get["done"])
+        df = cut(df.observe(seen, F.count("root").alias("done"), F.count_if(F.col("root").isNull()).alias("open")))
+        return df.filter(F.col("root").isNotNull()), df.filter(F.col("root").isNull()), seen.get["done"], seen.get["open"]
 
     nodes = events.select("event_id", "event_parent_id")
     ids = nodes.select(F.col("event_id").alias("pid"), F.lit(True).alias("known"))
     first = nodes.join(ids, nodes["event_parent_id"] == ids["pid"], "left")
     # An event with no parent is its own root; a parent that is not a current event makes this event a root.
-    state, done = settle(first.select(
+    finished, active, done, still_open = settle(first.select(
         "event_id",
         F.when(F.col("known"), F.col("event_parent_id")).alias("ptr"),
         F.when(F.col("known"), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
         F.when(~F.coalesce(F.col("known"), F.lit(False)), F.col("event_id")).alias("root"),
         F.when(F.col("event_parent_id").isNull(), F.lit(False))
         .when(~F.coalesce(F.col("known"), F.lit(False)), F.lit(True)).alias("missing")))
-    while True:
-        anc = state.select(F.col("event_id").alias("a_id"), F.col("ptr").alias("a_ptr"),
-                           F.col("dist").alias("a_dist"), F.col("root").alias("a_root"),
-                           F.col("missing").alias("a_missing"))
-        active = state.filter(F.col("root").isNull())
-        finished = state.filter(F.col("root").isNotNull())
+    while done and still_open:
+        anc = finished.unionByName(active).select(
+            F.col("event_id").alias("a_id"), F.col("ptr").alias("a_ptr"), F.col("dist").alias("a_dist"),
+            F.col("root").alias("a_root"), F.col("missing").alias("a_missing"))
         stepped = active.join(anc, active["ptr"] == anc["a_id"], "inner")
         ancestor_done = F.col("a_root").isNotNull()
-        stepped = stepped.select(
+        # Only open events are written again; finished ones stay where their round wrote them.
+        newly, active, done, still_open = settle(stepped.select(
             "event_id",
             F.when(ancestor_done, F.lit(None)).otherwise(F.col("a_ptr")).alias("ptr"),
             (F.col("dist") + F.col("a_dist")).alias("dist"),
             F.when(ancestor_done, F.col("a_root")).alias("root"),
-            F.when(ancestor_done, F.col("a_missing")).alias("missing"))
-        state, now_done = settle(finished.unionByName(stepped))
-        if now_done == done:
-            break
-        done = now_done
+            F.when(ancestor_done, F.col("a_missing")).alias("missing")))
+        finished = finished.unionByName(newly)
     cyclic = F.col("root").isNull()
-    return state.select(
+    return finished.unionByName(active).select(
         "event_id", F.col("root").alias("root_id"),
         F.when(cyclic, F.lit(None)).otherwise(F.col("dist")).cast(T.IntegerType()).alias("depth"),
         F.when(cyclic, F.lit(None)).otherwise(F.col("missing")).cast(T.BooleanType()).alias("parent_missing"),

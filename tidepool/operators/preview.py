@@ -7,10 +7,12 @@ updated at its last update. So with U(b) = the top k among words updated at b
 b' <= b, keeping each word's largest total. That "top k of a union" is
 associative, which makes it a parallel prefix scan:
 
-1. U(b) per batch, from running totals per word (distributed window + group limit).
+1. U(b) per batch, from running totals per word. They are summed within
+   (word, day) and each day gets the word's total of earlier days, so a word
+   that is in every batch is spread over its days.
 2. A top-k summary per hour block and per day; each block gets a carry-in,
-   the top k of everything before it, by spreading summaries forward
-   (day -> later days, hour -> later hours of its day).
+   the top k of everything before it: from day to day by a scan over the day
+   summaries (k rows a day), from hour to later hours within a day.
 3. Within a block, a short ordered scan in Arrow batches (at most k rows per
    batch second plus the carry-in) emits the head for each batch.
 
@@ -42,7 +44,8 @@ def _top_k(df: DataFrame, group: str, k: int) -> DataFrame:
     return top_k_per_group(best, [group], k).drop("rank")
 
 
-def _scan_block(k: int):
+def _scan_block(k: int, before: bool = False):
+    """Scan the updates of a block in time order and give the head after each time, or ``before`` it."""
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         carry = pdf[pdf["kind"] == 0]
         state = dict(zip(carry["word"].tolist(), carry["total"].tolist()))
@@ -54,18 +57,21 @@ def _scan_block(k: int):
         i, n = 0, len(times)
         while i < n:
             batch_time = times[i]
+            earlier = list(state.items())
             while i < n and times[i] == batch_time:
                 if totals[i] > state.get(words[i], -1):
                     state[words[i]] = totals[i]
                 i += 1
             head = sorted(state.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:k]
             state = dict(head)
-            for rank, (word, total) in enumerate(head, start=1):
+            for rank, (word, total) in enumerate(earlier if before else head, start=1):
                 out_time.append(batch_time)
                 out_rank.append(rank)
                 out_word.append(word)
                 out_total.append(int(total))
-        return pd.DataFrame({"batch_time": out_time, "rank": out_rank, "word": out_word, "total": out_total})
+        # Types are given, as a block may have no rows.
+        return pd.DataFrame({"batch_time": pd.Series(out_time, dtype="int64"), "rank": pd.Series(out_rank, dtype="int32"),
+                             "word": pd.Series(out_word, dtype=object), "total": pd.Series(out_total, dtype="int64")})
     return scan
 
 
@@ -76,24 +82,31 @@ def running_heads(batch_counts: DataFrame, k: int = 10) -> DataFrame:
     Blocks are hours inside days: a block's scan reads at most ``k`` rows per
     batch second of that hour plus its carry-in.
     """
-    per_word = Window.partitionBy("word").orderBy("batch_time").rowsBetween(Window.unboundedPreceding, 0)
-    running = batch_counts.select("batch_time", "word", F.sum("total").over(per_word).alias("total"))
-    updated = _top_k(running, "batch_time", k)
+    daily = batch_counts.select("batch_time", "word", "total", utc_floor(F.col("batch_time"), DAY_US).alias("day"))
+    # Two branches read the counts; writing them once saves parsing the log twice.
+    checkpoint_root(batch_counts.sparkSession)
+    daily = daily.checkpoint(eager=True)
+    earlier_days = Window.partitionBy("word").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = daily.groupBy("word", "day").agg(F.sum("total").alias("in_day")).select(
+        "word", "day", F.coalesce(F.sum("in_day").over(earlier_days), F.lit(0)).alias("carried"))
+    within = Window.partitionBy("word", "day").orderBy("batch_time").rowsBetween(Window.unboundedPreceding, 0)
+    running = daily.withColumn("total", F.sum("total").over(within)).join(carried, ["word", "day"]).select(
+        "batch_time", "word", (F.col("total") + F.col("carried")).alias("total"))
+    updated = top_k_per_group(running, ["batch_time"], k).drop("rank")
     updated = updated.withColumn("block", utc_floor(F.col("batch_time"), HOUR_US)).withColumn(
         "day", utc_floor(F.col("batch_time"), DAY_US))
     # At most k rows per batch: every later step reads this small table, so it is
     # written once (which also cuts the lineage back to the raw log).
-    checkpoint_root(batch_counts.sparkSession)
     updated = updated.checkpoint(eager=True)
     block_sum = _top_k(updated, "block", k).withColumn("day", utc_floor(F.col("block"), DAY_US))
     day_sum = _top_k(block_sum, "day", k)
-    last_day = day_sum.agg(F.max("day")).scalar()
-    one_day, one_hour = F.expr("INTERVAL 1 DAY"), F.expr("INTERVAL 1 HOUR")
+    one_hour = F.expr("INTERVAL 1 HOUR")
     last_hour_of_day = F.col("day") + F.expr("INTERVAL 23 HOURS")
+    ship_package(batch_counts.sparkSession)
     # Carry-in of a day: the top k of all earlier days.
-    day_fwd = day_sum.filter(F.col("day") < last_day).select(
-        F.explode(F.sequence(F.col("day") + one_day, last_day, one_day)).alias("day"), "word", "total")
-    day_carry = _top_k(day_fwd, "day", k)
+    days = day_sum.select(F.lit(0).alias("block"), F.lit(1).alias("kind"), F.unix_micros("day").alias("batch_time"), "word", "total")
+    day_carry = days.groupBy("block").applyInPandas(_scan_block(k, before=True), HEAD_SCHEMA).select(
+        F.timestamp_micros("batch_time").alias("day"), "word", "total")
     # Carry-in of an hour: its day's carry-in and the earlier hours of the same day.
     from_day = day_carry.select(F.explode(F.sequence(F.col("day"), last_hour_of_day, one_hour)).alias("block"),
                                 "word", "total")
@@ -106,7 +119,6 @@ def running_heads(batch_counts: DataFrame, k: int = 10) -> DataFrame:
     rows = (carry.select("block", F.lit(None).cast(T.LongType()).alias("batch_time"), "word", "total",
                          F.lit(0).alias("kind"))
             .unionByName(updated.select("block", F.unix_micros("batch_time").alias("batch_time"), "word", "total", F.lit(1).alias("kind"))))
-    ship_package(batch_counts.sparkSession)
     heads = rows.groupBy("block").applyInPandas(_scan_block(k), HEAD_SCHEMA)
     return heads.withColumn("batch_time", F.timestamp_micros("batch_time"))
 
