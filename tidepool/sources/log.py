@@ -145,10 +145,11 @@ def replay_offset_range(log: DataFrame, topic: str, ranges: Mapping[int, tuple[i
 def replay_head(log: DataFrame, topic: str = "twitter", n: int = 42) -> DataFrame:
     """The first ``n`` messages of a topic from its beginning, ordered by offset then partition.
 
-    Planned as a per-partition top-n followed by a merge of at most ``n`` rows per task.
+    Their coordinates are picked first, so only the payloads of those ``n`` messages are shuffled.
     """
-    msgs = topic_scan(log, topic, offsets={})
-    head = msgs.orderBy("offset", "partition").limit(int(n))
+    scoped = log.filter(F.col("topic") == topic).select(*ENVELOPE_COLUMNS)
+    head = scoped.select(*COORDINATES).distinct().orderBy("offset", "partition").limit(int(n))
     # The head holds at most n rows, so numbering it in one ordered frame is bounded.
     w = Window.orderBy("offset", "partition")
-    return head.withColumn("seq", F.row_number().over(w).cast(T.IntegerType()))
+    head = head.withColumn("seq", F.row_number().over(w).cast(T.IntegerType()))
+    return scoped.join(head, COORDINATES).select(*ENVELOPE_COLUMNS, "seq").distinct()
