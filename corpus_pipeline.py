@@ -1,7 +1,7 @@
 """Prepare the documents of a folder of tables for training, stage by stage.
 
 Every stage is a function of (spark, documents, folder) and works on all documents that the
-stage before it kept. All but the last return the columns of ``documents``.
+stage before it kept. All return the columns of ``documents``; the last adds each one's shard and place.
 """
 
 from __future__ import annotations
@@ -47,8 +47,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents into 24 contiguous shards of nearly equal byte size."""
-    return queries.sharded(docs)
+    """Put the documents into 24 contiguous shards of nearly equal byte size.
+
+    Adds ``shard`` and ``slot``, the document's place in its shard.
+    """
+    # Ids may be null or repeated, so the places are joined by row numbers, which are fixed once written.
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    places = queries.placed_in_shards(docs, ["_row"]).select("_row", "shard", "slot")
+    return docs.join(places, "_row").drop("_row")
 
 
 STAGES = [

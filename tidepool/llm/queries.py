@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,14 +74,15 @@ def weighted_sources(sizes: DataFrame, share: float) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 24 contiguous shards of nearly equal size: UTF-8 bytes and 8 more for each document."""
-    return sharded(table(spark, folder, "documents"))
+    placed = placed_in_shards(table(spark, folder, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
-def sharded(documents: DataFrame, shards: int = 24) -> DataFrame:
+def placed_in_shards(documents: DataFrame, keys: Sequence[str] = (), shards: int = 24) -> DataFrame:
+    """Size, checksum, shard and slot of every document; ``keys`` are further columns to keep, which break ties."""
     text = F.col("text").cast("binary")
-    sizes = documents.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    placed = byte_shards.assign_shards(sizes, shards, ["doc_id", "text_crc32", "size"])
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    sizes = documents.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), *keys)
+    return byte_shards.assign_shards(sizes, shards, ["doc_id", "text_crc32", "size", *keys])
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
