@@ -38,12 +38,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document's text becomes its words that are in the mix, in order, twice where the mix takes them twice.
     Documents of which nothing is taken go.
     """
-    sizes = stored(docs.select(F.col("doc_id").alias("id"), "source", source_mix.word_count(F.col("text")).alias("size")), "words")
+    # Ids may be null or repeated; the row number tells such documents apart.
+    docs = stored(docs.withColumn("_row", F.struct("doc_id", F.monotonically_increasing_id().alias("row"))), "rows")
+    sizes = stored(docs.select(F.col("_row").alias("id"), "source", source_mix.word_count(F.col("text")).alias("size")), "words")
     pieces = source_mix.mix_sources(sizes, queries.weighted_sources(sizes, 1.5), block_words=2048)
-    taken = pieces.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("_pieces")).withColumnRenamed("id", "doc_id")
+    taken = pieces.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("_pieces")).withColumnRenamed("id", "_row")
     text = source_mix.text_of_pieces(F.col("text"), F.col("_pieces"))
-    mixed = docs.join(taken, "doc_id").withColumn("text", text).drop("_pieces")
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    mixed = docs.join(taken, "_row").withColumn("text", text).drop("_pieces")
+    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.drop("_row").columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

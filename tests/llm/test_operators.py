@@ -123,6 +123,28 @@ def test_mix_reaches_targets(spark):
     assert source_mix.mix_sources(frame.limit(0), targets.limit(0), 16).count() == 0
 
 
+def test_small_sources_give_their_targets(spark):
+    sizes = {"tiny": 3, "small": 70, "odd": 2100, "large": 9000}
+    goals = {"tiny": 6, "small": 140, "odd": 4200, "large": 100}
+    frame = spark.createDataFrame([(i, s, n) for i, (s, n) in enumerate(sizes.items())], "id long, source string, size long")
+    targets = spark.createDataFrame([(s, n, float(goals[s])) for s, n in sizes.items()], "source string, source_size long, target double")
+    for block_words in (64, 2048):
+        taken = source_mix.mix_sources(frame, targets, block_words).groupBy("source").agg(F.sum("words").alias("n")).collect()
+        assert {r.source: r.n for r in taken} == goals
+
+
+def test_slots_hold_the_goal():
+    rng = np.random.default_rng(1)
+    size, goal, key = rng.integers(1, 300, 2000), rng.integers(0, 700, 2000), rng.integers(-(1 << 62), 1 << 62, 2000)
+    slots, last = source_mix.slots_for(size, goal, key, 16)
+    for n, wanted, k, count, end in zip(size, goal, key, slots, last, strict=True):
+        blocks = -(-n // 16)
+        slot = np.arange(count)
+        order = source_mix.permuted(slot % blocks, np.full(count, blocks), source_mix._pass_keys(np.full(count, k), slot // blocks))
+        held = np.minimum(16, n - order * 16)
+        assert held[:-1].sum() + end == wanted and (not count or 0 < end <= held[-1])
+
+
 def test_text_of_pieces(spark):
     frame = spark.createDataFrame([("a  b\nc d", [(1, 2), (3, 1)]), ("a b", [(0, 2)])], "text string, p array<struct<first_word:long,words:long>>")
     assert [r[0] for r in frame.select(source_mix.text_of_pieces(F.col("text"), F.col("p"))).collect()] == ["b\nc \nd", "a b"]

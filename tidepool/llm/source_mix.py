@@ -1,7 +1,8 @@
 """Mix text sources to target weights.
 
-The words of each source, in document order, are cut into blocks of fixed length. The mix
-has as many slots per source as its target needs. How many of them each output
+The words of each source, in document order, are cut into blocks of fixed length; the last one
+may be shorter. The mix has as many slots per source as its target needs, and the last slot takes only the
+beginning of its block, so that every source gives exactly its target. How many of them each output
 shard gets is drawn from a multinomial distribution, and a slot's number leads through the source's own
 pseudorandom permutation to a block. The mix is only a table of
 block numbers until it is joined with the documents.
@@ -47,8 +48,8 @@ def source_targets(sources: DataFrame, share: float, most: float = 2.0) -> DataF
     return sources.withColumn("target", F.least(cap, F.lit(level) * F.col("weight")).cast("double"))
 
 
-def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """Send each index below its size to another one, one to one for every key.
+def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray, back: bool = False) -> np.ndarray:
+    """Send each index below its size to another one, one to one for every key; with ``back``, the other way.
 
     Four rounds of a Feistel network permute the next even power of two; results outside the size go round again.
     """
@@ -59,14 +60,41 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     while len(todo):
         h, m = half[todo], mask[todo]
         left, right = out[todo] >> h, out[todo] & m
-        for step in range(4):
+        if back:
+            left, right = right, left
+        for step in reversed(range(4)) if back else range(4):
             turned = scramble(right + key[todo] * np.uint64(2 * step + 1) + np.uint64(step))
             left, right = right, left ^ (turned & m)
+        if back:
+            left, right = right, left
         out[todo] = (left << h) | right
         todo = todo[out[todo] >= size[todo]]
     return out.astype(np.int64)
 
 
+def _pass_keys(key: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """The permutation key of each numbered pass over a source."""
+    return scramble(key.view(np.uint64) + number.astype(np.uint64))
+
+
+def slots_for(size: np.ndarray, goal: np.ndarray, key: np.ndarray, block_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many slots give ``goal`` words of sources with ``size`` words (over 0), and how many words the last slot takes.
+
+    Slots are whole passes over the source's blocks and a part of one more pass, in which the short last block may come.
+    """
+    blocks = -(-size // block_words)
+    missing = blocks * block_words - size
+    passes, rest = goal // size, goal % size
+    # A goal of whole passes ends with the last slot of the pass before.
+    whole = (rest == 0) & (passes > 0)
+    passes, rest = passes - whole, np.where(whole, size, rest)
+    short_at = permuted(blocks - 1, blocks, _pass_keys(key, passes), back=True)
+    count = -(-rest // block_words)
+    count = np.where(count > short_at, -(-(rest + missing) // block_words), count)
+    before = (count - 1) * block_words - np.where(count - 1 > short_at, missing, 0)
+    return passes * blocks + count, np.where(count > 0, rest - before, 0)
+
+
 def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int, shard_slots: int = 4096, seed: int = 0) -> DataFrame:
     """The pieces of documents that make up a mix.
 
@@ -75,7 +103,7 @@ def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int, shar
     block within its source's part of the mix), source, id, ``first_word`` and ``words``.
     A source that needs more blocks than it has is gone through again in
     another order, so no block is used more than once more often than another. A null source is a source. Documents
-    without words are in no piece. The same input, seed and settings give the same mix.
+    without words are in no piece. Every source gives its target, rounded to whole words. The same input, seed and settings give the same mix.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -84,10 +112,17 @@ def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int, shar
     # Structs of a null source are equal, so such a source can be joined by name.
     placed = stored(placed.select("id", F.struct("source").alias("name"), "size", "start"), "starts")
     starts = placed.groupBy("name").agg(F.min("start").alias("source_start"))
+
+    @F.arrow_udf("struct<slots:bigint,last_words:bigint>")
+    def needed(rows: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for row in rows:
+            yield pa.StructArray.from_arrays([*map(pa.array, slots_for(*map(np.asarray, row), block_words))], ["slots", "last_words"])
+
     plan = targets.filter("source_size > 0").select(
-        F.struct("source").alias("name"), F.ceil(F.col("source_size") / block_words).alias("blocks"),
-        F.round(F.col("target") / block_words).cast("long").alias("slots"), F.xxhash64("source", F.lit(seed)).alias("key"))
-    plan = stored(plan, "plan")
+        F.struct("source").alias("name"), F.col("source_size").cast("long").alias("source_size"),
+        F.round("target").cast("long").alias("goal"), F.xxhash64("source", F.lit(seed)).alias("key"))
+    plan = plan.select("name", F.ceil(F.col("source_size") / block_words).alias("blocks"), needed("source_size", "goal", "key").alias("needed"), "key")
+    plan = stored(plan.select("name", "blocks", "needed.*", "key"), "plan")
     total = plan.agg(F.sum("slots")).first()[0] or 0
     shards = max(1, -(-total // shard_slots))
 
@@ -112,22 +147,22 @@ def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int, shar
     def block_at(rows: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for slot, blocks, key in rows:
             slot, blocks = np.asarray(slot), np.asarray(blocks)
-            keys = scramble(np.asarray(key).view(np.uint64) + (slot // blocks).astype(np.uint64))
-            yield pa.array(permuted(slot % blocks, blocks, keys))
+            yield pa.array(permuted(slot % blocks, blocks, _pass_keys(np.asarray(key), slot // blocks)))
 
     counts = plan.mapInArrow(draw, "name struct<source:string>, shard long, first long, count long")
     slots = counts.withColumn("slot", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
     slots = slots.join(plan, "name").select(
-        "name", "shard", "slot", block_at("slot", "blocks", "key").alias("block"))
+        "name", "shard", "slot", block_at("slot", "blocks", "key").alias("block"),
+        F.when(F.col("slot") == F.col("slots") - 1, F.col("last_words")).otherwise(block_words).alias("wanted"))
     begin = F.col("start") - F.col("source_start")
     pieces = placed.join(starts, "name").select("id", "name", "size", begin.alias("begin"))
     first, last = F.floor(F.col("begin") / block_words), F.floor((F.col("begin") + F.col("size") - 1) / block_words)
-    pieces = pieces.withColumn("block", F.explode(F.sequence(first, last))).select(
-        "name", "block", "id", F.greatest(F.lit(0), F.col("block") * block_words - F.col("begin")).alias("first_word"),
-        (F.least((F.col("block") + 1) * block_words, F.col("begin") + F.col("size"))
-         - F.greatest(F.col("block") * block_words, F.col("begin"))).alias("words"))
-    return slots.join(pieces, ["name", "block"]).select(
-        "shard", "slot", "name.source", "id", "first_word", "words")
+    pieces = pieces.withColumn("block", F.explode(F.sequence(first, last))).withColumn("from", F.greatest(F.col("block") * block_words, "begin"))
+    pieces = pieces.select(
+        "name", "block", "id", (F.col("from") - F.col("begin")).alias("first_word"), (F.col("from") - F.col("block") * block_words).alias("place"),
+        (F.least((F.col("block") + 1) * block_words, F.col("begin") + F.col("size")) - F.col("from")).alias("words"))
+    return slots.join(pieces, ["name", "block"]).filter("place < wanted").select(
+        "shard", "slot", "name.source", "id", "first_word", F.least("words", F.col("wanted") - F.col("place")).alias("words"))
 
 
 def text_of_pieces(text: Column, pieces: Column) -> Column:
