@@ -1,6 +1,7 @@
 """Corpus operators on small tables made up for the tests, with odd rows."""
 
 import json
+import pickle
 import random
 from collections import Counter
 
@@ -192,6 +193,29 @@ def test_retrieval_finds_every_item_above_the_score():
         assert [i for i, _ in leak_search.block_max_wand(index, terms)] == sorted(i for i, s in scores.items() if s >= 0.4)
 
 
+def test_large_benchmarks_have_small_indexes():
+    rng = random.Random(8)
+    items = [(i, " ".join(f"w{rng.randrange(50_000)}" for _ in range(12))) for i in range(5000)]
+    index = leak_search.build_index(items)
+    assert len(pickle.dumps(index)) < 200 * 12 * len(items)
+    wanted = np.unique(leak_search._words(items[4321][1]))
+    assert [i for i, _ in leak_search.block_max_wand(index, np.searchsorted(index.terms, wanted).tolist())] == [4321]
+
+
+def test_leak_scores_do_not_depend_on_parts(spark, monkeypatch):
+    rng = random.Random(9)
+    items = [(i, words(rng, "abcdefgh", rng.randrange(12, 40))) for i in range(30)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    # The last tenth of each item is missing, so scores are below 1.
+    frame = texts_of(spark, [" ".join(t.split()[:len(t.split()) * 9 // 10]) for _, t in items])
+    search = lambda: sorted(tuple(r) for r in frame.select("doc_id", F.inline(leak_search.leaked_items(spark, table, F.col("text")))).collect())
+    whole = search()
+    monkeypatch.setattr(leak_search, "INDEX_WORDS", 300)
+    parts = search()
+    assert len(whole) >= 25 and [r[:2] for r in parts] == [r[:2] for r in whole]
+    assert np.allclose([r[2] for r in parts], [r[2] for r in whole])
+
+
 def test_damage_is_located(spark):
     rows = [("f", i * 1000, f"record {i}") for i in range(300)] + [("g", 0, None), ("g", 5, ""), ("g", 5, "")]
     left = spark.createDataFrame(rows, "file string, offset long, payload string")

@@ -8,6 +8,7 @@ if the passage then also holds most word sequences of its question and answer.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,19 +17,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.source_mix import word_count
+from tidepool.llm.staging import running_totals, stored
 from tidepool.llm.textbytes import SPACES, blocks, shingle_hashes, word_hashes
 from tidepool.session import ship_package
 
 K1, B = 1.2, 0.75
 
+#: The type of what is found in a text.
+FOUND = "array<struct<item:bigint,score:double,question:double,answer:double>>"
+
 #: Items per block of a posting list; each block knows its highest impact.
 BLOCK_ITEMS = 4
 
 #: Words of a sequence for the final check, and the share of sequences that must be found.
 SEQUENCE, OVERLAP = 5, 0.75
 
-#: Bytes of item text in one index. More items are searched index by index.
-INDEX_BYTES = 32 << 20
+#: Words, and so postings at most, in one index (a longer item is an index of its own). More items are searched index by index.
+INDEX_WORDS = 1 << 20
+
+#: (term, item) pairs that are added up at once when passages are sifted.
+SIFTED_PAIRS = 1 << 21
 
 
 def _words(text: str) -> np.ndarray:
@@ -42,6 +51,36 @@ def _sequences(words: np.ndarray) -> tuple[int, np.ndarray]:
     return size, np.unique(shingle_hashes(words, size)) if size else np.zeros(0, np.uint64)
 
 
+@dataclass
+class Postings:
+    """The posting lists of all terms, one after the other, with the highest impact in each block that holds the term."""
+
+    starts: np.ndarray
+    items: np.ndarray
+    impacts: np.ndarray
+    highest: np.ndarray
+    block_starts: np.ndarray
+    block_numbers: np.ndarray
+    block_highest: np.ndarray
+
+    def __getitem__(self, term: int) -> tuple[memoryview, memoryview, memoryview, memoryview, float]:
+        """Items, impacts, numbers of the blocks, their highest impacts, and the highest of all."""
+        own = slice(self.starts[term], self.starts[term + 1])
+        held = slice(self.block_starts[term], self.block_starts[term + 1])
+        return (memoryview(self.items[own]), memoryview(self.impacts[own]), memoryview(self.block_numbers[held]),
+                memoryview(self.block_highest[held]), float(self.highest[term]))
+
+
+@dataclass
+class Corpus:
+    """Sorted terms with the number of items that hold each, the number of items, and their mean length in words."""
+
+    terms: np.ndarray
+    frequency: np.ndarray
+    items: int
+    mean: float
+
+
 @dataclass
 class ItemIndex:
     """Items, their posting lists by term, and what is needed to skip passages unseen."""
@@ -49,78 +88,80 @@ class ItemIndex:
     ids: list[int]
     parts: list[tuple[tuple[int, np.ndarray], tuple[int, np.ndarray]]]
     terms: np.ndarray
-    postings: list[tuple[list[int], list[float], list[float], float]]
+    postings: Postings
     least: float
     longest: int
     rare: np.ndarray
     rare_bound: float
-    blocks: int
-    block_starts: np.ndarray
-    block_numbers: np.ndarray
-    block_highest: np.ndarray
+    rare_starts: np.ndarray
+    rare_items: np.ndarray
+    rare_impacts: np.ndarray
 
 
-def build_index(items: list[tuple[int, str]], least: float = 0.6) -> ItemIndex:
+def build_index(items: list[tuple[int, str]], least: float = 0.6, corpus: Corpus | None = None) -> ItemIndex:
     """Index (id, text) pairs. Null and empty texts are left out.
 
     The last line of an item with several lines is its answer, the rest its question.
+    ``corpus`` describes all items if these are only a part of them.
     """
-    kept = [(i, t) for i, t in items if t and len(_words(t))]
-    words = [_words(t) for _, t in kept]
+    kept, words = [], []
+    for i, text in items:
+        if text and len(own := _words(text)):
+            kept.append((i, text))
+            words.append(own)
     parts = [tuple(_sequences(_words(p)) for p in (t.strip().rpartition("\n")[::2] if "\n" in t.strip() else (t, ""))) for _, t in kept]
-    terms, df = np.unique(np.concatenate([np.unique(w) for w in words] or [np.zeros(0, np.uint64)]), return_counts=True)
-    idf = np.log1p((len(words) - df + 0.5) / (df + 0.5))
-    mean = np.mean([len(w) for w in words]) if words else 1.0
-    lists: list[tuple[list[int], list[float]]] = [([], []) for _ in terms]
-    by_item = []
-    for item, own in enumerate(words):
-        found, tf = np.unique(own, return_counts=True)
-        place = np.searchsorted(terms, found)
-        impact = idf[place] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(own) / mean))
-        impact /= impact.sum()
-        by_item.append((place, impact))
-        for t, x in zip(place.tolist(), impact.tolist(), strict=True):
-            lists[t][0].append(item)
-            lists[t][1].append(x)
-    postings = []
-    for own, impacts in lists:
-        highest = [0.0] * (-(-len(kept) // BLOCK_ITEMS))
-        for item, x in zip(own, impacts, strict=True):
-            highest[item // BLOCK_ITEMS] = max(highest[item // BLOCK_ITEMS], x)
-        postings.append((own, impacts, highest, max(impacts)))
-    # Frequent terms together give no item more than a quarter of the least score, so a
-    # passage needs the rest from rare ones.
-    common = np.zeros(len(terms), bool)
-    given = np.zeros(len(kept))
-    for t in np.argsort(-df, kind="stable"):
-        own, impacts = lists[t]
-        if (given[own] + impacts).max() > least / 4:
-            break
-        given[own] += impacts
-        common[t] = True
-    used = [np.flatnonzero(p[2]) for p in postings]
-    return ItemIndex(
-        [i for i, _ in kept], parts, terms, postings, least, max([len(w) for w in words], default=1), ~common, 0.75 * least,
-        -(-len(kept) // BLOCK_ITEMS), np.cumsum([0, *map(len, used)]), np.concatenate([*used, np.zeros(0, np.int64)]),
-        np.concatenate([*(np.array(p[2])[u] for p, u in zip(postings, used, strict=True)), np.zeros(0)]))
-
-
-def block_max_wand(index: ItemIndex, terms: list[int]) -> list[tuple[int, float]]:
-    """All (item, score) with at least the index's least score for a passage with these distinct terms."""
-    cursors = [[index.postings[t][0][0], 0, index.postings[t]] for t in terms]
+    counted = [np.unique(w, return_counts=True) for w in words]
+    held = np.concatenate([found for found, _ in counted] or [np.zeros(0, np.uint64)])
+    tf = np.concatenate([n for _, n in counted] or [np.zeros(0, np.int64)])
+    item = np.repeat(np.arange(len(kept)), [len(found) for found, _ in counted])
+    lengths = np.array([len(w) for w in words], np.int64)
+    terms, term, own_frequency = np.unique(held, return_inverse=True, return_counts=True)
+    if corpus is None:
+        corpus = Corpus(terms, own_frequency, len(kept), lengths.mean() if len(kept) else 1.0)
+    frequency = corpus.frequency[np.searchsorted(corpus.terms, terms)]
+    idf = np.log1p((corpus.items - frequency + 0.5) / (frequency + 0.5))
+    impact = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[item] / corpus.mean))
+    impact /= np.bincount(item, impact, len(kept))[item]
+
+    order = np.argsort(term, kind="stable")
+    term, item, impact = term[order], item[order], impact[order]
+    starts = np.searchsorted(term, np.arange(len(terms) + 1))
+    new_block = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(item // BLOCK_ITEMS, prepend=-1))
+    highest = lambda begins: np.maximum.reduceat(impact, begins) if len(begins) else np.zeros(0)
+    postings = Postings(starts, item, impact, highest(starts[:-1]), np.searchsorted(term[new_block], np.arange(len(terms) + 1)),
+                        item[new_block] // BLOCK_ITEMS, highest(new_block))
+    # The most frequent terms of an item together give it no more than a quarter of the least score, so a
+    # passage needs the rest from its rare ones.
+    by_item = np.lexsort((term, -frequency[term], item))
+    given = np.cumsum(impact[by_item])
+    first = np.searchsorted(item[by_item], np.arange(len(kept)))
+    given -= (given[first] - impact[by_item][first])[item[by_item]]
+    rare = np.zeros(len(term), bool)
+    rare[by_item] = given > least / 4
+    rare_starts = np.searchsorted(term[rare], np.arange(len(terms) + 1))
+    return ItemIndex([i for i, _ in kept], parts, terms, postings, least, max(lengths.tolist(), default=1), np.diff(rare_starts) > 0, 0.75 * least,
+                     rare_starts, item[rare], impact[rare])
+
+
+def block_max_wand(index: ItemIndex, terms: list[int], among: list[int] | None = None) -> list[tuple[int, float]]:
+    """All (item, score) with at least the index's least score for a passage with these distinct terms.
+
+    ``among`` lists, in order, the only items that can reach the score, if that is known; the others are skipped.
+    """
+    cursors = [[own[0][0], 0, own] for own in map(index.postings.__getitem__, terms)]
     found, least = [], index.least - 1e-9
     while cursors:
         cursors.sort(key=lambda c: c[0])
         bound, pivot = 0.0, None
         for c in cursors:
-            bound += c[2][3]
+            bound += c[2][4]
             if bound >= least:
                 pivot = c[0]
                 break
         if pivot is None:
             return found
         block = pivot // BLOCK_ITEMS
-        if sum(c[2][2][block] for c in cursors if c[0] < (block + 1) * BLOCK_ITEMS) < least:
+        if sum(_highest_in(c[2], block) for c in cursors if c[0] < (block + 1) * BLOCK_ITEMS) < least:
             target = (block + 1) * BLOCK_ITEMS
         elif cursors[0][0] == pivot:
             score = sum(c[2][1][c[1]] for c in cursors if c[0] == pivot)
@@ -129,17 +170,28 @@ def block_max_wand(index: ItemIndex, terms: list[int]) -> list[tuple[int, float]
             target = pivot + 1
         else:
             target = pivot
+        if among is not None:
+            place = bisect_left(among, target)
+            if place == len(among):
+                return found
+            target = among[place]
         for c in cursors:
-            own = c[2][0]
-            while c[1] < len(own) and own[c[1]] < target:
-                c[1] += 1
-            c[0] = own[c[1]] if c[1] < len(own) else -1
+            if c[0] < target:
+                own = c[2][0]
+                c[1] = bisect_left(own, target, c[1])
+                c[0] = own[c[1]] if c[1] < len(own) else -1
         cursors = [c for c in cursors if c[0] >= 0]
     return found
 
 
-def _likely(index: ItemIndex, words: np.ndarray, row: np.ndarray, limits: np.ndarray, table: np.ndarray) -> list[tuple[int, int]]:
-    """(row, passage) whose rare terms reach their part of the least score within one block of items."""
+def _highest_in(postings: tuple, block: int) -> float:
+    numbers, highest = postings[2:4]
+    place = bisect_left(numbers, block)
+    return highest[place] if place < len(numbers) and numbers[place] == block else 0.0
+
+
+def _likely(index: ItemIndex, words: np.ndarray, row: np.ndarray, limits: np.ndarray, table: np.ndarray) -> list[tuple[int, int, list[int]]]:
+    """(row, passage, items) where the passage's rare terms reach their part of the least score for these items."""
     hits = np.flatnonzero(table[words >> np.uint64(44)])
     place = np.minimum(np.searchsorted(index.terms, words[hits]), len(index.terms) - 1)
     real = (index.terms[place] == words[hits]) & index.rare[place]
@@ -154,13 +206,26 @@ def _likely(index: ItemIndex, words: np.ndarray, row: np.ndarray, limits: np.nda
     numbers, passage = np.unique(passage, return_inverse=True)
     pairs = np.unique(passage * len(index.terms) + place)
     passage, place = pairs // len(index.terms), pairs % len(index.terms)
-    sizes = index.block_starts[place + 1] - index.block_starts[place]
-    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    at = np.repeat(index.block_starts[place], sizes) + within
-    keys, own = np.unique(np.repeat(passage, sizes) * index.blocks + index.block_numbers[at], return_inverse=True)
-    bound = np.bincount(own, index.block_highest[at])
-    good = numbers[np.unique(keys[bound >= index.rare_bound - 1e-9] // index.blocks)]
-    return list(zip((good >> 32).tolist(), (good & 0xFFFFFFFF).tolist(), strict=True))
+    sizes = index.rare_starts[place + 1] - index.rare_starts[place]
+    # Runs of whole passages, so that memory does not grow with the lists.
+    ends = np.append(np.flatnonzero(np.diff(passage)) + 1, len(passage))
+    total = np.cumsum(sizes)
+    good, first = [], 0
+    while first < len(passage):
+        before = total[first - 1] if first else 0
+        fitting = ends[:np.searchsorted(total[ends - 1], before + SIFTED_PAIRS, "right")]
+        last = fitting[-1] if len(fitting) and fitting[-1] > first else ends[np.searchsorted(ends, first, "right")]
+        own_sizes, own_starts = sizes[first:last], index.rare_starts[place[first:last]]
+        within = np.arange(own_sizes.sum()) - np.repeat(np.cumsum(own_sizes) - own_sizes, own_sizes)
+        at = np.repeat(own_starts, own_sizes) + within
+        keys, own = np.unique(np.repeat(passage[first:last], own_sizes) * len(index.ids) + index.rare_items[at], return_inverse=True)
+        bound = np.bincount(own, index.rare_impacts[at])
+        good.append(keys[bound >= index.rare_bound - 1e-9])
+        first = last
+    passage, item = np.divmod(np.concatenate(good), len(index.ids))
+    own, begins = np.unique(passage, return_index=True)
+    good = numbers[own]
+    return list(zip((good >> 32).tolist(), (good & 0xFFFFFFFF).tolist(), (i.tolist() for i in np.split(item, begins[1:])), strict=False))
 
 
 def _search(index: ItemIndex, texts: pa.Array, table: np.ndarray) -> list[dict[int, tuple[float, float, float]]]:
@@ -171,12 +236,12 @@ def _search(index: ItemIndex, texts: pa.Array, table: np.ndarray) -> list[dict[i
         if not len(words):
             continue
         row = np.repeat(np.arange(len(limits) - 1), np.diff(limits))
-        for r, passage in _likely(index, words, row, limits, table):
+        for r, passage, items in _likely(index, words, row, limits, table):
             begin = limits[r] + passage * index.longest
             own = words[begin:min(begin + 2 * index.longest, limits[r + 1])]
             distinct = np.unique(own)
             place = np.minimum(np.searchsorted(index.terms, distinct), len(index.terms) - 1)
-            for item, score in block_max_wand(index, place[index.terms[place] == distinct].tolist()):
+            for item, score in block_max_wand(index, place[index.terms[place] == distinct].tolist(), items):
                 question, answer = (
                     float(np.isin(wanted, shingle_hashes(own, size)).mean()) if size else 1.0
                     for size, wanted in index.parts[item])
@@ -191,22 +256,47 @@ def leaked_items(spark, items: DataFrame, text: Column, id_column: str = "item_i
                  least: float = 0.6) -> Column:
     """The benchmark items that a text column holds, as an array of structs (item, score, question, answer).
 
-    Items are indexed on the driver in parts of up to ``INDEX_BYTES`` and every text is
-    searched in every part. Case does not matter. A text without items, an empty or a null text gives an empty array.
+    Items are indexed in parts of up to ``INDEX_WORDS`` words, one at a time on the driver, and every text is searched in
+    every part. Scores do not depend on the parts: how frequent terms are is counted over all items.
+    Case does not matter. A text without items, an empty or a null text gives an empty array.
     """
     ship_package(spark)
-    wanted = items.select(F.col(id_column).cast("long").alias("id"), F.lower(text_column).alias("text")).filter("text is not null")
-    size = wanted.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // INDEX_BYTES
-    found = [_searcher(spark, [tuple(r) for r in wanted.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()], least)(F.lower(text))
-             for part in range(parts)]
-    return found[0] if parts == 1 else F.concat(*found)
-
-
-def _searcher(spark, items: list[tuple[int, str]], least: float):
-    shared = spark.sparkContext.broadcast(build_index(sorted(items, key=str), least))
-
-    @F.arrow_udf("array<struct<item:bigint,score:double,question:double,answer:double>>")
+    wanted = items.select(F.col(id_column).cast("long").alias("id"), F.lower(text_column).alias("text"))
+    wanted = wanted.withColumn("size", word_count(F.col("text"))).filter("size > 0")
+    placed = stored(running_totals(wanted, ["id", "text"], {"before": "size"}, "items").withColumn(
+        "part", F.floor(F.col("before") / INDEX_WORDS)), "items")
+
+    def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                found = np.unique(_words(text)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), part)), pa.array(found)], ["part", "term"])
+
+    held = placed.select("part", "text").mapInArrow(distinct_terms, "part long, term long").groupBy("part", "term").count()
+    held = stored(held, "terms")
+    frequency = held.groupBy("term").agg(F.sum("count").alias("frequency"))
+    count, mean = placed.agg(F.count("*"), F.avg("size")).first()
+    parts = [r.part for r in placed.select("part").distinct().orderBy("part").collect()]
+    if len(parts) > 1:
+        frequency = stored(frequency, "frequency")
+    found = []
+    for part in parts:
+        own = held.filter(F.col("part") == part).select("term")
+        rows = (frequency.join(own, "term", "left_semi") if len(parts) > 1 else frequency).toArrow()
+        terms = rows["term"].to_numpy().view(np.uint64)
+        order = np.argsort(terms)
+        corpus = Corpus(terms[order], rows["frequency"].to_numpy()[order], count, mean)
+        texts = [tuple(r) for r in placed.filter(F.col("part") == part).select("id", "text").collect()]
+        found.append(_searcher(spark, build_index(sorted(texts, key=str), least, corpus))(F.lower(text)))
+    if not found:
+        return F.array().cast(FOUND)
+    return found[0] if len(found) == 1 else F.concat(*found)
+
+
+def _searcher(spark, built: ItemIndex):
+    shared = spark.sparkContext.broadcast(built)
+
+    @F.arrow_udf(FOUND)
     def search(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = shared.value
         table = np.zeros(1 << 20, bool)
