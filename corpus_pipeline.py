@@ -14,10 +14,15 @@ from tidepool.llm.staging import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without a letter."""
+    """Drop documents that are in no known language: those without a letter, and those that score
+    clearly below labelled documents of their length. Without labelled documents, all with a letter stay."""
+    written = docs.filter(F.col("text").rlike(string_kernel.LETTER))
     model = string_kernel.fit(docs.filter(~queries.held_out()))
+    if not model.languages:
+        return written
+    level = string_kernel.least_scores(model, docs)
     found = string_kernel.language_of(model, F.col("text"))
-    return docs.select("*", found.alias("_found")).filter(F.col("_found.language") != string_kernel.UNDETERMINED).drop("_found")
+    return written.select("*", found.alias("_found")).filter(F.col("_found.score") >= level(F.col("text"))).drop("_found")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

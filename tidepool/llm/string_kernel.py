@@ -9,7 +9,7 @@ Scoring is one matrix product per batch of texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -140,3 +140,20 @@ def language_of(model: StringKernelModel, text: Column) -> Column:
     known = F.transform(F.array(score(text)), lambda s: F.struct(
         F.element_at(names, s["best"] + 1).alias("language"), s["score"].alias("score")))[0]
     return F.when(text.rlike(LETTER), known).otherwise(nothing)
+
+
+def least_scores(model: StringKernelModel, documents: DataFrame, text_column: str = "text", language_column: str = "lang",
+                 share: float = 0.001, margin: float = 0.7) -> Callable[[Column], Column]:
+    """The score below which a text is in none of the model's languages, as a function of the text.
+
+    Short texts score low in any language, so the level depends on the length, in steps of powers of two. It is
+    ``margin`` times the score that all but ``share`` of the labelled texts of that length or of any greater one
+    reach. Texts longer than all labelled ones have the level of the longest; without labelled texts it is 0.
+    """
+    band = lambda text: F.floor(F.log2(F.octet_length(text) + F.lit(1))).cast("int")
+    text = F.col(text_column)
+    scored = documents.filter(F.col(language_column).isNotNull() & text.rlike(LETTER)).select(
+        band(text).alias("band"), language_of(model, text)["score"].alias("score"))
+    lowest = {r.band: r.low for r in scored.groupBy("band").agg(F.percentile_approx("score", F.lit(share), F.lit(10_000)).alias("low")).collect()}
+    levels = [margin * min(low for own, low in lowest.items() if own >= b) for b in range(max(lowest, default=-1) + 1)] or [0.0]
+    return lambda text: F.element_at(F.array(*map(F.lit, levels)), F.least(band(text), F.lit(len(levels) - 1)) + 1)
