@@ -26,9 +26,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: that with the smallest id."""
-    classes = jaccard_join.near_duplicate_classes(docs)
-    return docs.join(classes.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one document of each near-duplicate group: that with the smallest id, null last."""
+    # Ids may be null or repeated, so groups are made of row numbers, which are fixed once written.
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    classes = jaccard_join.near_duplicate_classes(docs, "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = classes.join(docs.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return docs.join(kept, "_row", "left_semi").drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
