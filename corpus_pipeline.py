@@ -6,6 +6,7 @@ stage before it kept. All return the columns of ``documents``; the last adds eac
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,18 @@ from tidepool.llm import jaccard_join, leak_search, queries, source_mix, string_
 from tidepool.llm.staging import stored
 
 
+def with_row(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which tells documents with null or repeated ids apart: the file and the place in it.
+
+    Documents that do not come straight from files are written first.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        return docs.select("*", place.alias("_row"))
+    except AnalysisException:
+        return stored(docs, "rows").select("*", place.alias("_row"))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no known language: those without a letter, and those that score
     clearly below labelled documents of their length. Without labelled documents, all with a letter stay."""
@@ -47,11 +60,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document's text becomes its words that are in the mix, in order, twice where the mix takes them twice.
     Documents of which nothing is taken go.
     """
-    # Ids may be null or repeated; the row number tells such documents apart.
-    docs = stored(docs.withColumn("_row", F.struct("doc_id", F.monotonically_increasing_id().alias("row"))), "rows")
-    sizes = stored(docs.select(F.col("_row").alias("id"), "source", source_mix.word_count(F.col("text")).alias("size")), "words")
+    docs = with_row(docs)
+    sizes = stored(docs.select(F.struct("doc_id", "_row").alias("id"), "source", source_mix.word_count(F.col("text")).alias("size")), "words")
     pieces = source_mix.mix_sources(sizes, queries.weighted_sources(sizes, 1.5), block_words=2048)
-    taken = pieces.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("_pieces")).withColumnRenamed("id", "_row")
+    taken = pieces.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("_pieces")).select("id._row", "_pieces")
     text = source_mix.text_of_pieces(F.col("text"), F.col("_pieces"))
     mixed = docs.join(taken, "_row").withColumn("text", text).drop("_pieces")
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.drop("_row").columns)
@@ -62,8 +74,7 @@ def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Adds ``shard`` and ``slot``, the document's place in its shard.
     """
-    # Ids may be null or repeated, so the places are joined by row numbers, which are fixed once written.
-    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    docs = with_row(docs)
     places = queries.placed_in_shards(docs, ["_row"]).select("_row", "shard", "slot")
     return docs.join(places, "_row").drop("_row")
 
