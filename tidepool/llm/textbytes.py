@@ -20,6 +20,9 @@ SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Bytes of letters: A-Z, a-z, and every byte of a multi-byte character.
 LETTERS = np.array([chr(b).isalpha() or b >= 0x80 for b in range(256)])
 
+#: Bytes of letters and digits, multi-byte characters included.
+ALPHANUMERIC = LETTERS | np.isin(np.arange(256), range(0x30, 0x3A))
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _powers = np.ones((2, 1), np.uint64)
