@@ -187,6 +187,17 @@ def test_compact_json_examples():
         assert compact(bad) is None
 
 
+def test_compact_json_of_odd_texts(spark):
+    """With and without escapes; both ways give what the tokenizer gives."""
+    from tidepool.functions.jsontext import compact_json
+    texts = [None, "", " ", "5", ' "a  b" ', '{ "a" : [ 1 , "x  y" ] ,\n"a":2.50}', '{"a": ' + "7" * 5000 + "}", "[1", "[1] 2", "[1]]", "{'a':1}", "[NaN]", "null",
+             '["\\u00e9", "b" ]', "[1.0E+5, -0]", "[01]", '["\tx"]', '[{"b": {} }, [ ]]', '{"a": "' + "z " * 50_000 + '"}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.c for r in df.select("i", compact_json(F.col("t")).alias("c")).orderBy("i").collect()]
+    assert got == [compact(t) for t in texts]
+    assert got[5] == '{"a":[1,"x  y"],"a":2.50}' and got[6] == '{"a":' + "7" * 5000 + "}"
+
+
 def test_compact_json_laws(spark):
     # Made-up records holding quotes, backslashes and control characters.
     texts = ['{"q": "say \\"hi\\" \\\\ bye", "n": [1, 2.50, {"x": null}]}', '{ "k" : "tab\\there" }', '{bad']

@@ -1,8 +1,9 @@
 """Minify JSON text exactly: member order, repeated names and number spellings are kept.
 
 Spark's JSON functions re-render numbers (``1E5`` becomes ``100000.0``) and
-drop or merge repeated members, so the minifier is a small tokenizer run per
-Arrow batch. Strings are rewritten with only the escapes JSON requires.
+drop or merge repeated members. In a text without escapes only the white space
+between strings has to go. Strings with escapes are rewritten with only those that JSON
+requires, by a small tokenizer run per Arrow batch.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.functions.jsontypes import is_json
 from tidepool.session import ship_package
 
 _TOKEN = re.compile(
@@ -39,7 +41,7 @@ def compact(text: str | None) -> str | None:
     if text is None:
         return None
     try:
-        json.loads(text, parse_constant=_reject_constant)
+        json.loads(text, parse_constant=_reject_constant, parse_int=str, parse_float=str)
     except (ValueError, RecursionError):
         return None
     out = []
@@ -64,9 +66,11 @@ def _compact_udf(texts: pd.Series) -> pd.Series:
 
 
 def compact_json(text: Column) -> Column:
-    """Column of minified JSON (null for invalid JSON)."""
+    """Column of minified JSON (null for invalid JSON). Only texts with a backslash go to Python."""
     ship_package()
-    return _compact_udf(text)
+    escaped = F.contains(text, F.lit("\\"))
+    without_blanks = F.regexp_replace(text, r'("[^"]*")|[ \t\n\r]+', "$1")
+    return F.when(escaped, _compact_udf(F.when(escaped, text))).when(is_json(text), without_blanks)
 
 
 def escape_for_json_string(compact_text: Column) -> Column:

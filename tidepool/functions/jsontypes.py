@@ -36,6 +36,46 @@ def parse(text: Column) -> Column:
     return F.transform(F.array(wrapped), alone)[0]
 
 
+def read_members(text: Column, paths: dict[str, str]) -> Column:
+    """Read some members of a text that is one JSON object, as a struct nested like the object; null for any other text.
+
+    ``paths`` maps member paths (``user.name``) to their types; no path may lead through another. With type ``variant`` a
+    value keeps its JSON type, and an absent member is null. All other members are checked for syntax and skipped, so they
+    may repeat names; of a repeated name that is read, the last one counts.
+    """
+    tree: dict = {}
+    for path, kind in paths.items():
+        *outer, name = path.split(".")
+        level = tree
+        for step in outer:
+            level = level.setdefault(step, {})
+        level[name] = kind
+
+    def ddl(level) -> str:
+        return level if isinstance(level, str) else "struct<" + ",".join(f"`{name}`:{ddl(inner)}" for name, inner in level.items()) + ">"
+
+    return _alone(text, ddl(tree))[0]
+
+
+def is_json(text: Column) -> Column:
+    """True for text that is exactly one JSON value of any type; objects may repeat names."""
+    return F.coalesce(F.size(_alone(text, "string")) == 1, F.lit(False))
+
+
+def _alone(text: Column, kind: str) -> Column:
+    """The text's only JSON value, read with a type, as an array of one; null when the text is not exactly one value."""
+    # The reader ignores what follows a complete value, so the text must be one of exactly two members.
+    wrapped = F.concat(F.lit('{"":'), text, F.lit(f',"{_END}":{{}}}}'))
+    found = F.from_json(wrapped, f"map<string,{kind}>", {
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1)})
+    return F.when((F.size(found) == 2) & F.map_contains_key(found, _END), F.slice(F.map_values(found), 1, 1))
+
+
+def has_member(text: Column, name: str) -> Column:
+    """True when text that is a JSON object has a member of this name, whatever its value."""
+    return F.coalesce(F.array_contains(F.json_object_keys(text), name), F.lit(False))
+
+
 def member(v: Column, path: str) -> Column:
     """The VARIANT at a JSON path (SQL NULL when the path is absent)."""
     return F.variant_get(v, path, "variant")

@@ -390,8 +390,9 @@ def proxy_publish(requests: DataFrame, content_type: str = "application/vnd.kafk
                      & J.is_string(J.member(kschema_v, "$.type")))
     key_ok = ((J.is_integer(ksid) & (F.try_variant_get(ksid, "$", "bigint") == key_schema_id))
               | (ksid.isNull() & inline_key_ok))
-    record_problem = (F.when(F.col("status") != "ok", F.col("reason"))
-                      .when(F.col("key").isNull(), F.lit("key_not_string")))
+    # A request without records is accepted and publishes nothing.
+    record_problem = F.when(F.col("reason") != "empty_records", F.col("reason")).when(
+        F.col("record_index").isNotNull() & F.col("key").isNull(), F.lit("key_not_string"))
     request_problem = (
         F.when(F.col("content_type") != content_type, F.lit("bad_content_type"))
         .when(body.isNull() | ~J.is_object(body), F.lit("invalid_body"))

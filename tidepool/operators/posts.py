@@ -20,62 +20,51 @@ from tidepool.schemas import COORDINATES, POST
 NOTICE_FIELDS = ("limit", "delete", "scrub_geo", "warning", "disconnect")
 
 
-POST_PATHS = {"text": "$.text", "author": "$.user.screen_name", "tags": "$.entities.hashtags",
-              "id": "$.id", "lang": "$.lang", "ts": "$.timestamp_ms"}
+POST_MEMBERS = {"text": "variant", "user.screen_name": "variant", "entities.hashtags": "array<struct<text:variant>>",
+                "id": "variant", "lang": "variant", "timestamp_ms": "variant"}
 POST_FIELDS = ["id", "text", "lang", "author", "hashtags"]
 
 
-def classify_posts(df: DataFrame, text_col: str, keep: list[str],
-                   extra_paths: dict[str, str] | None = None) -> DataFrame:
+def classify_posts(df: DataFrame, text_col: str, keep: list[str], members: dict[str, str] | None = None) -> DataFrame:
     """Validate JSON text as a post and extract its fields.
 
     Adds ``reason`` (null when the text is a valid post), the fields ``id``,
     ``text``, ``lang``, ``author``, ``hashtags`` and ``timestamp_ms`` (creation
-    time in epoch ms when the post carries it as a string of digits), and
-    ``m_<name>`` member VARIANTs for ``extra_paths``. The text is parsed once
-    and every member is looked up once.
+    time in epoch ms when the post carries it as a string of digits), ``is_object``
+    (the text is one JSON object) and ``m_<name>`` VARIANTs for ``members``, which maps names to paths.
+    The text is read once, and only the named members of it.
     """
-    paths = dict(POST_PATHS, **(extra_paths or {}))
-    parsed = J.bind(df, [*keep, text_col], {"v": J.parse(F.col(text_col))})
-    members = J.bind(parsed, [*keep, text_col, "v"], {f"m_{k}": J.member(F.col("v"), p) for k, p in paths.items()})
-    member_cols = [f"m_{k}" for k in paths]
-    # JSON types of the checked members, and the post read once under its declared schema.
-    typed = J.bind(members, [*keep, text_col, "v", *member_cols],
-                   {**{f"t_{k}": J.type_of(F.col(f"m_{k}")) for k in POST_PATHS},
-                    "post": F.try_variant_get(F.col("v"), "$", POST.simpleString())})
-
-    def t(name: str) -> Column:
-        return F.col(f"t_{name}")
-
-    def absent(name: str) -> Column:
-        return t(name).isNull() | (t(name) == "VOID")
-
-    tag_elems = F.when(J.type_is_array(t("tags")), F.try_variant_get(F.col("m_tags"), "$", "array<variant>"))
-    tags_ok = J.all_elements(tag_elems, lambda x: J.is_object(x) & J.is_string(J.member(x, "$.text")))
+    members = members or {}
+    read = J.read_members(F.col(text_col), POST_MEMBERS | {path: "variant" for path in members.values()})
+    parsed = J.bind(df, [*keep, text_col], {"p": read})
+    text, author, tags = F.col("p.text"), F.col("p.user.screen_name"), F.col("p.entities.hashtags")
+
+    def malformed(name: str, is_type) -> Column:
+        # A null member is absent, or could not be read at all.
+        value = F.col(f"p.{name}")
+        return F.when(value.isNull(), J.has_member(F.col(text_col), name)).otherwise(~J.is_absent_or_null(value) & ~is_type(value))
+
     reason = (
-        F.when(F.col("v").isNull(), F.lit("invalid_json"))
-        .when(~J.looks_like_object(F.col(text_col)), F.lit("not_object"))
-        .when(absent("text"), F.lit("missing_text"))
-        .when(~J.type_is_string(t("text")), F.lit("text_not_string"))
-        .when(absent("author"), F.lit("missing_screen_name"))
-        .when(~J.type_is_string(t("author")), F.lit("screen_name_not_string"))
-        .when(absent("tags"), F.lit("missing_hashtags"))
-        .when(~J.type_is_array(t("tags")), F.lit("hashtags_not_array"))
-        .when(~tags_ok, F.lit("bad_hashtag"))
-        .when(~absent("id") & ~J.type_is_integer(t("id")), F.lit("id_not_integer"))
-        .when(~absent("lang") & ~J.type_is_string(t("lang")), F.lit("lang_not_string"))
+        F.when(F.col("p").isNull(), F.lit("not_one_json_object"))
+        .when(J.is_absent_or_null(text), F.lit("missing_text"))
+        .when(~J.is_string(text), F.lit("text_not_string"))
+        .when(J.is_absent_or_null(author), F.lit("missing_screen_name"))
+        .when(~J.is_string(author), F.lit("screen_name_not_string"))
+        .when(tags.isNull(), F.lit("missing_hashtags"))
+        .when(~F.forall(tags, lambda tag: J.is_string(tag["text"])), F.lit("bad_hashtag"))
+        .when(malformed("id", J.is_integer), F.lit("id_not_integer"))
+        .when(malformed("lang", J.is_string), F.lit("lang_not_string"))
     )
-    ts_text = F.try_variant_get(F.col("m_ts"), "$", "string")
-    extra = [f"m_{k}" for k in (extra_paths or {})]
-    return typed.select(
+    created = F.try_variant_get("p.timestamp_ms", "$", "string")
+    return parsed.select(
         *keep, text_col, reason.alias("reason"),
-        F.col("post.id").alias("id"),
-        F.col("post.text").alias("text"),
-        F.col("post.lang").alias("lang"),
-        F.col("post.user.screen_name").alias("author"),
-        F.col("post.entities.hashtags.text").alias("hashtags"),
-        F.when(J.type_is_string(t("ts")) & ts_text.rlike("^[0-9]+$"), ts_text).alias("timestamp_ms"),
-        F.col("v").isNotNull().alias("is_json"), *extra)
+        F.try_variant_get("p.id", "$", "bigint").alias("id"),
+        F.try_variant_get("p.text", "$", "string").alias("text"),
+        F.try_variant_get("p.lang", "$", "string").alias("lang"),
+        F.try_variant_get("p.user.screen_name", "$", "string").alias("author"),
+        F.transform(tags, lambda tag: F.try_variant_get(tag["text"], "$", "string")).alias("hashtags"),
+        F.when(J.is_string(F.col("p.timestamp_ms")) & created.rlike("^[0-9]+$"), created).alias("timestamp_ms"),
+        F.col("p").isNotNull().alias("is_object"), *[F.col(f"p.{path}").alias(f"m_{name}") for name, path in members.items()])
 
 
 def parse_posts(messages: DataFrame, mode: str = "keep", keep_value: bool = False,
@@ -88,7 +77,7 @@ def parse_posts(messages: DataFrame, mode: str = "keep", keep_value: bool = Fals
     copies parse identically, so callers reduce to distinct messages after
     projecting the few fields they need. ``mode="fail"`` makes the query raise
     at the first non-ok row instead of keeping it. ``extras`` may ask for
-    ``timestamp_ms``; ``members`` names further JSON paths, given as VARIANT columns ``m_<name>``.
+    ``timestamp_ms``; ``members`` maps names to paths of further members, given as VARIANT columns ``m_<name>``.
     """
     if mode not in ("keep", "fail"):
         raise ValueError(f"mode must be 'keep' or 'fail', not {mode!r}")
@@ -98,7 +87,7 @@ def parse_posts(messages: DataFrame, mode: str = "keep", keep_value: bool = Fals
     base = [*COORDINATES, "timestamp"] + (["value"] if keep_value else [])
     staged = messages.select(*base, F.when(empty, F.lit("empty")).when(~utf8, F.lit("not_utf8")).alias("pre"),
                              F.when(~empty & utf8, raw.cast("string")).alias("json_text"))
-    checked = classify_posts(staged, "json_text", [*base, "pre"], extra_paths=members)
+    checked = classify_posts(staged, "json_text", [*base, "pre"], members)
     reason = F.coalesce(F.col("pre"), F.col("reason"))
     status = F.when(F.col("pre") == "empty", F.lit("empty")).when(reason.isNull(), F.lit("ok")).otherwise(
         F.lit("error"))
@@ -175,27 +164,20 @@ def author_post_counts(posts: DataFrame) -> DataFrame:
                                        F.max("timestamp").alias("last_seen"))
 
 
-# Members that tell a control notice from a post.
-LINE_MEMBERS = {"text": "$.text", "user": "$.user", "entities": "$.entities",
-                **{f"n_{n}": f"$.{n}" for n in NOTICE_FIELDS}}
-
-
 def line_status(text_col: str) -> Column:
-    """``keepalive``, ``post``, ``notice`` or ``error`` for lines classified with ``LINE_MEMBERS`` as extra paths."""
-    has_post_fields = (F.col("m_text").isNotNull() | F.col("m_user").isNotNull() | F.col("m_entities").isNotNull())
-    has_notice_field = F.lit(False)
-    for name in NOTICE_FIELDS:
-        has_notice_field = has_notice_field | F.col(f"m_n_{name}").isNotNull()
-    is_object = F.col("is_json") & J.looks_like_object(F.col(text_col))
+    """``keepalive``, ``post``, ``notice`` or ``error`` for classified lines."""
+    names = F.json_object_keys(text_col)
+    is_notice = F.col("is_object") & F.arrays_overlap(names, F.array(*map(F.lit, NOTICE_FIELDS))) & ~F.arrays_overlap(
+        names, F.array(*map(F.lit, ("text", "user", "entities"))))
     return (F.when(F.col(text_col).rlike("^[ \\r\\n]*$"), F.lit("keepalive"))
             .when(F.col("reason").isNull(), F.lit("post"))
-            .when(is_object & ~has_post_fields & has_notice_field, F.lit("notice"))
+            .when(is_notice, F.lit("notice"))
             .otherwise(F.lit("error")))
 
 
 def feed_line_status(lines: DataFrame) -> DataFrame:
     """Classify raw feed lines: ``keepalive``, ``post``, ``notice`` or ``error``."""
-    checked = classify_posts(lines, "payload", ["stream_id", "line_no"], extra_paths=LINE_MEMBERS)
+    checked = classify_posts(lines, "payload", ["stream_id", "line_no"])
     return checked.select("stream_id", "line_no", line_status("payload").alias("status"))
 
 

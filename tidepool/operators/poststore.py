@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions import jsontypes as J
-from tidepool.operators.posts import LINE_MEMBERS, classify_posts, line_status
+from tidepool.operators.posts import classify_posts, line_status
 from tidepool.session import checkpoint_root
 
 POST_COLUMNS = ["id", "timestamp", "author", "lang", "text", "hashtags", "latitude", "longitude"]
 _DELIVERY = ["timestamp", "partition", "offset", "topic"]
 _KEPT = ["author", "lang", "text", "hashtags", "user_id", "latitude", "longitude"]
-_MEMBERS = {"user_id": "$.user.id", "position": "$.geo.coordinates", "deleted_id": "$.delete.status.id",
-            "scrub_user": "$.scrub_geo.user_id", "scrub_up_to": "$.scrub_geo.up_to_status_id"}
+_MEMBERS = {"user_id": "user.id", "position": "geo.coordinates", "deleted_id": "delete.status.id",
+            "scrub_user": "scrub_geo.user_id", "scrub_up_to": "scrub_geo.up_to_status_id"}
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ def received_lines(messages: DataFrame, notice_lines: DataFrame) -> DataFrame:
     sent = messages.select(*_DELIVERY, F.when(F.is_valid_utf8(text), text).alias("line"))
     noticed = notice_lines.select(*[F.lit(None).cast(sent.schema[c].dataType).alias(c) for c in _DELIVERY],
                                   F.col("payload").alias("line"))
-    lines = classify_posts(sent.unionByName(noticed), "line", _DELIVERY, extra_paths={**LINE_MEMBERS, **_MEMBERS})
+    lines = classify_posts(sent.unionByName(noticed), "line", _DELIVERY, _MEMBERS)
     typed = lines.select(*_DELIVERY, line_status("line").alias("kind"), "id", "author", "lang", "text", "hashtags",
                          *[_integer(n).alias(n) for n in ("user_id", "deleted_id", "scrub_user", "scrub_up_to")],
                          _coordinate(0).alias("latitude"), _coordinate(1).alias("longitude"))

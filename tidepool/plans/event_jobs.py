@@ -257,7 +257,7 @@ def proxy_publish_job(spark: SparkSession, base_dir: str, partitions: int = 1,
     """
     out_dir = out_dir or fresh_folder(spark, "proxy_publish_job")
     staged = E.proxy_publish(read_table(spark, base_dir, "proxy_requests")).checkpoint(eager=True)
-    (staged.filter(~F.col("accepted")).groupBy("request_id").agg(F.first("request_reason").alias("reason"))
+    (staged.filter("request_reason is not null").groupBy("request_id").agg(F.first("request_reason").alias("reason"))
      .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
     acc = staged.filter(F.col("accepted"))
     msgs = acc.select(F.lit("event").alias("topic"), E.partition_for_key(F.col("key"), partitions).alias("partition"),

@@ -50,14 +50,18 @@ def parse_posts(spark: SparkSession, base_dir: str, mode: str = "keep", out_dir:
     Non-ok messages go with raw value and reason to ``<out_dir>/quarantine``.
     ``mode="fail"`` raises at the first of them instead.
     """
-    if mode == "keep":
-        out_dir = out_dir or fresh_folder(spark, "parse_posts")
-        log = read_table(spark, base_dir, POST_LOG).select(*COORDINATES, "timestamp", "value")
-        rejected = posts.parse_posts(log, keep_value=True).filter(F.col("status") != "ok")
-        rejected.select(*COORDINATES, "timestamp", "status", "reason", "value").distinct().write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine")
-    p = parsed_posts(spark, base_dir, mode)
-    return p.select(*COORDINATES, "timestamp", "status", "reason", "id", "text", "lang", "author", "hashtags")
+    log = read_table(spark, base_dir, POST_LOG).select(*COORDINATES, "timestamp", "value")
+    columns = [*COORDINATES, "timestamp", "status", "reason", *posts.POST_FIELDS]
+    if mode == "fail":
+        return posts.parse_posts(log, mode).distinct().select(*columns)
+    out_dir = out_dir or fresh_folder(spark, "parse_posts")
+    # The log is read once: rejected messages keep their value, and both results come from what is written.
+    parsed = posts.parse_posts(log, keep_value=True).withColumn("value", F.when(F.col("status") != "ok", F.col("value")))
+    parsed.distinct().write.mode("overwrite").parquet(f"{out_dir}/messages")
+    messages = spark.read.schema(parsed.schema).parquet(f"{out_dir}/messages")
+    messages.filter("status != 'ok'").select(*COORDINATES, "timestamp", "status", "reason", "value").write.mode("overwrite").parquet(
+        f"{out_dir}/quarantine")
+    return messages.select(*columns)
 
 
 def track_keywords(spark: SparkSession, base_dir: str, terms: Iterable[str] = ("python",)) -> DataFrame:
@@ -139,7 +143,7 @@ def post_search(spark: SparkSession, base_dir: str, q: str = "python streaming",
 def author_influence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Authors ranked by how widely others repost them; reposts by influential authors weigh more."""
     log = read_table(spark, base_dir, POST_LOG).select(*COORDINATES, "timestamp", "value")
-    parsed = posts.ok_posts(posts.parse_posts(log, members={"reposted": "$.retweeted_status.user.screen_name"}))
+    parsed = posts.ok_posts(posts.parse_posts(log, members={"reposted": "retweeted_status.user.screen_name"}))
     name = F.when(J.is_string(F.col("m_reposted")), F.try_variant_get("m_reposted", "$", "string"))
     return influence.author_influence(parsed.select("author", name.alias("reposted")))
 
