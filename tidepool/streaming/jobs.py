@@ -186,11 +186,11 @@ def post_stream_union_counts(spark: SparkSession, out: PostStreamOutputs) -> Dat
     """The two window counts from the job's sinks, idle windows filled when reading them."""
     length_us, slide_us = 60 * windows.US, 5 * windows.US
     sliding = latest_per_key(read_batches(spark, out.path("sliding")), ["ws"], ["total"])
-    sliding = windows._fill(sliding, slide_us, length_us)
+    sliding = windows.fill_idle(sliding, slide_us, length_us)
     panes = latest_per_key(read_batches(spark, out.path("panes")), ["pane"], ["total"])
     spread = panes.select(F.explode(windows.window_starts_of_pane(F.col("pane"), length_us, slide_us, slide_us))
                           .alias("ws"), "total")
-    rolling = windows._fill(spread.groupBy("ws").agg(F.sum("total").alias("total")), slide_us, length_us)
+    rolling = windows.fill_idle(spread.groupBy("ws").agg(F.sum("total").alias("total")), slide_us, length_us)
     return windows.union_counts(sliding, rolling)
 
 
