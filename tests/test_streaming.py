@@ -114,8 +114,8 @@ def test_persist_chunks_exactly_once(spark, scratch):
     land(logs, "event_log-001.parquet", rows[100:] + [(0, 250, 1.0, b"\x01badbytes"), (0, 251, 1.0, None)],
          topic="event")
     catalog = E.SchemaCatalog({2: EVENT_AVRO_SCHEMA})
-    ckpt, sink, bad = (os.path.join(scratch, x) for x in ("ckpt", "chunks", "quarantine"))
-    q = S.start_event_consumer(read_log_stream(spark, logs, "event_log", 1), catalog, ckpt, sink, bad, size=100)
+    ckpt, sink = os.path.join(scratch, "ckpt"), os.path.join(scratch, "messages")
+    q = S.start_event_consumer(read_log_stream(spark, logs, "event_log", 1), catalog, ckpt, sink, size=100)
     S.run_to_end(q)
     out = S.read_chunks(spark, sink).collect()
     assert sorted(r.offset for r in out) == list(range(250))
@@ -123,10 +123,10 @@ def test_persist_chunks_exactly_once(spark, scratch):
     for r in out:
         sizes[r.chunk] = sizes.get(r.chunk, 0) + 1
     assert sizes == {0: 100, 1: 100, 2: 50}
-    quarantined = spark.read.option("basePath", bad).parquet(f"{bad}/batch_id=*").collect()
+    quarantined = S.read_rejected(spark, sink).collect()
     assert [(r.offset, r.reason) for r in quarantined] == [(250, "bad_magic")]
     with pytest.raises(ValueError):
-        S.start_event_consumer(read_log_stream(spark, logs, "event_log"), catalog, ckpt + "2", sink + "2", None, size="100")
+        S.start_event_consumer(read_log_stream(spark, logs, "event_log"), catalog, ckpt + "2", sink + "2", size="100")
 
 
 def test_ingest_count_stream(spark, scratch):
@@ -138,8 +138,7 @@ def test_ingest_count_stream(spark, scratch):
     q = S.start_ingest_count(
         read_log_stream(spark, logs, "post_log").unionByName(read_log_stream(spark, logs, "event_log")), ckpt, sink)
     S.run_to_end(q)
-    from tidepool.streaming.sinks import latest_per_key, read_batches
-    got = {r.topic: r.total for r in latest_per_key(read_batches(spark, sink), ["topic"], ["total"]).collect()}
+    got = {r.topic: r.total for r in S.read_running_totals(spark, sink, "topic").collect()}
     assert got == {"twitter": 21, "event": 7}
     observed = [p["observedMetrics"].get("ingest") for p in q.recentProgress if p.get("observedMetrics")]
     assert sum(m["messages"] for m in observed if m) == 28

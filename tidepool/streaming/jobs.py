@@ -6,8 +6,7 @@ and writes through an idempotent sink, so a stop and restart with the same
 checkpoint continues where it left off: nothing lost, nothing counted twice.
 
 Stateful aggregates run in update mode and write only changed keys per
-micro-batch (``batch_id=`` directories); reading the sink back keeps the
-latest row per key. Messages are de-duplicated on (topic, partition, offset)
+micro-batch into a ``keyedtable``, which is read back as the latest row per key. Messages are de-duplicated on (topic, partition, offset)
 with streaming state before anything is counted. That state grows with the
 number of distinct messages unless ``redelivery_bound`` limits it; for long-running
 jobs also use the RocksDB state store provider
@@ -26,9 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators import counts, events, windows
 from tidepool.operators.posts import explode_hashtags, parse_posts, split_words
-from tidepool.schemas import COORDINATES, EVENT_COLUMNS
+from tidepool.schemas import COORDINATES, EVENT_COLUMNS, EVENT_FIELDS
 from tidepool.sources.log import table_path
-from tidepool.streaming.sinks import idempotent_batch_writer, latest_per_key, read_batches
+from tidepool.streaming.keyedtable import batch_writer, read_latest
 
 PARSED_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
@@ -81,21 +80,20 @@ def start_running_word_counts(log: DataFrame, checkpoint: str, sink: str, redeli
     """
     words = split_words(ok_post_stream(log, redelivery_bound))
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
-    return _start(totals, f"word_totals_{abs(hash(sink)) % 10**8}", checkpoint, idempotent_batch_writer(sink),
+    return _start(totals, f"word_totals_{abs(hash(sink)) % 10**8}", checkpoint, batch_writer(sink, ["word"]),
                   available_now=available_now, processing_time=processing_time)
 
 
 def read_running_totals(spark: SparkSession, sink: str, key: str = "word") -> DataFrame:
-    """Final totals from an update-mode sink: the latest row per key."""
-    rows = read_batches(spark, sink)
-    return latest_per_key(rows, [key], ["total"])
+    """The totals so far, one row per key."""
+    return read_latest(spark, sink, [key])
 
 
 def start_running_hashtag_counts(log: DataFrame, checkpoint: str, sink: str, redelivery_bound: str | None = None,
                                  available_now: bool = True) -> StreamingQuery:
     tags = explode_hashtags(ok_post_stream(log, redelivery_bound))
     totals = tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("total"))
-    return _start(totals, f"hashtag_totals_{abs(hash(sink)) % 10**8}", checkpoint, idempotent_batch_writer(sink),
+    return _start(totals, f"hashtag_totals_{abs(hash(sink)) % 10**8}", checkpoint, batch_writer(sink, ["hashtag"]),
                   available_now=available_now)
 
 
@@ -104,7 +102,7 @@ def start_ingest_count(log: DataFrame, checkpoint: str, sink: str, redelivery_bo
     """Messages per topic over a stream of envelopes; each batch's new messages are observed as ``ingest``."""
     msgs = distinct_message_stream(log, redelivery_bound).observe("ingest", F.count(F.lit(1)).alias("messages"))
     totals = msgs.groupBy("topic").agg(F.count(F.lit(1)).alias("total"))
-    return _start(totals, f"ingest_count_{abs(hash(sink)) % 10**8}", checkpoint, idempotent_batch_writer(sink),
+    return _start(totals, f"ingest_count_{abs(hash(sink)) % 10**8}", checkpoint, batch_writer(sink, ["topic"]),
                   available_now=available_now)
 
 
@@ -136,6 +134,16 @@ class PostStreamOutputs:
         return f"{self.root.rstrip('/')}/{name}"
 
 
+#: The stateful outputs of the post stream job and their keys.
+OUTPUT_KEYS = {"word_totals": ["word"], "sliding": ["ws"], "panes": ["pane"], "hashtags": ["batch_time", "word"],
+               "offsets": ["batch_time", "topic", "partition"]}
+
+
+def read_output(spark: SparkSession, out: PostStreamOutputs, name: str) -> DataFrame:
+    """What one of the stateful outputs holds so far."""
+    return read_latest(spark, out.path(name), OUTPUT_KEYS[name])
+
+
 def start_post_landing(log: DataFrame, out: PostStreamOutputs, redelivery_bound: str | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Parse the post topic once: each distinct message lands with status, text and hashtags (file sink, exactly once)."""
@@ -167,7 +175,7 @@ def start_post_outputs(spark: SparkSession, out: PostStreamOutputs, available_no
     outputs = {"word_totals": word_totals, "sliding": sliding, "panes": panes, "hashtags": hashtags,
                "offsets": offsets}
     tag = abs(hash(out.root)) % 10**8
-    return [_start(df, f"{name}_{tag}", out.path(f"checkpoints/{name}"), idempotent_batch_writer(out.path(name)),
+    return [_start(df, f"{name}_{tag}", out.path(f"checkpoints/{name}"), batch_writer(out.path(name), OUTPUT_KEYS[name]),
                    available_now=available_now)
             for name, df in outputs.items()]
 
@@ -185,9 +193,9 @@ def post_stream_top_words(spark: SparkSession, out: PostStreamOutputs, k: int =
 def post_stream_union_counts(spark: SparkSession, out: PostStreamOutputs) -> DataFrame:
     """The two window counts from the job's sinks, idle windows filled when reading them."""
     length_us, slide_us = 60 * windows.US, 5 * windows.US
-    sliding = latest_per_key(read_batches(spark, out.path("sliding")), ["ws"], ["total"])
+    sliding = read_output(spark, out, "sliding")
     sliding = windows.fill_idle(sliding, slide_us, length_us)
-    panes = latest_per_key(read_batches(spark, out.path("panes")), ["pane"], ["total"])
+    panes = read_output(spark, out, "panes")
     spread = panes.select(F.explode(windows.window_starts_of_pane(F.col("pane"), length_us, slide_us, slide_us))
                           .alias("ws"), "total")
     rolling = windows.fill_idle(spread.groupBy("ws").agg(F.sum("total").alias("total")), slide_us, length_us)
@@ -195,13 +203,11 @@ def post_stream_union_counts(spark: SparkSession, out: PostStreamOutputs) -> Dat
 
 
 def post_stream_hashtags(spark: SparkSession, out: PostStreamOutputs) -> DataFrame:
-    rows = read_batches(spark, out.path("hashtags"))
-    return latest_per_key(rows, ["batch_time", "word"], ["total"])
+    return read_output(spark, out, "hashtags")
 
 
 def post_stream_offsets(spark: SparkSession, out: PostStreamOutputs) -> DataFrame:
-    rows = read_batches(spark, out.path("offsets"))
-    return latest_per_key(rows, ["batch_time", "topic", "partition"], ["from_offset", "until_offset"])
+    return read_output(spark, out, "offsets")
 
 
 # ----------------------------------------------------------- persisting decoded events
@@ -214,47 +220,41 @@ def validate_size(size) -> int:
     return size
 
 
-def chunk_writer(folder: str, quarantine: str | None, size: int):
-    """``foreachBatch`` sink: ok rows in chunks of at most ``size`` per topic partition, errors to a quarantine.
+#: What the event consumer writes: ok events with their chunk, rejected messages with reason and raw value.
+CONSUMED = T.StructType([
+    *PARSED_SCHEMA.fields[:4], T.StructField("reason", T.StringType()), T.StructField("value", T.BinaryType()),
+    T.StructField("chunk", T.LongType()), *EVENT_FIELDS.fields, T.StructField("status", T.StringType())])
 
-    Each micro-batch overwrites its own ``batch_id=`` directory, so a repeated
-    batch replaces its earlier files; the checkpoint commits the batch only
-    after this function returns.
+
+def start_event_consumer(log: DataFrame, catalog: events.SchemaCatalog, checkpoint: str, sink: str, size: int = 100,
+                         topics: str = "event", redelivery_bound: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Consume event topics from the earliest offset, decode, and persist ok events in chunks of at most ``size``.
+
+    Rejected messages land beside them with their reason. The file sink lists finished files in its log, which readers
+    of the folder follow: they see all files of a micro-batch or none, also while one is repeated.
     """
-    ok_writer = idempotent_batch_writer(folder)
-    bad_writer = idempotent_batch_writer(quarantine) if quarantine else None
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            ok = batch.filter(F.col("status") == "ok").withColumn(
-                "chunk", F.floor(F.col("offset") / F.lit(size)).cast(T.LongType()))
-            # All rows of a chunk go to one task, so each chunk lies in one file.
-            whole = ok.select(*COORDINATES, "chunk", *EVENT_COLUMNS).repartition("topic", "partition", "chunk")
-            ok_writer(whole.sortWithinPartitions(*COORDINATES), batch_id)
-            if bad_writer is not None:
-                bad_writer(batch.filter(F.col("status") == "error").select(
-                    *COORDINATES, "timestamp", "reason", "value"), batch_id)
-        finally:
-            batch.unpersist()
-    return write
-
-
-def start_event_consumer(log: DataFrame, catalog: events.SchemaCatalog, checkpoint: str, sink: str,
-                         quarantine: str | None, size: int = 100, topics: str = "event",
-                         redelivery_bound: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Consume event topics from the earliest offset, decode, and persist ok events in chunks."""
     size = validate_size(size)
     msgs = distinct_message_stream(log.filter(F.col("topic").isin(topics.split(","))), redelivery_bound)
     decoded = events.decode_event_messages(msgs.select(*COORDINATES, "timestamp", "key", "value"), catalog,
-                                           keep_value=True)
-    return _start(decoded, f"event_consumer_{abs(hash(sink)) % 10**8}", checkpoint,
-                  chunk_writer(sink, quarantine, size), output_mode="append", available_now=available_now)
+                                           keep_value=True).filter("status != 'empty'")
+    rows = decoded.withColumn("chunk", F.floor(F.col("offset") / F.lit(size)).cast(T.LongType())).withColumn(
+        "value", F.when(F.col("status") == "error", F.col("value")))
+    # All rows of a chunk go to one task, so each chunk lies in one file.
+    whole = rows.select(*CONSUMED.names).repartition("topic", "partition", "chunk")
+    writer = whole.writeStream.format("parquet").outputMode("append").option("path", sink).option("checkpointLocation", checkpoint)
+    writer = writer.partitionBy("status")
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_chunks(spark: SparkSession, sink: str) -> DataFrame:
-    rows = read_batches(spark, sink)
-    return rows.select(*COORDINATES, F.col("chunk").cast(T.LongType()), *EVENT_COLUMNS)
+    """The events persisted so far, with their chunks."""
+    rows = spark.read.schema(CONSUMED).parquet(sink).filter("status = 'ok'")
+    return rows.select(*COORDINATES, "chunk", *EVENT_COLUMNS)
+
+
+def read_rejected(spark: SparkSession, sink: str) -> DataFrame:
+    """Messages that could not be decoded, with reason and raw value."""
+    return spark.read.schema(CONSUMED).parquet(sink).filter("status = 'error'").select(*COORDINATES, "timestamp", "reason", "value")
 
 
 # ----------------------------------------------------------- scans and console output

@@ -23,13 +23,14 @@ from tidepool.operators import windows
 from tidepool.operators.posts import parse_posts
 from tidepool.schemas import COORDINATES
 from tidepool.session import ship_package
-from tidepool.streaming.sinks import idempotent_batch_writer, latest_per_key, read_batches
+from tidepool.streaming.keyedtable import batch_writer, read_latest
 
 US = windows.US
 STATE = "last long, greatest long, starts array<long>, totals array<long>"
 #: ``total`` is a window's count so far in one partition. Rows with an offset are posts dropped from a window.
 OUTPUT = "topic string, partition int, ws long, total long, offset long, lateness_ms long"
 OUTPUT_COLUMNS = ["topic", "partition", "ws", "total", "offset", "lateness_ms"]
+KEYS = ["topic", "partition", "ws", "offset"]
 
 
 def count_partition(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, bound_us: int, length_us: int, slide_us: int) -> Iterator[pd.DataFrame]:
@@ -74,7 +75,7 @@ def start_watermarked_count(log: DataFrame, checkpoint: str, sink: str, bound_s:
     messages = parse_posts(log.select(*COORDINATES, "timestamp", "value")).select(
         *COORDINATES, F.unix_micros("timestamp").alias("us"), (F.col("status") == "ok").alias("ok"))
     counted = messages.groupBy("topic", "partition").applyInPandasWithState(step, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
-    writer = counted.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(idempotent_batch_writer(sink))
+    writer = counted.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch_writer(sink, KEYS))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -84,17 +85,13 @@ def start_watermarked_count(log: DataFrame, checkpoint: str, sink: str, bound_s:
 
 def read_dropped_posts(spark: SparkSession, sink: str) -> DataFrame:
     """Every post that was dropped from a window: its coordinates, the window and how late it was."""
-    rows = read_batches(spark, sink).filter("offset is not null")
-    start = F.col("ws")
-    return rows.select(*COORDINATES, F.timestamp_micros(start).alias("window_start"), "lateness_ms")
+    rows = read_latest(spark, sink, KEYS).filter("offset is not null")
+    return rows.select(*COORDINATES, F.timestamp_micros("ws").alias("window_start"), "lateness_ms")
 
 
 def read_watermarked_count(spark: SparkSession, sink: str, length_s: int = 60, slide_s: int = 5) -> DataFrame:
     """Posts counted in and dropped from every window so far, idle windows included."""
-    rows = read_batches(spark, sink)
-    counted = latest_per_key(rows.filter("offset is null"), ["topic", "partition", "ws"], ["total"]).select(
-        "ws", "total", F.lit(0).alias("dropped"), F.lit(None).cast("long").alias("lateness_ms"))
-    late = rows.filter("offset is not null").select("ws", F.lit(0).alias("total"), F.lit(1).alias("dropped"), "lateness_ms")
-    per_window = counted.unionByName(late).groupBy("ws").agg(
-        F.sum("total").alias("total"), F.sum("dropped").alias("dropped"), F.max("lateness_ms").alias("max_lateness_ms"))
+    rows = read_latest(spark, sink, KEYS)
+    per_window = rows.groupBy("ws").agg(
+        F.sum("total").alias("total"), F.count("offset").alias("dropped"), F.max("lateness_ms").alias("max_lateness_ms"))
     return windows.fill_idle(per_window, slide_s * US, length_s * US, ["total", "dropped"])

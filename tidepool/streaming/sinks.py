@@ -66,10 +66,3 @@ def read_batches(spark: SparkSession, folder: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(f"{folder.rstrip('/')}/batch_id=*")
-
-
-def latest_per_key(rows: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
-    """For update-mode outputs: the row of the latest batch per key."""
-    latest = F.max(F.struct("batch_id", *value_cols))
-    agg = rows.groupBy(*keys).agg(latest.alias("_m"))
-    return agg.select(*keys, *[F.col(f"_m.{c}").alias(c) for c in value_cols])
