@@ -30,6 +30,14 @@ def keyword_pattern(terms: Iterable[str]) -> str:
     return f"(?<!{WORD_CHAR})(?:{'|'.join(parts)})(?!{WORD_CHAR})"
 
 
+def term_keys(text: Column) -> Column:
+    """The distinct words of a lower-cased text (runs of word characters) and its distinct other characters.
+
+    A whole-word occurrence of a term puts all keys of the term among those of the text.
+    """
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"{WORD_CHAR}+|[^\\p{{L}}\\p{{N}}_]"), F.lit(0)))
+
+
 def mentions_any(text: Column, terms: Iterable[str]) -> Column:
     """True when the lower-cased text holds one of the terms as a whole word."""
     return F.coalesce(F.lower(text).rlike(keyword_pattern(list(terms))), F.lit(False))

@@ -33,6 +33,18 @@ def batch_end(ts: Column, interval_us: int = SECOND_US) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(interval_us)) + F.lit(interval_us))
 
 
+def running_total(rows: DataFrame, time: str, amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all rows up to each row's ``time``, which no two rows share.
+
+    Only hourly sums are added up in one frame; within an hour each task adds up its own rows.
+    """
+    hour = utc_floor(F.col(time), HOUR_US).alias("hour")
+    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(hour).agg(F.sum(amount).alias("sum")).select("hour", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("before"))
+    own = F.sum(amount).over(Window.partitionBy("hour").orderBy(time))
+    return rows.select("*", hour).withColumn("own", own).join(starts, "hour").withColumn(name, F.col("own") + F.col("before")).drop("hour", "own", "before")
+
+
 def micro_batches(posts: DataFrame, interval_us: int = SECOND_US) -> DataFrame:
     """Tag each post with the end of its arrival batch (one-second batches by default)."""
     return posts.select(*COORDINATES, batch_end(F.col("timestamp"), interval_us).alias("batch_time"))

@@ -21,6 +21,8 @@ from tidepool.operators import eventgraph as G
 from tidepool.operators import events as E
 from tidepool.operators.offsets import log_extents
 from tidepool.operators.posts import classify_posts
+from tidepool.operators.terms import mentioned_terms, terms_table
+from tidepool.plans.post_analytics import ok_posts
 from tidepool.schemas import COORDINATES, EVENT_COLUMNS, VALUE_SCHEMA_ID
 from tidepool.session import fresh_folder
 from tidepool.sources.log import distinct_messages, read_table
@@ -295,6 +297,29 @@ def feed_ingest_job(spark: SparkSession, base_dir: str, terms: Iterable[str] = (
     return written.select(F.col("seq").cast(T.IntegerType()), "stream_id", "line_no", "value")
 
 
+def feed_fanout_job(spark: SparkSession, base_dir: str, subscriptions: Iterable[str] | DataFrame | None = None,
+                    languages: Iterable[str] = ("en",), topic: str = "subscriptions", partitions: int = 16,
+                    out_dir: str | None = None) -> DataFrame:
+    """Publish every received post once for each tracked term that it mentions, keyed by the term.
+
+    Terms come as a list or as a table with a column ``term``, by default all hashtags of the post topic. A
+    subscriber of a term reads the messages with its key; the payload is published unchanged.
+    """
+    out_dir = out_dir or fresh_folder(spark, "feed_fanout_job")
+    if subscriptions is None:
+        subscriptions = ok_posts(spark, base_dir, ["hashtags"]).select(F.explode("hashtags").alias("term"))
+    line = ["stream_id", "line_no"]
+    checked = classify_posts(read_table(spark, base_dir, "feed_lines"), "payload", line)
+    received = checked.filter(F.col("reason").isNull() & F.col("lang").isin(list(languages))).select(*line, "text", "payload").distinct()
+    received = received.checkpoint(eager=True)  # read once for the words and for the payloads
+    found = mentioned_terms(received.select(*line, "text"), line, terms_table(spark, subscriptions))
+    key = F.encode("term", "UTF-8")
+    messages = found.join(received, line).select(
+        F.lit(topic).alias("topic"), E.partition_for_key(key, partitions).alias("partition"), key.alias("key"),
+        F.encode("payload", "UTF-8").alias("value"), *line, "term")
+    return write_topic_folder(messages, f"{out_dir}/topic", order_within_partition=["term", *line]).select(*line, "term")
+
+
 # DuckDB SQL (tables registered as views under their names) for
 # schema_id_usage; the test suite compares it with the query.
 SCHEMA_ID_USAGE = """

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidepool.functions.text import tokens
 from tidepool.operators import counts, events, windows
 from tidepool.operators.posts import explode_hashtags, parse_posts, split_words
 from tidepool.schemas import COORDINATES, EVENT_COLUMNS, EVENT_FIELDS
@@ -106,6 +107,26 @@ def start_ingest_count(log: DataFrame, checkpoint: str, sink: str, redelivery_bo
                   available_now=available_now)
 
 
+def start_stream_progress(log: DataFrame, checkpoint: str, sink: str, redelivery_bound: str | None = None,
+                          available_now: bool = True) -> StreamingQuery:
+    """Keep a record of every one-second batch of the post topic: its messages by status, and the words of its posts.
+
+    A record is written with the micro-batch that brings its messages, and again when a late message joins it.
+    """
+    msgs = distinct_message_stream(log, redelivery_bound)
+    parsed = parse_posts(msgs.select(*COORDINATES, "timestamp", "value"))
+    status, words = F.col("status"), F.size(tokens(F.col("text")))
+    progress = parsed.groupBy(counts.batch_end(F.col("timestamp")).alias("batch_time")).agg(
+        F.count(F.lit(1)).alias("messages"), *(F.count_if(status == s).alias(s) for s in ("ok", "empty", "error")),
+        F.sum(F.when(status == "ok", words).otherwise(0)).alias("words"))
+    return _start(progress, f"progress_{abs(hash(sink)) % 10**8}", checkpoint, batch_writer(sink, ["batch_time"]), available_now=available_now)
+
+
+def read_stream_progress(spark: SparkSession, sink: str) -> DataFrame:
+    """The records so far, each with the number of messages in all batches up to its own."""
+    return counts.running_total(read_latest(spark, sink, ["batch_time"]), "batch_time", "messages", "published")
+
+
 def run_for(query: StreamingQuery, seconds: float) -> None:
     """Let a live query run for a fixed time, then stop it (its checkpoint keeps the progress)."""
     query.awaitTermination(seconds)
