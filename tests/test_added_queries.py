@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
-from tidepool.functions import avro as A
+from tests import avro_rows
 from tidepool.plans import event_jobs, post_analytics
 
 
@@ -34,19 +34,19 @@ def test_child_key_variants_match_decoder(spark, sf01):
         seen[(r["partition"], r["offset"])] = r
     spellings, occurrences, messages = defaultdict(set), Counter(), defaultdict(set)
     for (partition, offset), r in seen.items():
-        problem, sid, body = A.split_header(r["value"])
+        problem, sid, body = avro_rows.split_header(r["value"])
         if problem or sid not in catalog:
             continue
         try:
-            event = A.decode(body, catalog[sid])
-        except A.AvroDecodeError:
+            event = avro_rows.decode(body, catalog[sid])
+        except avro_rows.AvroDecodeError:
             continue
         if r["key"] is not None:
-            k_problem, k_id, k_body = A.split_header(r["key"])
+            k_problem, k_id, k_body = avro_rows.split_header(r["key"])
             try:
-                if k_problem or k_id != 1 or not isinstance(A.decode(k_body, {"type": "string"}), str):
+                if k_problem or k_id != 1 or not isinstance(avro_rows.decode(k_body, {"type": "string"}), str):
                     continue
-            except A.AvroDecodeError:
+            except avro_rows.AvroDecodeError:
                 continue
         for child in event["children"] or []:
             key = child["key"].strip(" ").lower()

@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from tests import avro_rows
 from tidepool.plans import event_jobs
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -168,7 +169,6 @@ def accepted_records(content_type, text):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_proxy_publish_matches_python_reading(spark, data_root, scale):
-    from tidepool.functions import avro as A
     folder = os.path.join(data_root, scale)
     got = {(r.request_id, r.record_index): r for r in event_jobs.proxy_publish_job(spark, folder).collect()}
     expect = {}
@@ -178,6 +178,6 @@ def test_proxy_publish_matches_python_reading(spark, data_root, scale):
     assert set(got) == set(expect)
     for k, (key, event_id) in expect.items():
         row = got[k]
-        problem, sid, body = A.split_header(bytes(row.key))
-        assert problem is None and sid == 1 and A.decode(body, {"type": "string"}) == key
+        problem, sid, body = avro_rows.split_header(bytes(row.key))
+        assert problem is None and sid == 1 and avro_rows.decode(body, {"type": "string"}) == key
         assert row.event_id == event_id

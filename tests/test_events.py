@@ -10,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests import avro_rows
 from tests.helpers import envelopes
-from tidepool.functions import avro as A
 from tidepool.functions.jsontext import compact
 from tidepool.operators import events as E
 from tidepool.schemas import EVENT_AVRO_SCHEMA
@@ -146,9 +146,9 @@ def test_avro_round_trip_property(spark, evs):
                                      "event_parent_id string, is_awesome boolean, some_array array<string>, "
                                      "created timestamp")
     for e, r in zip(evs, df.select(E.encode_event_value().alias("v")).collect()):
-        problem, sid, body = A.split_header(bytes(r.v))
+        problem, sid, body = avro_rows.split_header(bytes(r.v))
         assert problem is None and sid == 2
-        back = A.decode(body, EVENT_AVRO_SCHEMA)
+        back = avro_rows.decode(body, EVENT_AVRO_SCHEMA)
         assert back["event_id"] == e["event_id"] and back["created"] == e["created"]
         assert back["some_array"] == e["some_array"] and back["event_record"]["is_awesome"] == e["is_awesome"]
         kids = None if back["children"] is None else [(c["key"], c["value"]) for c in back["children"]]

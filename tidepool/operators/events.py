@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from tidepool.functions import avro as A
+from tidepool.functions import avrocolumns as C
 from tidepool.functions import jsontypes as J
 from tidepool.session import ship_package
 from tidepool.schemas import (COORDINATES, EVENT_AVRO_SCHEMA, EVENT_COLUMNS, EVENT_FIELDS, KEY_AVRO_SCHEMA,
@@ -256,75 +259,77 @@ DECODED_FIELDS = [
     *EVENT_FIELDS.fields,
 ]
 
+#: Why a message is not an event, in the order in which it is checked.
+REASONS = ["empty", "short_header", "bad_magic", "unknown_schema", "bad_body", "bad_key", "not_as_reader_schema"]
 
+#: The event as the analytics read it: what a schema version lacks is null.
+EVENT_READER = {**EVENT_AVRO_SCHEMA, "fields": [
+    {**f, "default": None} if isinstance(f["type"], list) else f for f in EVENT_AVRO_SCHEMA["fields"]]}
 
-def _decode_one(key, value, catalog: SchemaCatalog) -> dict:
-    out = {"status": "ok", "reason": None, "schema_id": None, "key_id": None}
-    problem, schema_id, body = A.split_header(value)
-    if problem is None:
-        out["schema_id"] = schema_id if schema_id < 2 ** 31 else schema_id - 2 ** 32
-    key_ok = key is None
-    if key is not None:
-        k_problem, k_id, k_body = A.split_header(key)
-        if k_problem is None and k_id == catalog.key_schema_id:
-            try:
-                out["key_id"] = A.decode(k_body, catalog.key_schema)
-                key_ok = isinstance(out["key_id"], str)
-            except A.AvroDecodeError:
-                out["key_id"] = None
-    if problem is None and schema_id not in catalog.value_schemas:
-        problem = "unknown_schema"
-    event = None
-    if problem is None:
-        try:
-            event = A.decode(body, catalog.value_schemas[schema_id])
-            created = event.get("created")
-            if created is not None and not (MIN_MS <= created <= MAX_MS):
-                raise A.AvroDecodeError("created out of range")
-        except A.AvroDecodeError:
-            problem = "bad_body"
-    if problem is None and not key_ok:
-        problem = "bad_key"
-    if problem is not None:
-        out["status"] = "empty" if problem == "empty" else "error"
-        out["reason"] = problem
-        return out
-    created = event.get("created")
-    out.update({
-        "event_id": event.get("event_id"),
-        "children": event.get("children"),
-        "event_parent_id": event.get("event_parent_id"),
-        "is_awesome": (event.get("event_record") or {}).get("is_awesome"),
-        "some_array": event.get("some_array"),
-        "created": None if created is None else created * 1000,
-    })
-    return out
+
+def _decode_values(column: pa.Array, schemas: dict[int, object], reader) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.StructArray]:
+    """Status of each tagged message as a place in ``REASONS`` (-1: fine), whether it has a header, its schema id, and its value."""
+    bodies = C.Bodies(column)
+    size = np.where(bodies.bad, 0, bodies.end - bodies.at)
+    tagged, number = bodies.split_headers()
+    reason = np.select([size == 0, size < A.HEADER_BYTES, ~tagged, ~np.isin(number, list(schemas))], [0, 1, 2, 3], -1)
+    parts, places = [pa.nulls(0, C.arrow_type(reader))], [np.zeros(0, np.int64)]
+    for schema_id, writer in schemas.items():
+        rows = np.flatnonzero((reason < 0) & (number == schema_id))
+        if len(rows):
+            parts.append(C.read_all(C.resolve(writer, reader), bodies, rows))
+            places.append(rows)
+    reason[(reason < 0) & bodies.bad] = 4
+    return reason, tagged, number, C.scattered(parts, places, len(column))
 
 
 def decode_event_messages(messages: DataFrame, catalog: SchemaCatalog, keep_value: bool = False,
-                          keep_key: bool = False) -> DataFrame:
+                          keep_key: bool = False, reader=None) -> DataFrame:
     """Decode tagged Avro keys and values of the event topic, one output row per input message.
 
-    ``messages`` holds one row per message. Decoding runs per Arrow batch on
-    the executors; header checks come first, so only well-formed bodies are parsed.
+    ``messages`` holds one row per message. Each Arrow batch is decoded column by column on
+    the executors. With ``reader``, a consumer's own Avro schema, ``event`` holds usable events under that
+    schema; it is checked against every registered one before anything is read.
     """
     ship_package(messages.sparkSession)
     passthrough = [*COORDINATES, "timestamp"] + ["value"] * keep_value + ["key"] * keep_key
     in_cols = list(dict.fromkeys([*passthrough, "key", "value"]))
     src = messages.select(*in_cols)
-    pass_fields = [src.schema[c] for c in passthrough]
-    out_schema = T.StructType([*pass_fields, *DECODED_FIELDS])
+    own = []
+    if reader is not None:
+        for schema in catalog.value_schemas.values():
+            C.resolve(schema, reader)
+        own = [T.StructField("event", from_arrow_type(C.arrow_type(reader)))]
+    out_schema = T.StructType([*[src.schema[c] for c in passthrough], *DECODED_FIELDS, *own])
     arrow_schema = to_arrow_schema(out_schema)
 
+    def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        reason, tagged, number, event = _decode_values(batch["value"], catalog.value_schemas, EVENT_READER)
+        bad_key, _, _, key = _decode_values(batch["key"], {catalog.key_schema_id: catalog.key_schema}, "string")
+        bad_key = bad_key >= 0
+        fields = dict(zip((f.name for f in event.type), event.flatten(), strict=True))
+        created = fields["created"].fill_null(0).to_numpy()
+        reason[(reason < 0) & ((created < MIN_MS) | (created > MAX_MS))] = REASONS.index("bad_body")
+        reason[(reason < 0) & bad_key & batch["key"].is_valid().to_numpy(zero_copy_only=False)] = REASONS.index("bad_key")
+        columns = {}
+        if reader is not None:
+            broken, _, _, columns["event"] = _decode_values(batch["value"], catalog.value_schemas, reader)
+            reason[(reason < 0) & (broken >= 0)] = REASONS.index("not_as_reader_schema")
+        ok = pa.array(reason < 0)
+        millis = pa.array(np.where(reason < 0, created, 0) * 1000, pa.int64())
+        fields["created"] = pc.if_else(fields["created"].is_valid(), millis, None)
+        fields["is_awesome"] = fields.pop("event_record").field("is_awesome")
+        columns |= fields
+        columns = {name: pc.if_else(ok, column, pa.nulls(len(batch), column.type)) for name, column in columns.items()}
+        columns |= {name: batch[name] for name in passthrough} | {
+            "status": pa.array(np.select([reason < 0, reason == 0], ["ok", "empty"], "error")),
+            "reason": pa.array(REASONS).take(pa.array(reason, mask=reason < 0)),
+            "schema_id": pa.array(number.astype(np.uint32).view(np.int32), mask=~tagged),
+            "key_id": pc.if_else(pa.array(~bad_key), key, None)}
+        return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) for f in arrow_schema], schema=arrow_schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data = batch.to_pydict()
-            rows = []
-            for i in range(batch.num_rows):
-                row = {c: data[c][i] for c in passthrough}
-                row.update(_decode_one(data["key"][i], data["value"][i], catalog))
-                rows.append(row)
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+        yield from map(decode, batches)
 
     return src.mapInArrow(run, out_schema)
 

@@ -320,6 +320,40 @@ def feed_fanout_job(spark: SparkSession, base_dir: str, subscriptions: Iterable[
     return write_topic_folder(messages, f"{out_dir}/topic", order_within_partition=["term", *line]).select(*line, "term")
 
 
+def analytics_schema(registered: dict) -> dict:
+    """An event schema as a consumer of its own wants it: fields renamed, the children left out, a channel added."""
+    renamed = {"event_id": "id", "event_parent_id": "parent", "some_array": "tags"}
+    changed = []
+    for field in registered["fields"]:
+        name = field["name"]
+        if name == "created":
+            field = {**field, "type": ["double", "null"]}
+        if name in renamed:
+            field = {**field, "name": renamed[name], "aliases": [name]}
+        changed.append(field)
+    channel = {"name": "channel", "type": "string", "default": "none"}
+    return {**registered, "fields": [f for f in changed if f["name"] != "children"] + [channel]}
+
+
+def event_reader_job(spark: SparkSession, base_dir: str, reader: dict | None = None, out_dir: str | None = None) -> DataFrame:
+    """The event topic under a consumer's own Avro schema, whatever version each message was written with.
+
+    ``reader`` is a parsed schema, by default ``analytics_schema`` of the newest version. If it can't be resolved with every
+    registered version, the job fails before it reads anything. Messages that hold no usable event go with their reason to
+    ``<out_dir>/quarantine``. Fields of nested records become columns.
+    """
+    out_dir = out_dir or fresh_folder(spark, "event_reader_job")
+    cat = catalog(spark, base_dir)
+    reader = reader or analytics_schema(cat.value_schemas[max(cat.value_schemas)])
+    decoded = E.decode_event_messages(event_messages(spark, base_dir), cat, keep_value=True, reader=reader)
+    messages = decoded.select(*COORDINATES, "status", "reason", "schema_id", "event", F.when(F.col("status") == "error", F.col("value")).alias("value"))
+    messages.write.mode("overwrite").parquet(f"{out_dir}/messages")
+    messages = read_written(messages, f"{out_dir}/messages")
+    messages.filter("status = 'error'").select(*COORDINATES, "reason", "value").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    fields = [f"event.{f.name}.*" if isinstance(f.dataType, T.StructType) else f"event.{f.name}" for f in messages.schema["event"].dataType.fields]
+    return messages.filter("status = 'ok'").select(*COORDINATES, "schema_id", *fields)
+
+
 # DuckDB SQL (tables registered as views under their names) for
 # schema_id_usage; the test suite compares it with the query.
 SCHEMA_ID_USAGE = """
