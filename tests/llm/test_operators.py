@@ -115,7 +115,8 @@ def test_mix_reaches_targets(spark):
     first, again = sorted(map(tuple, pieces.collect()), key=str), sorted(map(tuple, pieces.collect()), key=str)
     assert first == again
     taken = Counter()
-    for _, _, source, doc_id, start, count in first:
+    for _, _, _, source, doc_id, size, start, count in first:
+        assert size == docs[doc_id][2]
         taken[source] += count
         taken[doc_id] += count
         assert 0 <= start and count > 0 and start + count <= docs[doc_id][2]
@@ -146,9 +147,12 @@ def test_slots_hold_the_goal():
         assert held[:-1].sum() + end == wanted and (not count or 0 < end <= held[-1])
 
 
-def test_text_of_pieces(spark):
-    frame = spark.createDataFrame([("a  b\nc d", [(1, 2), (3, 1)]), ("a b", [(0, 2)])], "text string, p array<struct<first_word:long,words:long>>")
-    assert [r[0] for r in frame.select(source_mix.text_of_pieces(F.col("text"), F.col("p"))).collect()] == ["b\nc \nd", "a b"]
+def test_neighbouring_pieces_are_one_text(spark):
+    pieces = [(6, 1), (0, 2), (2, 2), (4, 1)]
+    frame = spark.createDataFrame([("a  b\nc d e f g\t", pieces), (" a b ", [(0, 2)])], "text string, p array<struct<first_word:long,words:long>>")
+    runs = frame.select("text", F.explode(source_mix.joined_pieces(F.col("p"))).alias("p"))
+    found = runs.select(source_mix.text_of_piece(F.col("text"), source_mix.word_count(F.col("text")), F.col("p"))).collect()
+    assert [r[0] for r in found] == ["a  b\nc d e ", "g\t", " a b "]
 
 
 def test_url_rules_and_models(spark):

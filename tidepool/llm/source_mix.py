@@ -100,7 +100,8 @@ def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int, shar
 
     ``documents`` has (id, source, size) with sizes in words, ``targets`` has (source,
     source_size, target). Returns a row per piece: ``shard``, ``slot`` (number of the
-    block within its source's part of the mix), source, id, ``first_word`` and ``words``.
+    block within its source's part of the mix), ``turn`` (how often the source was gone through before), source, id, ``size`` of
+    the document, ``first_word`` and ``words``.
     A source that needs more blocks than it has is gone through again in
     another order, so no block is used more than once more often than another. A null source is a source. Documents
     without words are in no piece. Every source gives its target, rounded to whole words. The same input, seed and settings give the same mix.
@@ -111,7 +112,8 @@ def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int, shar
     placed = running_totals(documents.filter("size > 0").select("id", "source", "size"), order, {"start": "size"}, "sizes")
     # Structs of a null source are equal, so such a source can be joined by name.
     placed = stored(placed.select("id", F.struct("source").alias("name"), "size", "start"), "starts")
-    starts = placed.groupBy("name").agg(F.min("start").alias("source_start"))
+    # Written, so that Spark knows its size: a row for each source.
+    starts = stored(placed.groupBy("name").agg(F.min("start").alias("source_start")), "source-starts")
 
     @F.arrow_udf("struct<slots:bigint,last_words:bigint>")
     def needed(rows: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -150,25 +152,37 @@ def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int, shar
             yield pa.array(permuted(slot % blocks, blocks, _pass_keys(np.asarray(key), slot // blocks)))
 
     counts = plan.mapInArrow(draw, "name struct<source:string>, shard long, first long, count long")
-    slots = counts.withColumn("slot", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
+    slots = counts.repartition("name", "shard").withColumn("slot", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
     slots = slots.join(plan, "name").select(
-        "name", "shard", "slot", block_at("slot", "blocks", "key").alias("block"),
+        "name", "shard", "slot", F.floor(F.col("slot") / F.col("blocks")).alias("turn"), block_at("slot", "blocks", "key").alias("block"),
         F.when(F.col("slot") == F.col("slots") - 1, F.col("last_words")).otherwise(block_words).alias("wanted"))
     begin = F.col("start") - F.col("source_start")
     pieces = placed.join(starts, "name").select("id", "name", "size", begin.alias("begin"))
     first, last = F.floor(F.col("begin") / block_words), F.floor((F.col("begin") + F.col("size") - 1) / block_words)
     pieces = pieces.withColumn("block", F.explode(F.sequence(first, last))).withColumn("from", F.greatest(F.col("block") * block_words, "begin"))
     pieces = pieces.select(
-        "name", "block", "id", (F.col("from") - F.col("begin")).alias("first_word"), (F.col("from") - F.col("block") * block_words).alias("place"),
+        "name", "block", "id", "size", (F.col("from") - F.col("begin")).alias("first_word"), (F.col("from") - F.col("block") * block_words).alias("place"),
         (F.least((F.col("block") + 1) * block_words, F.col("begin") + F.col("size")) - F.col("from")).alias("words"))
-    return slots.join(pieces, ["name", "block"]).filter("place < wanted").select(
-        "shard", "slot", "name.source", "id", "first_word", F.least("words", F.col("wanted") - F.col("place")).alias("words"))
+    # Both sides grow with the documents, so neither is sent to every task, however small it seems when compressed.
+    return slots.join(pieces.hint("merge"), ["name", "block"]).filter("place < wanted").select(
+        "shard", "slot", "turn", "name.source", "id", "size", "first_word", F.least("words", F.col("wanted") - F.col("place")).alias("words"))
 
 
-def text_of_pieces(text: Column, pieces: Column) -> Column:
-    """The words of a text that lie in its pieces, an array of (first_word, words), with the
-    white space after each; pieces follow each other as listed."""
+def joined_pieces(pieces: Column) -> Column:
+    """Pieces of one document, an array of (first_word, words), with neighbouring ones made one."""
+    kind = "array<struct<first_word:bigint,words:bigint>>"
+
+    def add(runs: Column, piece: Column) -> Column:
+        last = F.try_element_at(runs, F.lit(-1))
+        longer = F.struct(last["first_word"].alias("first_word"), (last["words"] + piece["words"]).alias("words"))
+        follows = F.coalesce(last["first_word"] + last["words"] == piece["first_word"], F.lit(False))
+        return F.when(follows, F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(longer))).otherwise(F.concat(runs, F.array(piece)))
+
+    return F.aggregate(F.array_sort(pieces).cast(kind), F.array().cast(kind), add)
+
+
+def text_of_piece(text: Column, size: Column, piece: Column) -> Column:
+    """The part of a text, which has ``size`` words, from a word on: so many words with the white space after each."""
     words = F.regexp_extract_all(text, F.lit(rf"({WORD}[\x20\x09-\x0D]*)"), F.lit(1))
-    whole = (F.size(pieces) == 1) & (pieces[0]["words"] == word_count(text))
-    cut = F.transform(pieces, lambda p: F.array_join(F.slice(words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")), ""))
-    return F.when(whole, text).otherwise(F.array_join(cut, "\n"))
+    part = F.slice(words, (piece["first_word"] + 1).cast("int"), piece["words"].cast("int"))
+    return F.when(piece["words"] == size, text).otherwise(F.array_join(part, ""))
