@@ -57,24 +57,27 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take from each source as many words as its weight gives it, in blocks of 2,048 words.
 
-    A document's text becomes its words that are in the mix, in order, twice where the mix takes them twice.
-    Documents of which nothing is taken go.
+    A text stays whole where the mix takes all of it, else it is cut at the end of a block. What the mix takes twice
+    is two documents of the same id. Documents of which nothing is taken go. ``n_chars`` is counted again, if there is one.
     """
     docs = with_row(docs)
     sizes = stored(docs.select(F.struct("doc_id", "_row").alias("id"), "source", source_mix.word_count(F.col("text")).alias("size")), "words")
     pieces = source_mix.mix_sources(sizes, queries.weighted_sources(sizes, 1.5), block_words=2048)
-    taken = pieces.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("_pieces")).select("id._row", "_pieces")
-    text = source_mix.text_of_pieces(F.col("text"), F.col("_pieces"))
-    mixed = docs.join(taken, "_row").withColumn("text", text).drop("_pieces")
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.drop("_row").columns)
+    taken = pieces.groupBy("id", "turn").agg(F.first("size").alias("_size"), F.collect_list(F.struct("first_word", "words")).alias("pieces"))
+    taken = taken.select("id._row", "_size", F.explode(source_mix.joined_pieces(F.col("pieces"))).alias("_piece"))
+    text = source_mix.text_of_piece(F.col("text"), F.col("_size"), F.col("_piece"))
+    mixed = docs.join(taken, "_row").withColumn("text", text)
+    if "n_chars" in docs.columns:
+        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mixed.select(docs.drop("_row").columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents into 24 contiguous shards of nearly equal byte size.
 
-    Adds ``shard`` and ``slot``, the document's place in its shard.
+    Adds ``shard`` and ``slot``, the document's place in its shard, in place of columns of these names.
     """
-    docs = with_row(docs)
+    docs = with_row(docs.drop("shard", "slot"))
     places = queries.placed_in_shards(docs, ["_row"]).select("_row", "shard", "slot")
     return docs.join(places, "_row").drop("_row")
 
