@@ -184,6 +184,36 @@ def test_leaks_match_brute_force(spark):
     assert frame.select(F.size(leak_search.leaked_items(spark, table.limit(0), F.col("text"))).alias("n")).filter("n > 0").count() == 0
 
 
+@pytest.mark.parametrize("change", ["replace", "leave out", "add"])
+def test_edited_items_are_found(spark, change):
+    """One word of short items and two of longer ones are edited; texts of the same frequent words are no leaks."""
+    rng = random.Random(10)
+    vocabulary = words(rng, "abcdefgh", 600).split()
+    line = lambda n: rng.choices(vocabulary, [1 / (k + 3) for k in range(len(vocabulary))], k=n)
+    items = [line(rng.randrange(15, 60)) for _ in range(80)]
+    texts = []
+    for item in items:
+        item = list(item)
+        for _ in range(1 if len(item) < 24 else 2):
+            k = rng.randrange(1, len(item))
+            item[k:k + (change != "add")] = [] if change == "leave out" else ["edited"]
+        texts.append(" ".join(line(40) + item + line(70)))
+    frame = texts_of(spark, texts + [" ".join(line(300)) for _ in range(200)])
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item) for r in frame.select("doc_id", F.inline(leak_search.leaked_items(spark, table, F.col("text")))).collect()}
+    assert found <= {(i, i) for i in range(80)} and len(found) >= 72
+
+
+def test_long_items_are_compared_in_parts(monkeypatch):
+    rng = np.random.default_rng(3)
+    wanted, passage = rng.integers(0, 9, 50), rng.integers(0, 9, 80)
+    passage[20:60] = wanted[5:45]
+    whole = leak_search._in_place(wanted, passage)
+    monkeypatch.setattr(leak_search, "COMPARED", 500)
+    assert whole == leak_search._in_place(wanted, passage) >= 40
+    assert leak_search._in_place(wanted[:0], passage) == 0
+
+
 def test_retrieval_finds_every_item_above_the_score():
     rng = random.Random(6)
     vocabulary = words(rng, "abcd", 80).split()

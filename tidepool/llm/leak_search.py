@@ -3,7 +3,7 @@
 The items are the indexed side: an inverted index with BM25 impacts, scaled so that a
 passage with every word of an item scores 1 for it. Each training passage is a query, and
 all items that reach a score are retrieved with block-max WAND. An item counts as leaked
-if the passage then also holds most word sequences of its question and answer.
+if the passage then also holds most words of its question and answer in their places.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.source_mix import word_count
 from tidepool.llm.staging import running_totals, stored
-from tidepool.llm.textbytes import SPACES, blocks, shingle_hashes, word_hashes
+from tidepool.llm.textbytes import SPACES, blocks, word_hashes
 from tidepool.session import ship_package
 
 K1, B = 1.2, 0.75
@@ -30,12 +30,15 @@ FOUND = "array<struct<item:bigint,score:double,question:double,answer:double>>"
 #: Items per block of a posting list; each block knows its highest impact.
 BLOCK_ITEMS = 4
 
-#: Words of a sequence for the final check, and the share of sequences that must be found.
-SEQUENCE, OVERLAP = 5, 0.75
+#: The share of an item's words that must stand in their places, and by how many words places may shift within a text.
+OVERLAP, SHIFT = 0.75, 2
 
 #: Words, and so postings at most, in one index (a longer item is an index of its own). More items are searched index by index.
 INDEX_WORDS = 1 << 20
 
+#: Pairs of words that are compared at once.
+COMPARED = 1 << 22
+
 #: (term, item) pairs that are added up at once when passages are sifted.
 SIFTED_PAIRS = 1 << 21
 
@@ -45,10 +48,20 @@ def _words(text: str) -> np.ndarray:
     return word_hashes(data, np.array([0, len(data)]), ~SPACES)[0]
 
 
-def _sequences(words: np.ndarray) -> tuple[int, np.ndarray]:
-    """Length and distinct hashes of the word sequences of a part of an item."""
-    size = min(SEQUENCE, len(words))
-    return size, np.unique(shingle_hashes(words, size)) if size else np.zeros(0, np.uint64)
+def _in_place(wanted: np.ndarray, passage: np.ndarray) -> int:
+    """How many of the wanted words stand in the passage as they follow each other, wherever they begin.
+
+    A changed word costs one; after an added or left out word the others still count, up to ``SHIFT`` of these.
+    """
+    held = np.zeros(len(wanted) + len(passage) + SHIFT, np.int64)
+    step = max(1, COMPARED // max(1, len(passage)))
+    for first in range(0, len(wanted), step):
+        place, at = np.nonzero(wanted[first:first + step, None] == passage)
+        begin = len(wanted) - 1 + at - first - place
+        # Each word counts once for a beginning, whichever of its shifted places holds it.
+        found = np.unique((begin[:, None] + np.arange(SHIFT + 1)) * step + place[:, None])
+        np.add.at(held, found // step, 1)
+    return int(held.max(initial=0))
 
 
 @dataclass
@@ -86,7 +99,7 @@ class ItemIndex:
     """Items, their posting lists by term, and what is needed to skip passages unseen."""
 
     ids: list[int]
-    parts: list[tuple[tuple[int, np.ndarray], tuple[int, np.ndarray]]]
+    parts: list[tuple[np.ndarray, np.ndarray]]
     terms: np.ndarray
     postings: Postings
     least: float
@@ -109,7 +122,7 @@ def build_index(items: list[tuple[int, str]], least: float = 0.6, corpus: Corpus
         if text and len(own := _words(text)):
             kept.append((i, text))
             words.append(own)
-    parts = [tuple(_sequences(_words(p)) for p in (t.strip().rpartition("\n")[::2] if "\n" in t.strip() else (t, ""))) for _, t in kept]
+    parts = [tuple(_words(p) for p in (t.strip().rpartition("\n")[::2] if "\n" in t.strip() else (t, ""))) for _, t in kept]
     counted = [np.unique(w, return_counts=True) for w in words]
     held = np.concatenate([found for found, _ in counted] or [np.zeros(0, np.uint64)])
     tf = np.concatenate([n for _, n in counted] or [np.zeros(0, np.int64)])
@@ -143,11 +156,8 @@ def build_index(items: list[tuple[int, str]], least: float = 0.6, corpus: Corpus
                      rare_starts, item[rare], impact[rare])
 
 
-def block_max_wand(index: ItemIndex, terms: list[int], among: list[int] | None = None) -> list[tuple[int, float]]:
-    """All (item, score) with at least the index's least score for a passage with these distinct terms.
-
-    ``among`` lists, in order, the only items that can reach the score, if that is known; the others are skipped.
-    """
+def block_max_wand(index: ItemIndex, terms: list[int]) -> list[tuple[int, float]]:
+    """All (item, score) with at least the index's least score for a passage with these distinct terms."""
     cursors = [[own[0][0], 0, own] for own in map(index.postings.__getitem__, terms)]
     found, least = [], index.least - 1e-9
     while cursors:
@@ -170,11 +180,6 @@ def block_max_wand(index: ItemIndex, terms: list[int], among: list[int] | None =
             target = pivot + 1
         else:
             target = pivot
-        if among is not None:
-            place = bisect_left(among, target)
-            if place == len(among):
-                return found
-            target = among[place]
         for c in cursors:
             if c[0] < target:
                 own = c[2][0]
@@ -190,8 +195,8 @@ def _highest_in(postings: tuple, block: int) -> float:
     return highest[place] if place < len(numbers) and numbers[place] == block else 0.0
 
 
-def _likely(index: ItemIndex, words: np.ndarray, row: np.ndarray, limits: np.ndarray, table: np.ndarray) -> list[tuple[int, int, list[int]]]:
-    """(row, passage, items) where the passage's rare terms reach their part of the least score for these items."""
+def _likely(index: ItemIndex, words: np.ndarray, row: np.ndarray, limits: np.ndarray, table: np.ndarray) -> list[tuple[int, int]]:
+    """(row, passage) where the passage's rare terms reach their part of the least score for some item; only these are worth a query."""
     hits = np.flatnonzero(table[words >> np.uint64(44)])
     place = np.minimum(np.searchsorted(index.terms, words[hits]), len(index.terms) - 1)
     real = (index.terms[place] == words[hits]) & index.rare[place]
@@ -222,10 +227,8 @@ def _likely(index: ItemIndex, words: np.ndarray, row: np.ndarray, limits: np.nda
         bound = np.bincount(own, index.rare_impacts[at])
         good.append(keys[bound >= index.rare_bound - 1e-9])
         first = last
-    passage, item = np.divmod(np.concatenate(good), len(index.ids))
-    own, begins = np.unique(passage, return_index=True)
-    good = numbers[own]
-    return list(zip((good >> 32).tolist(), (good & 0xFFFFFFFF).tolist(), (i.tolist() for i in np.split(item, begins[1:])), strict=False))
+    likely = numbers[np.unique(np.concatenate(good) // len(index.ids))]
+    return list(zip((likely >> 32).tolist(), (likely & 0xFFFFFFFF).tolist(), strict=True))
 
 
 def _search(index: ItemIndex, texts: pa.Array, table: np.ndarray) -> list[dict[int, tuple[float, float, float]]]:
@@ -236,19 +239,16 @@ def _search(index: ItemIndex, texts: pa.Array, table: np.ndarray) -> list[dict[i
         if not len(words):
             continue
         row = np.repeat(np.arange(len(limits) - 1), np.diff(limits))
-        for r, passage, items in _likely(index, words, row, limits, table):
+        for r, passage in _likely(index, words, row, limits, table):
             begin = limits[r] + passage * index.longest
             own = words[begin:min(begin + 2 * index.longest, limits[r + 1])]
             distinct = np.unique(own)
             place = np.minimum(np.searchsorted(index.terms, distinct), len(index.terms) - 1)
-            for item, score in block_max_wand(index, place[index.terms[place] == distinct].tolist(), items):
-                question, answer = (
-                    float(np.isin(wanted, shingle_hashes(own, size)).mean()) if size else 1.0
-                    for size, wanted in index.parts[item])
-                sizes = [len(wanted) for _, wanted in index.parts[item]]
-                overlap = (question * sizes[0] + answer * sizes[1]) / sum(sizes)
-                if overlap >= OVERLAP and score > out[first + r].get(item, (0.0,))[0]:
-                    out[first + r][item] = (score, question, answer)
+            for item, score in block_max_wand(index, place[index.terms[place] == distinct].tolist()):
+                sizes = [len(wanted) for wanted in index.parts[item]]
+                held = [_in_place(wanted, own) for wanted in index.parts[item]]
+                if sum(held) >= OVERLAP * sum(sizes) and score > out[first + r].get(item, (0.0,))[0]:
+                    out[first + r][item] = (score, *(h / size if size else 1.0 for h, size in zip(held, sizes, strict=True)))
     return out
 
 
