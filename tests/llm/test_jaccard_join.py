@@ -57,6 +57,16 @@ def test_matches_brute_force_on_edited_copies(spark, monkeypatch, small_group):
     assert classes(spark, rows) == brute_force(rows)
 
 
+@pytest.mark.parametrize("small_group", [2, 40])
+def test_pages_of_one_template(spark, monkeypatch, small_group):
+    """Pages share most words; with few of their own they are linked, with more they are not."""
+    monkeypatch.setattr(jaccard_join, "SMALL_GROUP", small_group)
+    rng = random.Random(11)
+    template = [f"t{i}" for i in range(80)]
+    rows = [(i, " ".join(template[:40] + [f"w{rng.randrange(9999)}" for _ in range(i % 24)] + template[40:])) for i in range(150)]
+    assert classes(spark, rows) == brute_force(rows)
+
+
 def test_odd_texts(spark):
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "One two"), (5, "one  TWO"), (6, "one two three"), (7, "É a b c d e"),
             (8, "é a b c d e"), (9, "x" * 3_000_000), (10, "x" * 3_000_000), (11, "a b"), (12, "a b")]

@@ -222,17 +222,26 @@ def _pairs(left: DataFrame, right: DataFrame, apart, percent: int) -> DataFrame:
     ).select(F.least("digest", "digest_2").alias("a"), F.greatest("digest", "digest_2").alias("b")).distinct()
 
 
+def _indexed(percent: int):
+    """Whether an entry belongs to the shorter prefix that is enough for the smaller set of a pair.
+
+    Texts on one template share its n-grams, which lie behind this prefix unless the texts are alike, so these are not paired.
+    """
+    return F.col("place") <= F.col("n") - F.ceil(F.lit(2 * percent) * F.col("n") / (100 + percent))
+
+
 def _renamed(entries: DataFrame) -> DataFrame:
     return entries.select("gram", *(F.col(c).alias(f"{c}_2") for c in entries.columns if c != "gram"))
 
 
 def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """All pairs within an n-gram's group, or all pairs across roots where the entries have one."""
-    if "root" not in entries.columns:
-        return _pairs(entries, _renamed(entries), F.col("digest") < F.col("digest_2"), percent)
-    mixed = entries.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    entries = entries.join(mixed.select("gram"), "gram", "left_semi")
-    return _pairs(entries, _renamed(entries), F.col("root") < F.col("root_2"), percent)
+    smaller = F.struct("n", "digest") < F.struct("n_2", "digest_2")
+    if "root" in entries.columns:
+        mixed = entries.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+        entries = entries.join(mixed.select("gram"), "gram", "left_semi")
+        smaller &= F.col("root") != F.col("root_2")
+    return _pairs(entries.filter(_indexed(percent)), _renamed(entries), smaller, percent)
 
 
 def _hub_pairs(entries: DataFrame, percent: int) -> DataFrame:
