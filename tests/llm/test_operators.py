@@ -266,11 +266,17 @@ def test_calls_are_ordered_checked_and_written(spark):
         (1, "c", "b", "find", '{"q": "x", "n": 2}'), (1, "b", "a", "find", '{"n":1}'), (1, "a", None, "find", '{"q":'),
         (1, "z", "y", "find", "{}"), (1, "y", "z", "find", "{}"), (2, "a", "gone", "other", None), (2, "b", None, "find", '{"q":"é\\n"}'), (None, "a", None, "find", "{}"),
     ], "conv_id long, call_id string, parent_id string, tool string, arguments string")
-    results = spark.createDataFrame([(1, "c", 'say "hi"'), (1, "x", "lost")], "conv_id long, call_id string, content string")
+    results = spark.createDataFrame([
+        (1, "c", 5, "late"), (1, "c", 1, 'say "hi"'), (1, "c", 5, "late"), (1, "x", 0, "lost"), (3, "a", None, None), (None, "a", 0, "x")], "conv_id long, call_id string, place int, content string")
     tools = spark.createDataFrame([("find", [("q", "STRING", True), ("n", "BIGINT", False)])], tool_links.SCHEMA)
     rows = sorted(tool_links.link_calls(calls, results, tools).collect(), key=lambda r: (r.conv_id, r.position))
     assert [(r.conv_id, r.position, r.call_id, r.status) for r in rows] == [
         (1, 0, "a", "invalid json"), (1, 1, "b", "invalid arguments"), (1, 2, "c", "ok"), (1, 3, "y", "cycle"), (1, 4, "z", "cycle"),
-        (2, 0, "a", "unknown tool"), (2, 1, "b", "no result")]
+        (1, 5, "c", "further result"), (1, 6, "c", "further result"), (1, 7, "x", "no call"),
+        (2, 0, "a", "unknown tool"), (2, 1, "b", "no result"), (3, 0, "a", "no call")]
     assert rows[2].line == '{"arguments":{"n":2,"q":"x"},"id":"c","name":"find","result":"say \\"hi\\""}'
-    assert json.loads(rows[0].line)["arguments"] == '{"q":' and json.loads(rows[6].line)["arguments"] == {"q": "é\n"}
+    assert json.loads(rows[0].line)["arguments"] == '{"q":' and json.loads(rows[9].line)["arguments"] == {"q": "é\n"}
+    assert rows[7].line == '{"id":"x","result":"lost"}'
+    repeated = calls.filter("call_id = 'c'").union(calls.filter("call_id = 'c'"))
+    assert [r.status for r in tool_links.link_calls(repeated, results.filter("place = 1"), tools).collect()] == ["ok", "ok"]
+    assert tool_links.link_calls(calls.limit(0), results.limit(0), tools).count() == 0

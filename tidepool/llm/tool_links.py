@@ -37,21 +37,31 @@ def call_depths(calls: DataFrame) -> DataFrame:
 
 
 def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call, in conversation order.
+    """One row per call, in conversation order, and one for each result that no call takes.
 
     ``calls`` has (conv_id, call_id, parent_id, tool, arguments as JSON text), ``results`` has (conv_id,
-    call_id, content), ``schemas`` has a row per tool as in ``SCHEMA``. Returns conv_id, ``position``
-    (from 0; parents first, calls of a cycle last), call_id, ``status`` and ``line``.
-    The status is the first that applies: ``cycle``, ``unknown tool``, ``invalid json``, ``invalid arguments``,
-    ``no result``, ``ok``. ``line`` is JSON with sorted keys and no spare white space; arguments that cannot be read stay
-    text. Of several results the smallest counts. Rows without conv_id or call_id are left out; repeated calls stay.
+    call_id, place, content; smaller places come first), ``schemas`` has a row per tool as in ``SCHEMA``. Returns conv_id, ``position``
+    (from 0; parents first, then calls of a cycle, then results), call_id, ``status`` and ``line``.
+    The status of a call is the first that applies: ``cycle``, ``unknown tool``, ``invalid json``, ``invalid arguments``,
+    ``no result``, ``ok``. A call takes its first result; the others are ``further result``, and those without a call ``no call``.
+    ``line`` is JSON with sorted keys and no spare white space; arguments that cannot be read stay
+    text. Rows without conv_id or call_id are left out; repeated calls stay, each with the result.
     """
     known = "conv_id is not null and call_id is not null"
-    calls, results = calls.filter(known), results.filter(known)
-    first = results.groupBy("conv_id", "call_id").agg(F.min(F.coalesce("content", F.lit(""))).alias("content"))
-    linked = calls.select("conv_id", "call_id", "parent_id", "tool", "arguments").join(call_depths(calls), ["conv_id", "call_id"]).join(
-        first, ["conv_id", "call_id"], "left").join(schemas.select("tool", "parameters"), "tool", "left")
-    order = [F.col("conv_id"), F.col("depth").asc_nulls_last(), F.col("call_id"), F.col("tool"), F.col("arguments")]
+    keys = ["conv_id", "call_id"]
+    calls = calls.filter(known)
+    results = stored(results.filter(known).select(*keys, F.coalesce("place", F.lit(0)).cast("long").alias("place"), F.coalesce("content", F.lit("")).alias("content"),
+                                                  F.monotonically_increasing_id().alias("row")), "results")
+    called = calls.select(*keys).distinct().withColumn("called", F.lit(True))
+    marked = results.join(called, keys, "left")
+    first = results.groupBy(*keys).agg(F.min(F.struct("place", "row")).alias("first")).select(*keys, "first.row")
+    taken = stored(marked.filter("called").select("row", "content").join(first, "row"), "taken")
+    linked = calls.select(*keys, "parent_id", "tool", "arguments").join(call_depths(calls), keys).join(
+        taken.select(*keys, "content"), keys, "left").join(schemas.select("tool", "parameters"), "tool", "left").drop("parent_id")
+    left = marked.join(taken.select("row"), "row", "left_anti").select(
+        *keys, "content", "place", F.when(F.col("called"), "further result").otherwise("no call").alias("left"))
+    linked = linked.unionByName(left, allowMissingColumns=True)
+    order = [F.col("conv_id"), F.col("left").isNotNull(), F.col("depth").asc_nulls_last(), F.col("call_id"), F.col("place"), F.col("tool"), F.col("arguments"), F.col("content")]
     ranked = running_totals(linked.withColumn("one", F.lit(1)), order, {"rank": "one"}, "calls")
     begins = ranked.groupBy("conv_id").agg(F.min("rank").alias("begin"))
 
@@ -60,11 +70,13 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
     wrong = F.exists(given, lambda g: ~F.exists("parameters", lambda p: (p["name"] == g["key"]) & (p["kind"] == F.schema_of_variant(g["value"]))))
     lacking = F.exists("parameters", lambda p: p["required"] & ~F.exists(given, lambda g: g["key"] == p["name"]))
     is_object = F.coalesce(F.schema_of_variant(read).startswith("OBJECT"), F.lit(False))
-    status = (F.when(F.col("depth").isNull(), "cycle").when(F.col("parameters").isNull(), "unknown tool").when(~is_object, "invalid json")
+    status = (F.when(F.col("left").isNotNull(), F.col("left")).when(F.col("depth").isNull(), "cycle").when(F.col("parameters").isNull(), "unknown tool").when(~is_object, "invalid json")
               .when(F.coalesce(wrong | lacking, F.lit(True)), "invalid arguments").when(F.col("content").isNull(), "no result").otherwise("ok"))
     # Keys in alphabetic order; those within the arguments are sorted by the variant.
     text = lambda name, c: F.concat(F.lit(f'"{name}":'), F.coalesce(F.to_json(F.to_variant_object(F.array(c))).substr(F.lit(2), F.length(F.to_json(F.to_variant_object(F.array(c)))) - 2), F.lit("null")))
     arguments = F.concat(F.lit('"arguments":'), F.when(is_object, F.to_json(read)).otherwise(F.regexp_replace(text("", F.col("arguments")), '^"":', "")))
-    line = F.concat(F.lit("{"), F.concat_ws(",", arguments, text("id", F.col("call_id")), text("name", F.col("tool")), text("result", F.col("content"))), F.lit("}"))
+    of_call = F.col("left").isNull()
+    line = F.concat(F.lit("{"), F.concat_ws(",", F.when(of_call, arguments), text("id", F.col("call_id")), F.when(of_call, text("name", F.col("tool"))),
+                                            text("result", F.col("content"))), F.lit("}"))
     return ranked.join(begins, "conv_id").select(
         "conv_id", (F.col("rank") - F.col("begin")).alias("position"), "call_id", status.alias("status"), line.alias("line"))
