@@ -124,6 +124,18 @@ def avro_json(events: DataFrame) -> Column:
     return F.to_json(doc, {"ignoreNullFields": "false"})
 
 
+def avro_json_value(value: Column, schema) -> Column:
+    """A decoded value in the form of Avro's JSON encoding under its schema, ready for ``to_json``."""
+    kind = A.type_name(schema)
+    if kind == "union":
+        branch = next(b for b in schema if A.type_name(b) != "null")
+        name = branch.get("name", branch["type"]) if isinstance(branch, dict) else branch
+        return F.when(value.isNotNull(), F.struct(avro_json_value(value, branch).alias(name)))
+    if kind == "record":
+        return F.struct(*(avro_json_value(value[f["name"]], f["type"]).alias(f["name"]) for f in schema["fields"]))
+    return F.transform(value, lambda x: avro_json_value(x, schema["items"])) if kind == "array" else value
+
+
 def events_to_avro_json(conformed: DataFrame) -> DataFrame:
     ok = conformed.filter(F.col("status") == "ok")
     return ok.select("file_name", "line_no", avro_json(ok).alias("json"))
@@ -437,6 +449,21 @@ def migrate_values(decoded: DataFrame, schema, schema_id: int) -> DataFrame:
     return decoded.filter(ok | deletion).select(*COORDINATES, "key", value.alias("value"))
 
 
+def avro_json_records(decoded: DataFrame, catalog: SchemaCatalog) -> DataFrame:
+    """Events and deletions as JSON records: key, value under the schema that wrote it, partition and offset.
+
+    ``decoded`` has raw values, and ``event`` under a schema with the fields of all registered ones.
+    """
+    def record(value: Column) -> Column:
+        members = F.struct(F.col("key_id").alias("key"), value.alias("value"), "partition", "offset")
+        return F.to_json(members, {"ignoreNullFields": "false"})
+
+    text = F.when(F.col("value").isNull() & F.col("key_id").isNotNull(), record(F.lit(None).cast("string")))
+    for schema_id, schema in catalog.value_schemas.items():
+        text = text.when((F.col("status") == "ok") & (F.col("schema_id") == schema_id), record(avro_json_value(F.col("event"), schema)))
+    return decoded.select(*COORDINATES, text.alias("record")).filter("record is not null")
+
+
 def partition_for_key(key: Column, partitions: int) -> Column:
     """Topic partition of a keyed message: a hash of the key bytes, modulo the partition count."""
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast(T.IntegerType())

@@ -53,3 +53,26 @@ def author_influence(posts: DataFrame, damping: float = 0.85, tolerance: float =
                            F.coalesce("y", F.lit(1.0)).alias("y")).checkpoint(eager=True)
     total = ranked.agg(F.sum("y")).first()[0] or 1.0
     return ranked.select("author", "reposted_by", (F.col("y") / total).alias("score"))
+
+
+def repost_spread(posts: DataFrame) -> DataFrame:
+    """How far and how fast each reposted post travelled.
+
+    ``posts`` has a row per delivery: id, timestamp, partition, offset, topic, author, ``reposted`` (the id of the post it
+    repeats, or null) and ``followers`` of its author. Only the first delivery of a post counts. ``audience`` adds up
+    the greatest number of followers of each reposter; ``half_ms`` is the time from the first repost until half of them were made.
+    """
+    delivery = F.struct("timestamp", "partition", "offset", "topic", "author", "reposted", "followers")
+    first = posts.filter("id is not null").groupBy("id").agg(F.min(delivery).alias("first")).select("id", "first.*")
+    checkpoint_root(posts.sparkSession)
+    first = first.checkpoint(eager=True)
+    reposts = first.filter("reposted is not null").withColumn("us", F.unix_micros("timestamp"))
+    # A post that very many authors repost is added up per author first.
+    authors = reposts.groupBy("reposted", "author").agg(F.max(F.coalesce("followers", F.lit(0))).alias("followers"), F.count(F.lit(1)).alias("n"))
+    reach = authors.groupBy("reposted").agg(F.sum("n").alias("reposts"), F.count(F.lit(1)).alias("reposters"), F.sum("followers").alias("audience"))
+    half = F.expr("percentile_disc(0.5) within group (order by us)").cast("long")
+    pace = reposts.groupBy("reposted").agg(F.min("us").alias("start"), half.alias("half"))
+    known = first.select(F.col("id").alias("reposted"), F.lit(True).alias("known"))
+    return reach.join(pace, "reposted").join(known, "reposted", "left").select(
+        F.col("reposted").alias("post_id"), F.coalesce("known", F.lit(False)).alias("received"), "reposts", "reposters", "audience",
+        F.timestamp_micros("start").alias("first_repost"), F.floor((F.col("half") - F.col("start")) / 1000).alias("half_ms"))

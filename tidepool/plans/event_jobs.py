@@ -9,7 +9,7 @@ quarantine folder beside it, and return what was published, read back.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from tidepool.operators.terms import mentioned_terms, terms_table
 from tidepool.plans.post_analytics import ok_posts
 from tidepool.schemas import COORDINATES, EVENT_COLUMNS, VALUE_SCHEMA_ID
 from tidepool.session import fresh_folder
-from tidepool.sources.log import distinct_messages, read_table
+from tidepool.sources.log import distinct_messages, read_table, start_offset_condition
 from tidepool.streaming.sinks import read_written, write_topic_folder
 
 log = logging.getLogger(__name__)
@@ -320,6 +320,21 @@ def feed_fanout_job(spark: SparkSession, base_dir: str, subscriptions: Iterable[
     return write_topic_folder(messages, f"{out_dir}/topic", order_within_partition=["term", *line]).select(*line, "term")
 
 
+def proxy_consume_job(spark: SparkSession, base_dir: str, positions: Mapping[int, int] | None = None, out_dir: str | None = None) -> DataFrame:
+    """The event topic as JSON records, for clients that can't decode Avro: events, and deletions with a null value.
+
+    ``positions`` maps partitions to the next offset to read, so that a client goes on after the last record it was given. Messages that
+    hold neither go with their reason to ``<out_dir>/quarantine``.
+    """
+    out_dir = out_dir or fresh_folder(spark, "proxy_consume_job")
+    cat = catalog(spark, base_dir)
+    messages = event_messages(spark, base_dir).filter(start_offset_condition(positions or {}))
+    newest = cat.value_schemas[max(cat.value_schemas)]
+    decoded = E.decode_event_messages(messages, cat, keep_value=True, reader=newest).checkpoint(eager=True)
+    decoded.filter("status = 'error'").select(*COORDINATES, "reason", "value").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return E.avro_json_records(decoded, cat)
+
+
 def analytics_schema(registered: dict) -> dict:
     """An event schema as a consumer of its own wants it: fields renamed, the children left out, a channel added."""
     renamed = {"event_id": "id", "event_parent_id": "parent", "some_array": "tags"}

@@ -148,6 +148,20 @@ def author_influence(spark: SparkSession, base_dir: str) -> DataFrame:
     return influence.author_influence(parsed.select("author", name.alias("reposted")))
 
 
+def repost_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far and how fast each reposted post travelled: reposts, reposters, their audience, time to half of the reposts."""
+    log = read_table(spark, base_dir, POST_LOG).select(*COORDINATES, "timestamp", "value")
+    members = {"reposted": "retweeted_status.id", "followers": "user.followers_count"}
+    parsed = posts.ok_posts(posts.parse_posts(log, members=members))
+    numbers = [F.when(J.is_integer(F.col(f"m_{name}")), F.try_variant_get(f"m_{name}", "$", "bigint")).alias(name) for name in members]
+    return influence.repost_spread(parsed.select(*COORDINATES, "timestamp", "id", "author", *numbers))
+
+
+def trending_hashtags(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The hashtags of each sliding minute that most exceed their own pace of the hour before."""
+    return windows.trending_hashtags(ok_posts(spark, base_dir, ["hashtags"]), k)
+
+
 def micro_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each ok post tagged with the end of its one-second arrival batch."""
     return counts.micro_batches(ok_posts(spark, base_dir, []))
