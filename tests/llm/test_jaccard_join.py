@@ -80,3 +80,13 @@ def test_repeated_and_missing_ids(spark):
 
 def test_empty_table(spark):
     assert classes(spark, []) == []
+
+
+def test_connected_nodes(spark):
+    """A long chain, a star, a ring and repeated links."""
+    links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(10, 30)] + [(40, 41), (41, 42), (42, 40), (41, 40), (50, 50)]
+    found = jaccard_join.connected(spark.createDataFrame(links, "a long, b long"))
+    expected = {i: 100 for i in range(100, 161)} | {i: 7 for i in (7, *range(10, 30))} | {40: 40, 41: 40, 42: 40}
+    rows = found.collect()
+    assert {r.node: r.root for r in rows} == expected and len(rows) == len(expected)
+    assert jaccard_join.connected(spark.createDataFrame([], "a long, b long")).count() == 0

@@ -138,23 +138,22 @@ def _whole_sets(size: int):
 def connected(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b): root is the smallest node it hangs together with.
 
-    Alternates two star steps until nothing changes: neighbours above a node are
+    Alternates two star steps until only stars are left: neighbours above a node are
     hung on its smallest neighbour, then neighbours below it are. No step gathers
     a component in one place.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u > v").distinct(), "links")
-    state = None
     while True:
         both = edges.union(edges.select("v", "u"))
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         hung = both.filter("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         low = hung.groupBy("u").agg(F.min("v").alias("m"))
         edges = stored(hung.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(low).filter("u > v").distinct(), "links")
-        found = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if found == state:
+        # A node that hangs on two others, or on one and has others below it, is not part of a star yet.
+        ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("v", F.lit(0), F.lit(1)))
+        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up > 0 and up + down > 1").isEmpty():
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
                 edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
-        state = found
 
 
 def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
