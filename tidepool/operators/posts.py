@@ -45,7 +45,7 @@ def classify_posts(df: DataFrame, text_col: str, keep: list[str], members: dict[
         return F.when(value.isNull(), J.has_member(F.col(text_col), name)).otherwise(~J.is_absent_or_null(value) & ~is_type(value))
 
     reason = (
-        F.when(F.col("p").isNull(), F.lit("not_one_json_object"))
+        F.when(F.col("p").isNull(), F.when(J.is_json(F.col(text_col)), F.lit("not_object")).otherwise(F.lit("invalid_json")))
         .when(J.is_absent_or_null(text), F.lit("missing_text"))
         .when(~J.is_string(text), F.lit("text_not_string"))
         .when(J.is_absent_or_null(author), F.lit("missing_screen_name"))
