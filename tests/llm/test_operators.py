@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,33 @@ def test_toxic_words_are_learned(spark):
     assert toxicity.fit(frame, frame.select("doc_id", "toxic").limit(0)).score(frame.select("text").toArrow()["text"].combine_chunks()).max() < 0.01
 
 
+def test_a_toxic_passage_counts_in_long_texts_and_for_every_word(spark):
+    """Two hundred toxic words (made up for the test), each in a few texts; a long clean text around the passage changes nothing."""
+    rng = random.Random(5)
+    bad = words(rng, "rstuvwxyz", 200).split()
+    rows = []
+    for i in range(1600):
+        toxic = i % 8 == 0
+        passage = rng.sample(bad, 10) if toxic else []
+        rows.append((i, " ".join(words(rng, "abcdefgh", 20).split() + passage), int(toxic)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(frame, frame.select("doc_id", "toxic"), evidence=5.0)
+    assert len(model.words) > 100
+    clean = words(rng, "abcdefgh", 20000)
+    scores = model.score(pa.array([clean, f"{clean} {' '.join(bad[:10])} {clean}"]))
+    assert scores[0] < 0.3 <= scores[1]
+
+
+def test_toxicity_scores_equal_the_sum_over_a_texts_features():
+    texts = pa.array([None, "", "one two one", "walking walked " * 3, "walking" + " x" * 200 + " walked", "Tie tie TIE"])
+    features = dict(toxicity.text_features(texts))
+    known = np.unique(np.concatenate(list(features.values())))
+    model = toxicity.ToxicityModel(known, np.linspace(-1, 1, len(known)), 0.25)
+    for row, score in enumerate(model.score(texts)):
+        total = 0.25 + sum(model.weights[np.searchsorted(known, f)] for f in features.get(row, []))
+        assert np.isclose(score, 1 / (1 + np.exp(-total)))
+
+
 def test_inflected_toxic_words_are_learned(spark):
     """No toxic form is common, but their beginning recurs; clean texts hold it once at most."""
     rng = random.Random(7)

@@ -24,8 +24,8 @@ from tidepool.llm.textbytes import LETTERS, blocks, word_hashes
 from tidepool.session import ship_package
 
 
-#: Bytes of a word's beginning, and the share of a text's words from which one recurs (twice at least).
-BEGINNING, RECURRING = 6, 0.01
+#: Bytes of a word's beginning, and the number of words within which it must come again to count.
+BEGINNING, NEARBY = 6, 100
 
 #: Sets the hashes of beginnings apart from those of whole words.
 _MARK = np.uint64(0xA5A5A5A5A5A5A5A5)
@@ -37,8 +37,11 @@ def _hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return words, word_hashes(data, bounds, LETTERS, BEGINNING)[0] ^ _MARK, limits
 
 
-def _recurs(count: np.ndarray, words: np.ndarray | int) -> np.ndarray:
-    return (count > 1) & (count >= RECURRING * words)
+def _recurring(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The distinct keys that come again within ``NEARBY`` places, however long the text is; places ascend."""
+    order = np.argsort(keys, kind="stable")
+    keys, places = keys[order], places[order]
+    return np.unique(keys[1:][(keys[1:] == keys[:-1]) & (np.diff(places) <= NEARBY)])
 
 
 def text_features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -46,8 +49,7 @@ def text_features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     for first, data, bounds in blocks(texts):
         words, beginnings, limits = _hashes(data, bounds)
         for row, (a, b) in enumerate(zip(limits[:-1].tolist(), limits[1:].tolist(), strict=True), first):
-            found, count = np.unique(beginnings[a:b], return_counts=True)
-            yield row, np.concatenate([np.unique(words[a:b]), found[_recurs(count, b - a)]])
+            yield row, np.concatenate([np.unique(words[a:b]), _recurring(beginnings[a:b], np.arange(b - a))])
 
 
 @dataclass(frozen=True)
@@ -65,38 +67,37 @@ class ToxicityModel:
             known[self.words >> np.uint64(48)] = True
             for first, data, bounds in blocks(texts):
                 words, beginnings, limits = _hashes(data, bounds)
-                row, feature, _ = self._occurring(words, limits, known)
-                total += np.bincount(first + row, self.weights[feature], len(texts))
-                row, feature, count = self._occurring(beginnings, limits, known)
-                weights = np.where(_recurs(count, np.diff(limits)[row]), self.weights[feature], 0)
-                total += np.bincount(first + row, weights, len(texts))
+                for found in (np.unique(self._occurring(words, limits, known)[0]), _recurring(*self._occurring(beginnings, limits, known))):
+                    row, feature = np.divmod(found, len(self.words))
+                    total += np.bincount(first + row, self.weights[feature], len(texts))
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
-    def _occurring(self, hashes: np.ndarray, limits: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, number and count of each of the model's features among the hashes of a block."""
+    def _occurring(self, hashes: np.ndarray, limits: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the model's features occur among the hashes of a block: row and feature as one number, and the place."""
         hits = np.flatnonzero(known[hashes >> np.uint64(48)])
-        place = np.minimum(np.searchsorted(self.words, hashes[hits]), len(self.words) - 1)
-        real = self.words[place] == hashes[hits]
+        feature = np.minimum(np.searchsorted(self.words, hashes[hits]), len(self.words) - 1)
+        real = self.words[feature] == hashes[hits]
         rows = np.searchsorted(limits, hits[real], "right") - 1
-        pairs, count = np.unique(rows * len(self.words) + place[real], return_counts=True)
-        return pairs // len(self.words), pairs % len(self.words), count
+        return rows * len(self.words) + feature[real], hits[real]
 
 
-def _train(features: np.ndarray, toxic: np.ndarray, prior: float, steps: int, rate: float, decay: float) -> np.ndarray:
-    """Weights and offset of a logistic model that minimise the non-negative risk (Adam steps)."""
-    features = np.hstack([features, np.ones((len(features), 1))])
-    positive, mixed = features[toxic], features[~toxic]
-    weights = np.zeros(features.shape[1])
+def _train(row: np.ndarray, feature: np.ndarray, features: int, toxic: np.ndarray, prior: float, steps: int, rate: float, decay: float) -> np.ndarray:
+    """Weights and offset of a logistic model that minimise the non-negative risk (Adam steps).
+
+    Text ``row[i]`` has the feature ``feature[i]``; ``toxic`` tells confirmed texts from unlabelled ones.
+    """
+    weights = np.zeros(features + 1)
     weights[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(weights), np.zeros_like(weights)
-    sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    # A confirmed text stands for its part of the toxic share, an unlabelled one for its part of all text.
+    part = np.where(toxic, prior / toxic.sum(), 1 / (~toxic).sum())
     for step in range(1, steps + 1):
-        p, u = sigmoid(positive @ weights), sigmoid(mixed @ weights)
-        as_clean_p, as_clean_u = -np.log1p(-np.minimum(p, 1 - 1e-9)), -np.log1p(-np.minimum(u, 1 - 1e-9))
-        clean_risk = as_clean_u.mean() - prior * as_clean_p.mean()
-        clean_slope = mixed.T @ u / len(mixed) - prior * (positive.T @ p) / len(positive)
-        toxic_slope = prior * (positive.T @ (p - 1)) / len(positive)
-        slope = toxic_slope + clean_slope if clean_risk >= 0 else -clean_slope
+        score = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[feature], len(toxic)) + weights[-1], -30, 30)))
+        sign = np.where(toxic, -part, part)
+        clean_risk = -(sign * np.log1p(-np.minimum(score, 1 - 1e-9))).sum()
+        slope = sign * score
+        slope = slope + np.where(toxic, part * (score - 1), 0) if clean_risk >= 0 else -slope
+        slope = np.append(np.bincount(feature, slope[row], features), slope.sum())
         slope[:-1] += decay * weights[:-1]
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope**2
@@ -105,16 +106,16 @@ def _train(features: np.ndarray, toxic: np.ndarray, prior: float, steps: int, ra
 
 
 def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-        label_column: str = "toxic", toxic_texts: int = 4000, unlabelled_texts: int = 8000, vocabulary: int = 100,
-        evidence: float = 10.0, steps: int = 400, rate: float = 0.05, decay: float = 1e-5) -> ToxicityModel:
+        label_column: str = "toxic", toxic_texts: int = 4000, unlabelled_texts: int = 8000,
+        evidence: float = 10.0, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Fit the model on bounded samples of confirmed toxic and of unlabelled texts.
 
     ``labels`` confirms some ids as toxic (1); its 0 rows serve only to estimate the share
     of toxic text. Rows are taken by smallest hashed id, so a refit picks the same ones, and texts with the
-    same features count once. The model uses at most ``vocabulary`` features that occur in more toxic texts than their
+    same features count once. The model uses every feature that occurs in more toxic texts than its
     frequency in unlabelled text explains, by a log-likelihood ratio of at least ``evidence``; the ratio must
-    outweigh the number of features tried, or words of single texts would count as toxic.
-    A small vocabulary keeps clean texts clean: weaker features are mostly rare forms of words, which occur in both.
+    outweigh the number of features tried, or words of single texts would count as toxic. So the vocabulary grows with
+    the confirmed texts. ``decay`` keeps the many weak features from adding up in long clean texts.
     Without a confirmed toxic text the model scores every text 0.
     """
     ship_package(documents.sparkSession)
@@ -136,7 +137,7 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
     sets = texts.select("id", "toxic", "text").mapInArrow(words, "id string, toxic boolean, words array<long>")
     sets = stored(sets.withColumn("same", F.xxhash64("words")).dropDuplicates(["toxic", "same"]), "words")
-    # The driver gets only words that occur in several toxic texts, and which sampled texts hold them.
+    # The driver gets only features that tell toxic texts, and which sampled texts hold them.
     counts = sets.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
         F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_mixed"))
     size = sets.groupBy("toxic").count().toPandas().set_index("toxic")["count"]
@@ -145,15 +146,14 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -30.0 if prior < 1 else 30.0)
     a, b = F.col("in_toxic") / toxic_size, F.greatest("in_mixed", F.lit(0.5)) / mixed_size
     ratio = F.col("in_toxic") * F.log(a / b) - toxic_size * (a - b)
-    top = counts.filter((F.col("in_toxic") > 1) & (a > b) & (ratio >= evidence)).orderBy(ratio.desc(), "word").limit(vocabulary).select("word").toArrow()
-    vocabulary_words = np.sort(top["word"].to_numpy().astype(np.int64).view(np.uint64))
-    listed = F.array(*map(F.lit, vocabulary_words.view(np.int64).tolist())) if len(vocabulary_words) else F.array().cast("array<bigint>")
-    rows = sets.select("id", "toxic", F.array_intersect("words", listed).alias("words")).toArrow().sort_by([("id", "ascending"), ("toxic", "ascending")])
-    features = np.zeros((rows.num_rows, len(vocabulary_words)))
-    for row, found in enumerate(rows["words"].to_pylist()):
-        features[row, np.searchsorted(vocabulary_words, np.array(found, np.int64).view(np.uint64))] = 1
-    weights = _train(features, np.array(rows["toxic"].to_pylist(), bool), prior, steps, rate, decay)
-    return ToxicityModel(vocabulary_words, weights[:-1], float(weights[-1]))
+    telling = stored(counts.filter((F.col("in_toxic") > 1) & (a > b) & (ratio >= evidence)).select("word"), "vocabulary")
+    vocabulary = np.sort(telling.toArrow()["word"].to_numpy().astype(np.int64).view(np.uint64))
+    rows = sets.select("toxic", "same").toPandas().sort_values(["toxic", "same"], ignore_index=True)
+    held = sets.select("toxic", "same", F.explode("words").alias("word")).join(telling, "word").toPandas().merge(rows.reset_index(), on=["toxic", "same"])
+    feature = np.searchsorted(vocabulary, held["word"].to_numpy(np.int64).view(np.uint64))
+    order = np.lexsort([feature, held["index"]])  # a refit adds up in the same order
+    weights = _train(held["index"].to_numpy()[order], feature[order], len(vocabulary), rows["toxic"].to_numpy(bool), prior, steps, rate, decay)
+    return ToxicityModel(vocabulary, weights[:-1], float(weights[-1]))
 
 
 def toxicity_of(model: ToxicityModel, text: Column) -> Column:
