@@ -19,6 +19,7 @@ from tidepool.functions import jsontext
 from tidepool.functions.text import mentions_any
 from tidepool.operators import eventgraph as G
 from tidepool.operators import events as E
+from tidepool.operators import history
 from tidepool.operators.offsets import log_extents
 from tidepool.operators.posts import classify_posts
 from tidepool.operators.terms import mentioned_terms, terms_table
@@ -173,6 +174,23 @@ def event_upsert_merge(spark: SparkSession, base_dir: str, out_dir: str | None =
     return G.current_events(read_written(merged, f"{out_dir}/table"))
 
 
+def event_history_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, earlier: str | None = None) -> DataFrame:
+    """Keep the event topic as a history table in ``<out_dir>/history``: the fields of every event, and from when to when it had them.
+
+    With the folder of an ``earlier`` run, its messages count too; late ones take their place in the history. Read
+    all events of a moment with ``history.events_as_of``.
+    """
+    out_dir = out_dir or fresh_folder(spark, "event_history_job")
+    decoded = decoded_events(spark, base_dir, keep_value=True)
+    states = history.event_states(decoded)
+    if earlier:
+        states = history.event_states(decoded, read_written(states, f"{earlier}/states"))
+    states.write.parquet(f"{out_dir}/states")
+    periods = history.event_history(read_written(states, f"{out_dir}/states"))
+    periods.repartitionByRange("event_id", "valid_from").sortWithinPartitions("event_id", "valid_from").write.parquet(f"{out_dir}/history")
+    return read_written(periods, f"{out_dir}/history")
+
+
 def event_schema_migrate_job(spark: SparkSession, base_dir: str, partitions: int = 1,
                              out_dir: str | None = None) -> DataFrame:
     """Republish the event topic with every value under the newest registered event schema.
