@@ -28,9 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators.counts import HOUR_US, top_k_per_group, utc_floor
-from tidepool.session import checkpoint_root, ship_package
+from tidepool.session import checkpoint_root, ship_package, task_count
 
 DAY_US = 24 * HOUR_US
+# Bounds the memory of a task that sorts counts to add them up.
+COUNTS_PER_TASK = 500_000
 
 # Times pass through pandas as epoch microseconds, which no time zone changes.
 HEAD_SCHEMA = T.StructType([
@@ -75,24 +77,34 @@ def _scan_block(k: int, before: bool = False):
     return scan
 
 
-def running_heads(batch_counts: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` running totals after each batch: batch_time, rank, word, total.
+def running_totals(batch_counts: DataFrame) -> DataFrame:
+    """The total of each word up to and including each batch that holds it: batch_time, word, total.
 
-    ``batch_counts`` has one row per (batch_time, word) with that batch's ``total``.
-    Blocks are hours inside days: a block's scan reads at most ``k`` rows per
-    batch second of that hour plus its carry-in.
+    A task gets about ``COUNTS_PER_TASK`` rows at most, and all rows of a word and day.
     """
+    spark = batch_counts.sparkSession
     daily = batch_counts.select("batch_time", "word", "total", utc_floor(F.col("batch_time"), DAY_US).alias("day"))
     # Two branches read the counts; writing them once saves parsing the log twice.
-    checkpoint_root(batch_counts.sparkSession)
+    checkpoint_root(spark)
     daily = daily.checkpoint(eager=True)
     earlier_days = Window.partitionBy("word").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = daily.groupBy("word", "day").agg(F.sum("total").alias("in_day")).select(
-        "word", "day", F.coalesce(F.sum("in_day").over(earlier_days), F.lit(0)).alias("carried"))
+    carried = daily.groupBy("word", "day").agg(F.sum("total").alias("in_day"), F.count(F.lit(1)).alias("batches")).select(
+        "word", "day", "batches", F.coalesce(F.sum("in_day").over(earlier_days), F.lit(0)).alias("carried")).checkpoint(eager=True)
+    rows = carried.agg(F.sum("batches")).first()[0] or 0
     within = Window.partitionBy("word", "day").orderBy("batch_time").rowsBetween(Window.unboundedPreceding, 0)
-    running = daily.withColumn("total", F.sum("total").over(within)).join(carried, ["word", "day"]).select(
+    dealt = daily.repartition(task_count(spark, rows, COUNTS_PER_TASK), "word", "day")
+    return dealt.withColumn("total", F.sum("total").over(within)).join(carried, ["word", "day"]).select(
         "batch_time", "word", (F.col("total") + F.col("carried")).alias("total"))
-    updated = top_k_per_group(running, ["batch_time"], k).drop("rank")
+
+
+def running_heads(batch_counts: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` running totals after each batch: batch_time, rank, word, total.
+
+    ``batch_counts`` has one row per (batch_time, word) with that batch's ``total``.
+    Blocks are hours inside days: a block's scan reads at most ``k`` rows per
+    batch second of that hour plus its carry-in.
+    """
+    updated = top_k_per_group(running_totals(batch_counts), ["batch_time"], k).drop("rank")
     updated = updated.withColumn("block", utc_floor(F.col("batch_time"), HOUR_US)).withColumn(
         "day", utc_floor(F.col("batch_time"), DAY_US))
     # At most k rows per batch: every later step reads this small table, so it is
