union_counts: read and parse the post log once for both window counts

Symptom: union_counts takes about twice the CPU time and shuffle of one window count, and every further message adds its cost twice.
Evidence: its two longest stages are the same scan, JSON parse and de-duplicating shuffle of the whole log, once for each count.
Fix: write the arrival times of the posts once, and count both kinds of windows from them.
Effect: at 1 GB of input CPU 638 -> 401 s, shuffle 0.12 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 0.74 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 76 -> 68 MB; at 6 GB of input CPU 2731 -> 1522 s, shuffle 0.69 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 8.94 -> 4.47 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 235 -> 201 MB; with hot keys, at 1 GB of input CPU 644 -> 442 s, shuffle 0.12 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 0.74 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 76 -> 68 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tidepool.functions import jsontypes as J
 from tidepool.operators import counts, influence, posts, poststore, search, sessions, windows
 from tidepool.schemas import COORDINATES
-from tidepool.session import fresh_folder, task_count
+from tidepool.session import checkpoint_root, fresh_folder, task_count
 from tidepool.sources.log import read_table
 
 POST_LOG = "post_log"
@@ -239,8 +239,10 @@ def rolling_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def union_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sliding and rolling window counts as one labelled bag."""
-    ok = ok_posts(spark, base_dir, [])
-    return windows.union_counts(windows.sliding_count(ok), windows.rolling_count(ok))
+    # Both counts need only the arrival times; writing these once saves parsing the log twice.
+    checkpoint_root(spark)
+    arrivals = ok_posts(spark, base_dir, []).select("timestamp").checkpoint(eager=True)
+    return windows.union_counts(windows.sliding_count(arrivals), windows.rolling_count(arrivals))
 
 
 def keyword_sliding_count(spark: SparkSession, base_dir: str, terms: Iterable[str] = ("python",),
