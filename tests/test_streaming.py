@@ -53,6 +53,14 @@ def batch_totals(spark, folder):
     return {r.word: r.total for r in counts.word_totals(P.ok_posts(parsed)).collect()}
 
 
+def test_copies_are_dropped_without_shuffling_whole_messages(spark):
+    rows = [(0, 0, BASE, post("a b")), (0, 0, BASE, post("a b")), (1, 0, BASE, post("a b")), (0, 1, BASE, None), (0, 2, BASE, b"{broken")]
+    texts = S.ok_post_stream(envelopes(spark, rows)).select("text")
+    assert [r.text for r in texts.collect()] == ["a b", "a b"]
+    plan = texts._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(text" in plan and "first(value" not in plan
+
+
 def test_stream_equals_batch_and_survives_restart(spark, scratch):
     logs = os.path.join(scratch, "logs")
     os.makedirs(logs)

resume_from_checkpoint: shuffle the text of posts, not whole messages

Symptom: resume_from_checkpoint shuffles twice as much as it reads.
Evidence: 129 of its 152 MB are raw JSON messages on their way to the step that drops copies; they are parsed only after it.
Fix: parse messages where they are read and drop copies afterwards, so only the fields in use travel. Running word and hashtag counts share the step. State and checkpoints keep their layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 852 -> 837 s, shuffle 1.58 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2704 -> 2405 s, shuffle 8.83 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 848 -> 796 s, shuffle 1.58 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -64,9 +64,9 @@ def distinct_message_stream(log: DataFrame, redelivery_bound: str | None = None)
 
 
 def ok_post_stream(log: DataFrame, redelivery_bound: str | None = None) -> DataFrame:
-    msgs = distinct_message_stream(log, redelivery_bound)
-    parsed = parse_posts(msgs.select(*COORDINATES, "timestamp", "value"))
-    return parsed.filter(F.col("status") == "ok")
+    """One row per ok post. Messages are parsed where they are read, so only the fields in use are shuffled to drop copies, not the raw JSON."""
+    parsed = parse_posts(log.select(*COORDINATES, "timestamp", "value"))
+    return distinct_message_stream(parsed, redelivery_bound).filter(F.col("status") == "ok")
 
 
 # ----------------------------------------------------------- running totals
