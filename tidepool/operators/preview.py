@@ -17,17 +17,18 @@ associative, which makes it a parallel prefix scan:
    batch second plus the carry-in) emits the head for each batch.
 
 No step holds more than one block of k-row lists, whatever the input size.
+Most counts never matter for a head: :func:`can_lead` tells which do, before they are shuffled.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.operators.counts import HOUR_US, top_k_per_group, utc_floor
+from tidepool.operators.counts import HOUR_US, MINUTE_US, batch_word_counts, top_k_per_group, top_words, utc_floor, word_totals
 from tidepool.session import checkpoint_root, ship_package, task_count
 
 DAY_US = 24 * HOUR_US
@@ -47,7 +48,7 @@ def _top_k(df: DataFrame, group: str, k: int) -> DataFrame:
 
 
 def _scan_block(k: int, before: bool = False):
-    """Scan the updates of a block in time order and give the head after each time, or ``before`` it."""
+    """Scan the updates of a block in time order and give the head after each time, or ``before`` it. One without a word only names a time."""
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         carry = pdf[pdf["kind"] == 0]
         state = dict(zip(carry["word"].tolist(), carry["total"].tolist()))
@@ -61,7 +62,7 @@ def _scan_block(k: int, before: bool = False):
             batch_time = times[i]
             earlier = list(state.items())
             while i < n and times[i] == batch_time:
-                if totals[i] > state.get(words[i], -1):
+                if words[i] is not None and totals[i] > state.get(words[i], -1):
                     state[words[i]] = totals[i]
                 i += 1
             head = sorted(state.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:k]
@@ -89,28 +90,55 @@ def running_totals(batch_counts: DataFrame) -> DataFrame:
     daily = daily.checkpoint(eager=True)
     earlier_days = Window.partitionBy("word").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried = daily.groupBy("word", "day").agg(F.sum("total").alias("in_day"), F.count(F.lit(1)).alias("batches")).select(
-        "word", "day", "batches", F.coalesce(F.sum("in_day").over(earlier_days), F.lit(0)).alias("carried")).checkpoint(eager=True)
+        "word", "day", "batches", F.coalesce(F.sum("in_day").over(earlier_days), F.lit(0)).alias("total")).checkpoint(eager=True)
     rows = carried.agg(F.sum("batches")).first()[0] or 0
-    within = Window.partitionBy("word", "day").orderBy("batch_time").rowsBetween(Window.unboundedPreceding, 0)
-    dealt = daily.repartition(task_count(spark, rows, COUNTS_PER_TASK), "word", "day")
-    return dealt.withColumn("total", F.sum("total").over(within)).join(carried, ["word", "day"]).select(
-        "batch_time", "word", (F.col("total") + F.col("carried")).alias("total"))
+    # What a word had before a day is a row without a time, the first of that day. A join would broadcast or sort the whole vocabulary.
+    before = carried.filter("total > 0").select(F.lit(None).cast("timestamp").alias("batch_time"), "word", "total", "day")
+    within = Window.partitionBy("word", "day").orderBy(F.asc_nulls_first("batch_time")).rowsBetween(Window.unboundedPreceding, 0)
+    dealt = daily.unionByName(before).repartition(task_count(spark, rows, COUNTS_PER_TASK), "word", "day")
+    return dealt.select("batch_time", "word", F.sum("total").over(within).alias("total")).filter("batch_time is not null and word is not null")
 
 
-def running_heads(batch_counts: DataFrame, k: int = 10) -> DataFrame:
+def can_lead(posts: DataFrame, k: int = 10) -> Column:
+    """A condition on the batch word counts of ``posts``: false where a word is in no top ``k`` of that batch or a later one.
+
+    Once ``k`` words have more than another word has in the end, that word is in no head any more. So for some numbers of
+    the most frequent words, all others are left out from the minute on in which the top ``k`` have passed them.
+    """
+    sizes = [2 * k, 8 * k, 32 * k]
+    ranked = sorted(top_words(word_totals(posts), sizes[-1] + 1).collect())
+    most_of_others = {size: ranked[size].total for size in sizes if size < len(ranked) and ranked[size].total < ranked[k - 1].total}
+    if not most_of_others:
+        return F.lit(True)
+    leaders = batch_word_counts(posts, MINUTE_US).filter(F.col("word").isin([r.word for r in ranked[:k]]))
+    so_far = leaders.withColumn("total", F.sum("total").over(Window.partitionBy("word").orderBy("batch_time")))
+    passed = so_far.groupBy("word").agg(*(
+        F.min(F.when(F.col("total") > most, F.unix_micros("batch_time"))).alias(f"past_{size}") for size, most in most_of_others.items()))
+    all_passed = passed.agg(*(F.max(f"past_{size}").alias(f"past_{size}") for size in most_of_others)).first()
+    condition = F.lit(True)
+    for size in most_of_others:
+        frequent = F.col("word").isin([r.word for r in ranked[:size]])
+        condition &= frequent | (F.unix_micros("batch_time") <= all_passed[f"past_{size}"])
+    return condition
+
+
+def running_heads(batch_counts: DataFrame, k: int = 10, batches: DataFrame | None = None) -> DataFrame:
     """Top ``k`` running totals after each batch: batch_time, rank, word, total.
 
-    ``batch_counts`` has one row per (batch_time, word) with that batch's ``total``.
+    ``batch_counts`` has one row per (batch_time, word) with that batch's ``total``. Where it holds only words that
+    :func:`can_lead`, ``batches`` gives the ``batch_time`` of every batch, as some may have no such word.
     Blocks are hours inside days: a block's scan reads at most ``k`` rows per
     batch second of that hour plus its carry-in.
     """
     updated = top_k_per_group(running_totals(batch_counts), ["batch_time"], k).drop("rank")
+    if batches is not None:
+        updated = updated.unionByName(batches.select("batch_time", F.lit(None).cast("string").alias("word"), F.lit(0).alias("total")))
     updated = updated.withColumn("block", utc_floor(F.col("batch_time"), HOUR_US)).withColumn(
         "day", utc_floor(F.col("batch_time"), DAY_US))
     # At most k rows per batch: every later step reads this small table, so it is
     # written once (which also cuts the lineage back to the raw log).
     updated = updated.checkpoint(eager=True)
-    block_sum = _top_k(updated, "block", k).withColumn("day", utc_floor(F.col("block"), DAY_US))
+    block_sum = _top_k(updated.filter("word is not null"), "block", k).withColumn("day", utc_floor(F.col("block"), DAY_US))
     day_sum = _top_k(block_sum, "day", k)
     one_hour = F.expr("INTERVAL 1 HOUR")
     last_hour_of_day = F.col("day") + F.expr("INTERVAL 23 HOURS")
@@ -135,8 +163,8 @@ def running_heads(batch_counts: DataFrame, k: int = 10) -> DataFrame:
     return heads.withColumn("batch_time", F.timestamp_micros("batch_time"))
 
 
-def console_preview(batch_counts: DataFrame, k: int = 10) -> DataFrame:
+def console_preview(batch_counts: DataFrame, k: int = 10, batches: DataFrame | None = None) -> DataFrame:
     """The report lines ``word (total)`` of the top ``k`` running totals after each batch."""
-    heads = running_heads(batch_counts, k)
+    heads = running_heads(batch_counts, k, batches)
     line = F.concat(F.col("word"), F.lit(" ("), F.col("total").cast("string"), F.lit(")"))
     return heads.select("batch_time", "rank", line.alias("line"))
